@@ -9,10 +9,31 @@ session's shared work folder (see ``arboreal.storage``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+from decimal import Decimal
 
-from arboreal.plans import reports
-from arboreal.plans.star import star_from_folder
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arboreal.operators import cleaning, quality
+from arboreal.operators.corrections import apply_corrections
+from arboreal.plans import profiles, reports
+from arboreal.plans.star import load_folder, star_from_folder
+from arboreal.schema import (
+    RAW_CORRECTIONS,
+    RAW_DISTRICTS,
+    RAW_NEIGHBOURHOODS,
+    RAW_PARKS,
+    RAW_SPECIES,
+    RAW_TREES,
+)
+from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
+from arboreal.sources.inventory import inventory_as_of, load_inventory, merge_inventory_batch
+from arboreal.sources.raw import read_corrections, read_inputs, read_raw
+
+# Moment the audit rebuild looks back to, and the start of the merged delivery batch.
+AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+BATCH_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 def run_tallest_trees(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,3 +130,171 @@ def run_trees_per_km2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_districts_above_city_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.districts_above_city_risk(star_from_folder(spark, source_dir))
+
+
+# --- Loads ------------------------------------------------------------------------
+
+
+def run_load_districts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_districts(read_raw(spark, source_dir, RAW_DISTRICTS)).accepted
+
+
+def run_load_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_neighbourhoods(read_raw(spark, source_dir, RAW_NEIGHBOURHOODS)).accepted
+
+
+def run_load_species(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_species(read_raw(spark, source_dir, RAW_SPECIES)).accepted
+
+
+def run_load_parks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_parks(read_raw(spark, source_dir, RAW_PARKS)).accepted
+
+
+def run_load_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_folder(spark, source_dir).trees.accepted
+
+
+def run_inventory_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tree fact as it stood at the start of 2025 (UTC)."""
+    loaded = load_folder(spark, source_dir)
+    raw = read_raw(spark, source_dir, RAW_TREES)
+    return inventory_as_of(raw, loaded.dimensions(), AS_OF).accepted
+
+
+def run_merge_inventory_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact loaded from records before mid-2025, then the later records merged in as one batch."""
+    loaded = load_folder(spark, source_dir)
+    dims = loaded.dimensions()
+    raw = read_raw(spark, source_dir, RAW_TREES)
+    before = F.col("cargado_en") < F.lit(BATCH_CUTOFF)
+    existing = load_inventory(raw.filter(before), dims).accepted
+    return merge_inventory_batch(existing, raw.filter(~before), dims).accepted
+
+
+# --- Cleaning -----------------------------------------------------------------------
+
+
+def run_repair_height(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.repair_height(load_folder(spark, source_dir).trees.accepted)
+
+
+def run_repair_girth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.repair_girth(load_folder(spark, source_dir).trees.accepted)
+
+
+def run_drop_impossible(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.drop_impossible(load_folder(spark, source_dir).trees.accepted)
+
+
+def run_normalize_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.normalize_measures(load_folder(spark, source_dir).trees.accepted)
+
+
+def run_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.cleaning_audit(load_folder(spark, source_dir).trees.accepted)
+
+
+def _first_tree(fact: DataFrame):
+    """The smallest tree id of a fact, as a scalar subquery (no value passes through the driver)."""
+    return fact.agg(F.min("cod_num")).scalar()
+
+
+def run_update_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets the girth of the tree with the smallest id to 5400.00, as a manual correction."""
+    fact = star_from_folder(spark, source_dir).fact
+    return cleaning.update_by_id(fact, _first_tree(fact), "perimetro", Decimal("5400.00"))
+
+
+def run_lookup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = star_from_folder(spark, source_dir).fact
+    return cleaning.lookup_by_id(fact, _first_tree(fact))
+
+
+def run_rank_by_girth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.rank_by_girth(star_from_folder(spark, source_dir).fact)
+
+
+# --- Corrections ---------------------------------------------------------------------
+
+
+def run_apply_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = star_from_folder(spark, source_dir).fact
+    return apply_corrections(fact, read_corrections(spark, source_dir)).fact
+
+
+def run_priority_after_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = star_from_folder(spark, source_dir)
+    corrected = apply_corrections(star.fact, read_corrections(spark, source_dir)).fact
+    return reports.intervention_priority(star.with_fact(corrected))
+
+
+# --- Integrity checks ------------------------------------------------------------------
+
+
+def run_check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null(read_inputs(spark, source_dir))
+
+
+def run_check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(read_inputs(spark, source_dir))
+
+
+def run_check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(read_inputs(spark, source_dir))
+
+
+def run_check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_ranges(read_inputs(spark, source_dir))
+
+
+def run_check_enums(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_enums(read_inputs(spark, source_dir))
+
+
+def run_check_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_types(read_inputs(spark, source_dir))
+
+
+def run_validate_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_star(read_inputs(spark, source_dir))
+
+
+def run_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_summary(quality.validate_star(read_inputs(spark, source_dir)))
+
+
+def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = {t: read_raw(spark, source_dir, t) for t in (RAW_TREES, RAW_CORRECTIONS, RAW_SPECIES, RAW_DISTRICTS, RAW_NEIGHBOURHOODS, RAW_PARKS)}
+    return quality.column_profile(tables)
+
+
+# --- Profiles -----------------------------------------------------------------------------
+
+
+def run_district_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.district_dashboard(star_from_folder(spark, source_dir))
+
+
+def run_species_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.species_profile(star_from_folder(spark, source_dir))
+
+
+def run_park_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.park_profile(star_from_folder(spark, source_dir))
+
+
+def run_neighbourhood_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.neighbourhood_density(star_from_folder(spark, source_dir))
+
+
+def run_approx_species_richness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.approx_species_richness(star_from_folder(spark, source_dir))
+
+
+def run_dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.dimension_coverage(star_from_folder(spark, source_dir))
+
+
+def run_preview_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.preview_tables(star_from_folder(spark, source_dir))
