@@ -7,7 +7,7 @@ result for the tests.  Statements over the star go through ``with_star``.
 
 from __future__ import annotations
 
-from arboreal.plans.reports_sql import INTERVENTION_PRIORITY_SQL, with_star
+from arboreal.plans.reports_sql import INTERVENTION_PRIORITY_SQL, REPORTS_SQL, with_star
 from arboreal.schema import CORRECTABLE_COLUMNS
 from arboreal.sources.raw import RAW_SCHEMAS
 
@@ -317,6 +317,26 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     _profile(t) for t in ("arbol", "arbol_correccion", "especie", "distrito", "barrio", "parque")
 )
 
+PUBLISH_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({with_star(sql)})" for name, sql in REPORTS_SQL.items()
+)
+
+REBUILD_TREE_DATABASE_SQL = with_star(
+    """
+SELECT 'dim_distrito' AS table_name, (SELECT count(*) FROM dim_distrito) AS row_count
+UNION ALL SELECT 'dim_barrio', (SELECT count(*) FROM dim_barrio)
+UNION ALL SELECT 'dim_especie', (SELECT count(*) FROM dim_especie)
+UNION ALL SELECT 'dim_parque', (SELECT count(*) FROM dim_parque)
+UNION ALL SELECT 'fact_arbol', (SELECT count(*) FROM fact_arbol)
+UNION ALL SELECT 'quarantine',
+  (SELECT count(*) FROM distrito) - (SELECT count(*) FROM dim_distrito)
+  + (SELECT count(*) FROM barrio) - (SELECT count(*) FROM dim_barrio)
+  + (SELECT count(*) FROM (SELECT DISTINCT * FROM parque)) - (SELECT count(*) FROM dim_parque)
+  + (SELECT count(*) FROM especie) - (SELECT count(*) FROM dim_especie)
+  + (SELECT count(DISTINCT cod_num) FROM arbol) - (SELECT count(*) FROM fact_loaded)
+"""
+)
+
 JOBS_SQL = {
     "load_districts": LOAD_DISTRICTS_SQL,
     "load_neighbourhoods": LOAD_NEIGHBOURHOODS_SQL,
@@ -326,6 +346,10 @@ JOBS_SQL = {
     "inventory_as_of": INVENTORY_AS_OF_SQL,
     "merge_inventory_batch": LOAD_INVENTORY_SQL,
     "clean_inventory": CLEAN_INVENTORY_SQL,
+    "backup_fact": LOAD_INVENTORY_SQL,
+    "write_clustered_fact": CLEAN_INVENTORY_SQL,
+    "publish_reports": PUBLISH_REPORTS_SQL,
+    "rebuild_tree_database": REBUILD_TREE_DATABASE_SQL,
     "repair_height": REPAIR_HEIGHT_SQL,
     "repair_girth": REPAIR_GIRTH_SQL,
     "drop_impossible": DROP_IMPOSSIBLE_SQL,

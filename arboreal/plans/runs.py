@@ -9,6 +9,7 @@ session's shared work folder (see ``arboreal.storage``).
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 
 from arboreal.operators import cleaning, quality
 from arboreal.operators.corrections import apply_corrections
+from arboreal.functions.sql_functions import repaired_through_sql
 from arboreal.plans import profiles, reports
+from arboreal.plans.jobs import clean_and_publish, publish_reports, publish_star, rebuild_tree_database
 from arboreal.plans.star import load_folder, star_from_folder
 from arboreal.schema import (
+    FACT,
     RAW_CORRECTIONS,
     RAW_DISTRICTS,
     RAW_NEIGHBOURHOODS,
@@ -30,6 +34,7 @@ from arboreal.schema import (
 from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
 from arboreal.sources.inventory import inventory_as_of, load_inventory, merge_inventory_batch
 from arboreal.sources.raw import read_corrections, read_inputs, read_raw
+from arboreal.sources.storage import StarStore, backup_fact, new_work_dir, write_clustered_fact
 
 # Moment the audit rebuild looks back to, and the start of the merged delivery batch.
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -298,3 +303,46 @@ def run_dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_preview_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.preview_tables(star_from_folder(spark, source_dir))
+
+
+# --- Jobs that write -----------------------------------------------------------------------
+
+
+def _fresh_store(spark: SparkSession, label: str) -> StarStore:
+    root = new_work_dir(spark, label)
+    store = StarStore(spark, f"arboreal_{uuid.uuid4().hex[:12]}", root)
+    store.reset()
+    return store
+
+
+def run_backup_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backs up the loaded (uncleaned) fact to a new folder and returns the backup read back."""
+    return backup_fact(load_folder(spark, source_dir).trees.accepted, new_work_dir(spark, "backup"))
+
+
+def run_clean_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the loaded fact, backs it up, cleans it and returns the published cleaned snapshot."""
+    store = _fresh_store(spark, "clean")
+    store.publish(FACT, load_folder(spark, source_dir).trees.accepted)
+    return clean_and_publish(store, f"{store.root}/backup")
+
+
+def run_write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return write_clustered_fact(star_from_folder(spark, source_dir).fact, new_work_dir(spark, "clustered"))
+
+
+def run_repair_functions_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repaired_through_sql(load_folder(spark, source_dir).trees.accepted)
+
+
+def run_publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the cleaned star once, then all twenty-four reports over that one snapshot."""
+    store = _fresh_store(spark, "reports")
+    star = publish_star(store, star_from_folder(spark, source_dir))
+    return publish_reports(store, star)
+
+
+def run_rebuild_tree_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "rebuild")
+    store = StarStore(spark, f"arboreal_{uuid.uuid4().hex[:12]}", root)
+    return rebuild_tree_database(store, read_inputs(spark, source_dir), f"{root}/backup")
