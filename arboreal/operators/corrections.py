@@ -60,6 +60,11 @@ def latest_field_values(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("cod_num").agg(*aggs)
 
 
+def merge_field_values(latest: DataFrame) -> DataFrame:
+    """Combines several ``latest_field_values`` rows of a tree into one, field by field."""
+    return latest.groupBy("cod_num").agg(*[F.max(f"_new_{c}").alias(f"_new_{c}") for c in CORRECTABLE_COLUMNS])
+
+
 def _corrected(column: str) -> Column:
     new = F.col(f"_new_{column}.v")
     if column == "altura":
@@ -77,10 +82,14 @@ def apply_corrections(fact: DataFrame, corrections: DataFrame) -> CorrectionResu
     much smaller correction aggregate is shuffled to meet it.  Reapplying the
     same feed gives the same fact.
     """
-    latest = latest_field_values(corrections)
+    corrected = apply_field_values(fact, latest_field_values(corrections))
+    orphans = corrections.join(fact.select("cod_num"), "cod_num", "left_anti")
+    return CorrectionResult(corrected, orphans)
+
+
+def apply_field_values(fact: DataFrame, latest: DataFrame) -> DataFrame:
+    """The fact with each field replaced by its latest usable correction in ``latest``."""
     joined = fact.join(latest, "cod_num", "left")
-    corrected = joined.select(
+    return joined.select(
         *[_corrected(c).cast(fact.schema[c].dataType).alias(c) if c in CORRECTABLE_COLUMNS else F.col(c) for c in FACT_COLUMNS]
     )
-    orphans = corrections.join(fact.select("cod_num"), "cod_num", "left_anti")
-    return CorrectionResult(corrected, orphans)

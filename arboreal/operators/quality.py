@@ -164,7 +164,12 @@ def check_foreign_keys(raw: RawInputs) -> DataFrame:
     regard to case (white space still matters).  One scan of the feed with
     four left joins to the (small, broadcast-planned) key sets.
     """
-    trees = raw.trees.select("cod_num", "n_distrito", "n_barrio", "n_parque", F.upper("cod_especie").alias("_code"))
+    return foreign_key_violations(raw.trees, raw).distinct()
+
+
+def foreign_key_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
+    """Foreign-key violations of tree records, which may be a stream, before de-duplication."""
+    trees = records.select("cod_num", "n_distrito", "n_barrio", "n_parque", F.upper("cod_especie").alias("_code"))
     refs = (
         (raw.districts, F.col("num_dto"), "n_distrito", "_d"),
         (raw.neighbourhoods, F.col("num_barrio"), "n_barrio", "_b"),
@@ -177,7 +182,18 @@ def check_foreign_keys(raw: RawInputs) -> DataFrame:
         name = "cod_especie" if fk == "_code" else fk
         rules.append((f"foreign_key:{name}", F.col(fk).isNotNull() & F.col(f"{alias}_found").isNull()))
     checked = with_violations(trees, rules)
-    return violation_rows(checked, RAW_TREES, F.col("cod_num")).distinct()
+    return violation_rows(checked, RAW_TREES, F.col("cod_num"))
+
+
+def tree_record_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
+    """Every row-level and reference violation of tree records, which may be a stream.
+
+    Key uniqueness is not checked here: records sharing a tree id and a
+    delivery time are copies of each other by the feed's own contract.
+    """
+    rules = not_null_rules(RAW_TREES) + range_rules(RAW_TREES) + enum_rules(RAW_TREES) + type_rules(RAW_TREES)
+    row_level = violation_rows(with_violations(records, rules), RAW_TREES, F.col("cod_num"))
+    return row_level.unionByName(foreign_key_violations(records, raw))
 
 
 CHECKS = {

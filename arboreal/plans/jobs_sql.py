@@ -350,6 +350,11 @@ JOBS_SQL = {
     "write_clustered_fact": CLEAN_INVENTORY_SQL,
     "publish_reports": PUBLISH_REPORTS_SQL,
     "rebuild_tree_database": REBUILD_TREE_DATABASE_SQL,
+    "stream_inventory_load": LOAD_INVENTORY_SQL,
+    "stream_trees_per_district": with_star(REPORTS_SQL["trees_per_district"]),
+    "stream_high_risk_by_district": with_star(REPORTS_SQL["high_risk_by_district"]),
+    "stream_quarantine": f"SELECT * FROM ({VALIDATE_STAR_SQL}) WHERE table_name = 'arbol'",
+    "stream_corrections_upsert": APPLY_CORRECTIONS_SQL,
     "repair_height": REPAIR_HEIGHT_SQL,
     "repair_girth": REPAIR_GIRTH_SQL,
     "drop_impossible": DROP_IMPOSSIBLE_SQL,

@@ -23,6 +23,7 @@ from arboreal.plans import profiles, reports
 from arboreal.plans.jobs import clean_and_publish, publish_reports, publish_star, rebuild_tree_database
 from arboreal.plans.star import load_folder, star_from_folder
 from arboreal.schema import (
+    CORRECTION_SCHEMA,
     FACT,
     RAW_CORRECTIONS,
     RAW_DISTRICTS,
@@ -30,11 +31,23 @@ from arboreal.schema import (
     RAW_PARKS,
     RAW_SPECIES,
     RAW_TREES,
+    VIOLATION_SCHEMA,
 )
 from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
 from arboreal.sources.inventory import inventory_as_of, load_inventory, merge_inventory_batch
 from arboreal.sources.raw import read_corrections, read_inputs, read_raw
 from arboreal.sources.storage import StarStore, backup_fact, new_work_dir, write_clustered_fact
+from arboreal.streaming.feeds import (
+    correction_state,
+    corrected_fact,
+    current_fact,
+    feed_stream,
+    publish_after_each_batch,
+    start_corrections_stream,
+    start_inventory_stream,
+    start_quarantine_stream,
+    tree_state,
+)
 
 # Moment the audit rebuild looks back to, and the start of the merged delivery batch.
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -346,3 +359,60 @@ def run_rebuild_tree_database(spark: SparkSession, source_dir: str) -> DataFrame
     root = new_work_dir(spark, "rebuild")
     store = StarStore(spark, f"arboreal_{uuid.uuid4().hex[:12]}", root)
     return rebuild_tree_database(store, read_inputs(spark, source_dir), f"{root}/backup")
+
+
+# --- Streams -----------------------------------------------------------------------------------
+
+
+def _stream_inventory(spark: SparkSession, source_dir: str, label: str, hook_for=None):
+    """Streams the tree feed of ``source_dir`` to completion; returns (state, dims, work folder)."""
+    work = new_work_dir(spark, label)
+    dims = load_folder(spark, source_dir).dimensions()
+    state = tree_state(spark, f"{work}/trees")
+    hook = hook_for(work, dims) if hook_for else None
+    feed = feed_stream(spark, source_dir, pattern=f"{RAW_TREES}.parquet")
+    start_inventory_stream(feed, dims, state, f"{work}/checkpoint", on_batch=hook).awaitTermination()
+    return state, dims, work
+
+
+def run_stream_inventory_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tree fact after streaming the whole feed."""
+    state, _, _ = _stream_inventory(spark, source_dir, "stream-load")
+    return current_fact(state)
+
+
+def _stream_report(spark: SparkSession, source_dir: str, label: str, report) -> DataFrame:
+    store = _fresh_store(spark, label)
+
+    def hook_for(work, dims):
+        return publish_after_each_batch(store, label, dims, report)
+
+    _stream_inventory(spark, source_dir, label, hook_for)
+    return store.read(label)
+
+
+def run_stream_trees_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-district tree counts, republished after every micro-batch of the feed; the last publish."""
+    return _stream_report(spark, source_dir, "trees_per_district", reports.trees_per_district)
+
+
+def run_stream_high_risk_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-district high-risk counts and shares, republished after every micro-batch; the last publish."""
+    return _stream_report(spark, source_dir, "high_risk_by_district", reports.high_risk_by_district)
+
+
+def run_stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarantine after streaming the whole feed through the record checks."""
+    work = new_work_dir(spark, "stream-quarantine")
+    feed = feed_stream(spark, source_dir, pattern=f"{RAW_TREES}.parquet")
+    start_quarantine_stream(feed, read_inputs(spark, source_dir), f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(VIOLATION_SCHEMA).parquet(f"{work}/quarantine")
+
+
+def run_stream_corrections_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned fact after streaming the whole correction feed into it."""
+    work = new_work_dir(spark, "stream-corrections")
+    state = correction_state(spark, f"{work}/corrections")
+    feed = feed_stream(spark, source_dir, CORRECTION_SCHEMA, pattern=f"{RAW_CORRECTIONS}.parquet")
+    start_corrections_stream(feed, state, f"{work}/checkpoint").awaitTermination()
+    return corrected_fact(star_from_folder(spark, source_dir).fact, state)

@@ -1,0 +1,76 @@
+"""A Parquet table upserted by key, for streaming sinks without a transactional table format.
+
+Rows are split into hash buckets of the key (one folder per bucket).  An
+upsert reads only the buckets the update touches, merges old and new rows
+per key, and rewrites just those buckets with dynamic partition overwrite.
+The merge is a per-key maximum, so applying the same update twice (as a
+restarted stream does when it replays its last micro-batch) changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arboreal.sources.inventory import latest_records
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame],
+        buckets: int = 16,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.merge = merge
+        self.buckets = buckets
+
+    @classmethod
+    def latest_by(cls, spark: SparkSession, path: str, key: str, order: str, buckets: int = 16) -> KeyedTable:
+        """A table keeping, per key, the row with the greatest ``order``."""
+        return cls(spark, path, key, lambda df: latest_records(df, key, order), buckets)
+
+    def _files(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first upsert."""
+        files = self._files()
+        return None if files is None else files.drop(BUCKET)
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def upsert(self, updates: DataFrame) -> None:
+        columns = updates.columns
+        # At most ``buckets`` small integers reach the driver.
+        touched = [r[0] for r in updates.select(self._bucket().alias(BUCKET)).distinct().collect()]
+        if not touched:
+            return
+        current = self._files()
+        rows = updates
+        if current is not None:
+            rows = current.filter(F.col(BUCKET).isin(touched)).select(*columns).unionByName(updates)
+        merged = self.merge(rows).select(*columns).withColumn(BUCKET, self._bucket())
+        # Cut the lineage to the bucket files about to be replaced (a reliable
+        # checkpoint in the shared checkpoint folder, not executor memory).
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
