@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from arboreal.schema import (
@@ -103,3 +104,36 @@ def read_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
 
 def read_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, RAW_CORRECTIONS)
+
+
+def _semicolon_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Reads a ``;``-separated file with a header line, every field as text; empty fields are null."""
+    text = StructType([StructField(c, StringType()) for c in columns])
+    return spark.read.option("sep", ";").option("header", True).option("encoding", "UTF-8").schema(text).csv(path)
+
+
+def read_district_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The district file as delivered (``NUM_DTO;NBRE_DTO;superficie_km2;poblacion``), in the raw shape.
+
+    Numbers are parsed from text with ``try_cast``: the population is written
+    as a float (``139682.0``), which a typed integer read would silently turn
+    into null.
+    """
+    df = _semicolon_csv(spark, path, ["NUM_DTO", "NBRE_DTO", "superficie_km2", "poblacion"])
+    return df.select(
+        F.col("NUM_DTO").try_cast("bigint").alias("num_dto"),
+        F.col("NBRE_DTO").alias("nbre_dto"),
+        F.col("superficie_km2").try_cast("double").alias("superficie_km2"),
+        F.col("poblacion").try_cast("double").alias("poblacion"),
+    )
+
+
+def read_neighbourhood_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The neighbourhood file as delivered (``num_barrio;nombre_barrio;superficie_km2;poblacion``)."""
+    df = _semicolon_csv(spark, path, ["num_barrio", "nombre_barrio", "superficie_km2", "poblacion"])
+    return df.select(
+        F.col("num_barrio").try_cast("bigint").alias("num_barrio"),
+        "nombre_barrio",
+        F.col("superficie_km2").try_cast("double").alias("superficie_km2"),
+        F.round(F.col("poblacion").try_cast("double"), 0).try_cast("bigint").alias("poblacion"),
+    )
