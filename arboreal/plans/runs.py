@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from arboreal.operators import cleaning, quality
 from arboreal.operators.corrections import apply_corrections
+from arboreal.operators.enrichment import enrich_star
+from arboreal.operators.sampling import sample_inventory
 from arboreal.functions.sql_functions import repaired_through_sql
 from arboreal.plans import profiles, reports
 from arboreal.plans.jobs import clean_and_publish, publish_reports, publish_star, rebuild_tree_database
@@ -416,3 +418,16 @@ def run_stream_corrections_upsert(spark: SparkSession, source_dir: str) -> DataF
     feed = feed_stream(spark, source_dir, CORRECTION_SCHEMA, pattern=f"{RAW_CORRECTIONS}.parquet")
     start_corrections_stream(feed, state, f"{work}/checkpoint").awaitTermination()
     return corrected_fact(star_from_folder(spark, source_dir).fact, state)
+
+
+# --- Working sample and enrichment -------------------------------------------------------------
+
+
+def run_sample_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivery of about 1 in 27 trees, chosen by a hash of the tree id."""
+    return sample_inventory(read_raw(spark, source_dir, RAW_TREES))
+
+
+def run_enrich_artificial_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned fact with missing tree attributes filled by the generating rules."""
+    return enrich_star(star_from_folder(spark, source_dir)).fact
