@@ -337,6 +337,10 @@ UNION ALL SELECT 'quarantine',
 """
 )
 
+CORRECTION_ORPHANS_SQL = with_star(
+    "SELECT * FROM arbol_correccion WHERE cod_num NOT IN (SELECT cod_num FROM fact_arbol)"
+)
+
 JOBS_SQL = {
     "load_districts": LOAD_DISTRICTS_SQL,
     "load_neighbourhoods": LOAD_NEIGHBOURHOODS_SQL,
@@ -355,6 +359,7 @@ JOBS_SQL = {
     "stream_high_risk_by_district": with_star(REPORTS_SQL["high_risk_by_district"]),
     "stream_quarantine": f"SELECT * FROM ({VALIDATE_STAR_SQL}) WHERE table_name = 'arbol'",
     "stream_corrections_upsert": APPLY_CORRECTIONS_SQL,
+    "correction_orphans": CORRECTION_ORPHANS_SQL,
     "repair_height": REPAIR_HEIGHT_SQL,
     "repair_girth": REPAIR_GIRTH_SQL,
     "drop_impossible": DROP_IMPOSSIBLE_SQL,

@@ -22,7 +22,7 @@ from arboreal.operators.enrichment import enrich_star
 from arboreal.operators.sampling import sample_inventory
 from arboreal.functions.sql_functions import repaired_through_sql
 from arboreal.plans import profiles, reports
-from arboreal.plans.jobs import clean_and_publish, publish_reports, publish_star, rebuild_tree_database
+from arboreal.plans.jobs import clean_and_publish, publish_reports, publish_star, quarantine_rows, rebuild_tree_database
 from arboreal.plans.star import load_folder, star_from_folder
 from arboreal.schema import (
     CORRECTION_SCHEMA,
@@ -431,3 +431,14 @@ def run_sample_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_enrich_artificial_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned fact with missing tree attributes filled by the generating rules."""
     return enrich_star(star_from_folder(spark, source_dir)).fact
+
+
+def run_correction_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrections set aside because their tree is not in the cleaned fact."""
+    fact = star_from_folder(spark, source_dir).fact
+    return apply_corrections(fact, read_corrections(spark, source_dir)).orphans
+
+
+def run_rejected_trees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(table_name, row_key, rules): each tree the load rejects, with every rule it breaks."""
+    return quarantine_rows(load_folder(spark, source_dir).trees.rejected)

@@ -19,3 +19,15 @@ def test_job_matches_sql_on_dirty_data(spark, odd, name):
 @pytest.mark.parametrize("name", ["load_inventory", "validate_star", "apply_corrections", "rank_by_girth"])
 def test_job_matches_sql_on_sample(spark, sf001, name):
     assert_same_rows(getattr(runs, f"run_{name}")(spark, sf001), sf001, JOBS_SQL[name])
+
+
+def test_every_tree_is_either_loaded_or_rejected(spark, odd):
+    from pyspark.sql import functions as F
+
+    from arboreal.sources.raw import read_raw
+
+    trees = read_raw(spark, odd, "arbol").select(F.countDistinct("cod_num")).first()[0]
+    loaded = runs.run_load_inventory(spark, odd).count()
+    rejected = runs.run_rejected_trees(spark, odd)
+    assert loaded + rejected.count() == trees
+    assert rejected.filter(F.size("rules") == 0).count() == 0
