@@ -7,6 +7,11 @@ tie-breaking columns; each partition is sorted locally, and a partition's
 first position is the number of rows in the partitions before it.  Those
 offsets form a table with one row per partition, small by construction, which
 is the only thing broadcast.
+
+The sorted partitions are materialized once with a reliable checkpoint (in
+the shared checkpoint folder) before they are counted and numbered: range
+bounds come from sampling, and two evaluations of the same plan could
+otherwise draw different bounds and disagree on partition sizes.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arboreal.sources.storage import shared_dir
+
 _PART = "_part"
 _SEQ = "_seq"
 _ROWS = "_rows"
@@ -33,10 +40,12 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str, partition
     positions to be deterministic.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
+        .checkpoint(eager=True)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
     )
