@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arboreal.functions.measures import fits_decimal
+from arboreal.operators.lookups import flag_references, found
 from arboreal.operators.rules import Rule, outside, violation_rows, with_violations
 from arboreal.schema import (
     ENUM_DOMAINS,
@@ -153,10 +154,6 @@ def check_primary_keys(raw: RawInputs) -> DataFrame:
     return _union(raw, parts).distinct()
 
 
-def _key_marker(dim: DataFrame, key: Column, alias: str) -> DataFrame:
-    return dim.select(key.alias(alias)).filter(F.col(alias).isNotNull()).distinct().withColumn(f"{alias}_found", F.lit(True))
-
-
 def check_foreign_keys(raw: RawInputs) -> DataFrame:
     """Tree records pointing to a district, neighbourhood, park or species that does not exist.
 
@@ -170,17 +167,17 @@ def check_foreign_keys(raw: RawInputs) -> DataFrame:
 def foreign_key_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
     """Foreign-key violations of tree records, which may be a stream, before de-duplication."""
     trees = records.select("cod_num", "n_distrito", "n_barrio", "n_parque", F.upper("cod_especie").alias("_code"))
-    refs = (
+    refs = [
         (raw.districts, F.col("num_dto"), "n_distrito", "_d"),
         (raw.neighbourhoods, F.col("num_barrio"), "n_barrio", "_b"),
         (raw.parks, F.col("num_parque"), "n_parque", "_p"),
         (raw.species, F.upper("codigo_especie"), "_code", "_s"),
-    )
-    rules = []
-    for dim, key, fk, alias in refs:
-        trees = trees.join(_key_marker(dim, key, alias), F.col(fk) == F.col(alias), "left").drop(alias)
-        name = "cod_especie" if fk == "_code" else fk
-        rules.append((f"foreign_key:{name}", F.col(fk).isNotNull() & F.col(f"{alias}_found").isNull()))
+    ]
+    trees = flag_references(trees, refs, "cod_num")
+    rules = [
+        (f"foreign_key:{'cod_especie' if fk == '_code' else fk}", F.col(fk).isNotNull() & F.col(found(alias)).isNull())
+        for _, _, fk, alias in refs
+    ]
     checked = with_violations(trees, rules)
     return violation_rows(checked, RAW_TREES, F.col("cod_num"))
 

@@ -36,7 +36,7 @@ from arboreal.schema import (
     VIOLATION_SCHEMA,
 )
 from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
-from arboreal.sources.inventory import inventory_as_of, load_inventory, merge_inventory_batch
+from arboreal.sources.inventory import inventory_as_of
 from arboreal.sources.raw import read_corrections, read_inputs, read_raw
 from arboreal.sources.storage import StarStore, backup_fact, new_work_dir, write_clustered_fact
 from arboreal.streaming.feeds import (
@@ -44,6 +44,7 @@ from arboreal.streaming.feeds import (
     corrected_fact,
     current_fact,
     feed_stream,
+    merge_delivery,
     publish_after_each_batch,
     start_corrections_stream,
     start_inventory_stream,
@@ -183,13 +184,18 @@ def run_inventory_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_merge_inventory_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact loaded from records before mid-2025, then the later records merged in as one batch."""
-    loaded = load_folder(spark, source_dir)
-    dims = loaded.dimensions()
+    """Stores the fact loaded from records before mid-2025, merges the later records as one batch.
+
+    The stored fact is a keyed table: the merge rewrites only the buckets of
+    the trees the batch mentions.
+    """
+    dims = load_folder(spark, source_dir).dimensions()
     raw = read_raw(spark, source_dir, RAW_TREES)
     before = F.col("cargado_en") < F.lit(BATCH_CUTOFF)
-    existing = load_inventory(raw.filter(before), dims).accepted
-    return merge_inventory_batch(existing, raw.filter(~before), dims).accepted
+    state = tree_state(spark, f"{new_work_dir(spark, 'merge')}/trees")
+    merge_delivery(state, raw.filter(before), dims)
+    merge_delivery(state, raw.filter(~before), dims)
+    return current_fact(state)
 
 
 # --- Cleaning -----------------------------------------------------------------------
@@ -221,9 +227,10 @@ def _first_tree(fact: DataFrame):
 
 
 def run_update_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sets the girth of the tree with the smallest id to 5400.00, as a manual correction."""
+    """Sets the girth of the tree with the smallest id to 5400.00 and publishes the fact as a new snapshot."""
     fact = star_from_folder(spark, source_dir).fact
-    return cleaning.update_by_id(fact, _first_tree(fact), "perimetro", Decimal("5400.00"))
+    store = _fresh_store(spark, "update")
+    return store.publish(FACT, cleaning.update_by_id(fact, _first_tree(fact), "perimetro", Decimal("5400.00")))
 
 
 def run_lookup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arboreal.operators.lookups import flag_references, found
 from arboreal.operators.rules import outside, passing, violation_rows, with_violations
 from arboreal.schema import FACT_COLUMNS, HEALTH_STATES, RAW_TREES, RISK_LEVELS
 from arboreal.sources.dimensions import LoadResult
@@ -55,34 +56,32 @@ def conform_labels(trees: DataFrame) -> DataFrame:
     return trees.withColumns({c: F.upper(c) for c in ("cod_especie", "estado_sanitario", "riesgo_caida")})
 
 
-def _marker(dim: DataFrame, key: str, alias: str) -> DataFrame:
-    return dim.select(F.col(key).alias(alias)).distinct().withColumn(f"{alias}_found", F.lit(True))
-
-
 def with_references(trees: DataFrame, dims: Dimensions) -> DataFrame:
-    """Adds one boolean per reference, true when the referenced member exists.
+    """Adds one flag per reference, true when the referenced member exists.
 
     Dimensions are small next to the fact, so Catalyst plans these as
     broadcast hash joins whenever its size estimate of a dimension is below
-    the broadcast threshold, and as shuffle joins otherwise; no hint forces
-    a broadcast of a table whose size is not known.
+    the broadcast threshold, and as shuffle joins otherwise (with null keys
+    spread, see ``flag_references``); no hint forces a broadcast of a table
+    whose size is not known.
     """
-    out = trees
-    for dim, dim_key, fact_key, alias in (
-        (dims.species, "codigo_especie", "cod_especie", "_sp"),
-        (dims.districts, "num_distrito", "n_distrito", "_ds"),
-        (dims.neighbourhoods, "num_barrio", "n_barrio", "_nb"),
-        (dims.parks, "num_parque", "n_parque", "_pk"),
-    ):
-        out = out.join(_marker(dim, dim_key, alias), F.col(fact_key) == F.col(alias), "left").drop(alias)
-    return out
+    return flag_references(
+        trees,
+        [
+            (dims.species, F.col("codigo_especie"), "cod_especie", "_sp"),
+            (dims.districts, F.col("num_distrito"), "n_distrito", "_ds"),
+            (dims.neighbourhoods, F.col("num_barrio"), "n_barrio", "_nb"),
+            (dims.parks, F.col("num_parque"), "n_parque", "_pk"),
+        ],
+        "cod_num",
+    )
 
 
 def tree_rules() -> list[tuple[str, Column]]:
     """Rules a tree's latest record must pass, after its labels are conformed."""
 
     def missing(alias: str, fact_key: str) -> Column:
-        return F.col(fact_key).isNotNull() & F.col(f"{alias}_found").isNull()
+        return F.col(fact_key).isNotNull() & F.col(found(alias)).isNull()
 
     return [
         ("not_null:n_distrito", F.col("n_distrito").isNull()),

@@ -137,3 +137,32 @@ def read_neighbourhood_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("superficie_km2").try_cast("double").alias("superficie_km2"),
         F.round(F.col("poblacion").try_cast("double"), 0).try_cast("bigint").alias("poblacion"),
     )
+
+
+# Headers of the tree export as it comes from the asset system, and the star's names for them.
+TREE_EXPORT_HEADERS = {
+    "ASSETNUM": "cod_num",
+    "NUM_PARQUE": "n_parque",
+    "NUM_DTO": "n_distrito",
+    "NUM_BARRIO": "n_barrio",
+    "CODIGO_ESPECIE": "cod_especie",
+    "PERIMETRO": "perimetro",
+    "ALTURA_TOTAL": "altura",
+}
+
+
+def conform_export(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
+    """Renames an export's headers (case-insensitively) and types its columns as ``schema`` declares.
+
+    Values that do not parse become null (``try_cast``) instead of failing
+    the load, so the type checks can report them; a column the export lacks
+    is added as null.
+    """
+    renames = {k.lower(): v for k, v in (renames or {}).items()}
+    named = {renames.get(c.lower(), c.lower()): c for c in df.columns}
+    return df.select(
+        *[
+            (F.col(f"`{named[f.name]}`").try_cast(f.dataType) if f.name in named else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )

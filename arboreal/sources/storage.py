@@ -150,6 +150,12 @@ class StarStore:
             self.spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
         return self.read(table)
 
+    def append(self, table: str, df: DataFrame) -> DataFrame:
+        """Adds rows to the table's current snapshot; the new files appear when the write commits."""
+        df.select(*self.read(table).columns).write.mode("append").parquet(self.location(table))
+        self.spark.catalog.refreshTable(self.table_name(table))
+        return self.read(table)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.table_name(table))
 

@@ -64,8 +64,7 @@ def start_inventory_stream(
     latest = latest_records(feed.select(*FACT_COLUMNS))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        checked = with_violations(with_references(conform_labels(batch), dims), tree_rules())
-        state.upsert(checked.select(*FACT_COLUMNS, VIOLATIONS))
+        upsert_latest(state, batch, dims)
         if on_batch is not None:
             on_batch(state, batch_id)
 
@@ -74,6 +73,24 @@ def start_inventory_stream(
     return writer.start()
 
 
+def upsert_latest(state: KeyedTable, latest: DataFrame, dims: Dimensions) -> None:
+    """Validates per-tree latest records and upserts them, with the rules they break, into ``state``."""
+    checked = with_violations(with_references(conform_labels(latest), dims), tree_rules())
+    state.upsert(checked.select(*FACT_COLUMNS, VIOLATIONS))
+
+
+def merge_delivery(state: KeyedTable, records: DataFrame, dims: Dimensions) -> None:
+    """Merges a delivery batch of raw tree records into the stored tree state.
+
+    Only the hash buckets of the trees in the batch are rewritten.  Each
+    tree keeps its newest record, valid or not, so a newer rejected record
+    removes a tree from the fact, a newer valid one restores it, and an older
+    record arriving late changes nothing.  Merging the same batch again
+    leaves the state as it is.
+    """
+    upsert_latest(state, latest_records(records.select(*FACT_COLUMNS)), dims)
+
+
 def current_fact(state: KeyedTable) -> DataFrame:
     """The loaded tree fact: trees whose latest record breaks no rule."""
     rows = state.read()

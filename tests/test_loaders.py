@@ -146,3 +146,27 @@ def test_merging_a_batch_equals_loading_everything_and_is_repeatable(spark):
     again = merge_inventory_batch(merged, facts(spark, new), dims).accepted
     assert sorted(again.collect()) == sorted(full.collect())
     assert sorted(r.cod_num for r in full.collect()) == [1, 3, 4]
+
+
+def test_export_headers_are_renamed_and_typed(spark, scratch):
+    import uuid
+
+    from arboreal.schema import FACT, FACT_SCHEMA
+    from arboreal.sources.raw import TREE_EXPORT_HEADERS, conform_export
+    from arboreal.sources.storage import StarStore
+
+    # A made-up export row with the asset system's headers and text values.
+    export = spark.createDataFrame(
+        [("7", "", "1", None, "e1", "120.5", "12.3", "abc")],
+        "ASSETNUM string, NUM_PARQUE string, NUM_DTO string, NUM_BARRIO string, CODIGO_ESPECIE string, "
+        "PERIMETRO string, ALTURA_TOTAL string, edad_arbol string",
+    )
+    row = conform_export(export, FACT_SCHEMA, TREE_EXPORT_HEADERS).first()
+    assert (row.cod_num, row.n_parque, row.n_distrito, row.perimetro, row.altura, row.edad_arbol) == (
+        7, None, 1, Decimal("120.50"), Decimal("12.30"), None
+    )
+    store = StarStore(spark, f"t_{uuid.uuid4().hex[:8]}", scratch)
+    store.reset()
+    store.create_star_tables()
+    appended = store.append(FACT, conform_export(export, FACT_SCHEMA, TREE_EXPORT_HEADERS))
+    assert appended.count() == 1
