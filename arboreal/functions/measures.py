@@ -56,12 +56,6 @@ def exact_ratio(
     return F.round(F.try_divide(num, den), 2).cast(result)
 
 
-def exact_mean(column: Column | str, *, scale: int = 2, result: DataType = PERCENT) -> Column:
-    """Aggregate: mean of the non-null values, exact, rounded to 2 places; null if none."""
-    c = col(column)
-    return exact_ratio(F.sum(c), F.count(c), numerator_scale=scale, result=result)
-
-
 def percent_of(hits: Column | str, total: Column | str) -> Column:
     """100 * hits / total, exact, rounded half away from zero to 2 places."""
     return exact_ratio(hits, total, factor=100)
@@ -135,17 +129,7 @@ def priority_score(
     return (risk_points + health_points + pruning_points).cast("int")
 
 
-def round_half_away(value: Column | str, scale: int) -> Column:
-    """Rounds a double or decimal half away from zero (Spark's ``round``)."""
-    return F.round(col(value), scale)
-
-
 def fits_decimal(value: Column, precision: int, scale: int) -> Column:
     """True when a non-null number, rounded to ``scale`` places, fits DECIMAL(precision, scale)."""
     limit = Decimal(10) ** (precision - scale)
     return F.abs(F.round(value, scale)) < F.lit(float(limit))
-
-
-def upper_label(value: Column | str) -> Column:
-    """Labels compare without regard to case; store them upper-cased."""
-    return F.upper(col(value))

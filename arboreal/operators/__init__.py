@@ -1,0 +1 @@
+"""Row rules, integrity checks, cleaning, corrections, ranking, sampling and enrichment over DataFrames."""

@@ -31,3 +31,24 @@ def test_every_tree_is_either_loaded_or_rejected(spark, odd):
     rejected = runs.run_rejected_trees(spark, odd)
     assert loaded + rejected.count() == trees
     assert rejected.filter(F.size("rules") == 0).count() == 0
+
+
+def test_approximate_richness_stays_within_ten_percent(spark, sf001):
+    exact = {r.nombre_distrito: (r.total_arboles, r.especies_distintas) for r in runs.run_species_richness(spark, sf001).collect()}
+    approx = {r.nombre_distrito: (r.total_arboles, r.especies_aprox) for r in runs.run_approx_species_richness(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for name, (total, distinct) in exact.items():
+        assert approx[name][0] == total
+        assert abs(approx[name][1] - distinct) <= 0.1 * distinct
+
+
+def test_enforce_quarantines_and_fails(spark, odd, scratch):
+    import pytest
+
+    from arboreal.operators.quality import IntegrityError, enforce
+
+    violations = runs.run_validate_star(spark, odd)
+    with pytest.raises(IntegrityError):
+        enforce(violations, f"{scratch}/quarantine")
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == violations.count()
+    enforce(violations.limit(0))
