@@ -186,7 +186,7 @@ def tree_record_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
     """Every row-level and reference violation of tree records, which may be a stream.
 
     Key uniqueness is not checked here: records sharing a tree id and a
-    delivery time are copies of each other by the feed's own contract.
+    delivery time are copies of each other by the feed's own guarantee.
     """
     rules = not_null_rules(RAW_TREES) + range_rules(RAW_TREES) + enum_rules(RAW_TREES) + type_rules(RAW_TREES)
     row_level = violation_rows(with_violations(records, rules), RAW_TREES, F.col("cod_num"))

@@ -6,7 +6,7 @@ import pytest
 
 from arboreal.plans import runs
 from arboreal.plans.jobs_sql import JOBS_SQL
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 WITH_RUN = [n for n in JOBS_SQL if hasattr(runs, f"run_{n}")]
 
