@@ -341,6 +341,79 @@ CORRECTION_ORPHANS_SQL = with_star(
     "SELECT * FROM arbol_correccion WHERE cod_num NOT IN (SELECT cod_num FROM fact_arbol)"
 )
 
+_OVERDUE = """f.necesidad_poda = 1 AND (f.fecha_ultima_poda IS NULL
+    OR f.fecha_ultima_poda < CAST(f.cargado_en AS DATE) - INTERVAL 24 MONTH)"""
+
+PRUNING_BACKLOG_SQL = with_star(
+    f"""
+SELECT f.n_distrito AS num_distrito, d.nombre_distrito, f.cod_num, f.cod_especie, e.nombre_comun,
+  f.fecha_ultima_poda, CAST(f.cargado_en AS DATE) - f.fecha_ultima_poda AS dias_sin_poda, f.riesgo_caida
+FROM fact_arbol f
+JOIN dim_distrito d ON f.n_distrito = d.num_distrito
+JOIN dim_especie e ON f.cod_especie = e.codigo_especie
+WHERE {_OVERDUE}
+"""
+)
+
+PRUNING_BACKLOG_BY_DISTRICT_SQL = with_star(
+    f"""
+SELECT d.num_distrito, d.nombre_distrito, count(*) AS arboles_pendientes,
+  count(*) FILTER (WHERE f.fecha_ultima_poda IS NULL) AS nunca_podados,
+  min(f.fecha_ultima_poda) AS poda_mas_antigua,
+  max(CAST(f.cargado_en AS DATE) - f.fecha_ultima_poda) AS max_dias_sin_poda,
+  CAST(sum(f.coste_mantenimiento) AS DECIMAL(20,2)) AS coste_pendiente
+FROM fact_arbol f JOIN dim_distrito d ON f.n_distrito = d.num_distrito
+WHERE {_OVERDUE}
+GROUP BY d.num_distrito, d.nombre_distrito
+"""
+)
+
+# The fact rebuilt at every quarter end by brute force: each quarter joins
+# every record delivered by its end and keeps each tree's latest one.
+SPECIES_RISK_TREND_SQL = with_star(
+    f"""
+SELECT c.cod_especie, e.nombre_comun, c.fin_trimestre, c.num_arboles, c.num_riesgo_alto, c.pct_riesgo_alto,
+  CAST(c.pct_riesgo_alto - p.pct_riesgo_alto AS DECIMAL(10,2)) AS cambio_pct
+FROM quarter_counts c
+JOIN dim_especie e ON c.cod_especie = e.codigo_especie
+LEFT JOIN quarter_counts p ON p.cod_especie = c.cod_especie AND p.q = c.q - INTERVAL 3 MONTH
+""",
+    more=f"""
+records_checked AS (
+  SELECT cod_num, cargado_en, upper(cod_especie) AS cod_especie,
+    coalesce(upper(riesgo_caida) = 'ALTO', FALSE) AS high_risk,
+    (n_distrito IS NOT NULL AND cod_especie IS NOT NULL AND length(cod_especie) <= 10
+      AND upper(cod_especie) IN (SELECT codigo_especie FROM dim_especie)
+      AND n_distrito IN (SELECT num_distrito FROM dim_distrito)
+      AND (n_parque IS NULL OR n_parque IN (SELECT num_parque FROM dim_parque))
+      AND (n_barrio IS NULL OR n_barrio IN (SELECT num_barrio FROM dim_barrio))
+      AND coalesce(edad_arbol BETWEEN 0 AND 200, TRUE)
+      AND coalesce(necesidad_poda IN (0, 1), TRUE)
+      AND coalesce(coste_mantenimiento >= 0, TRUE)
+      AND coalesce(upper(estado_sanitario) IN ('SANO', 'REGULAR', 'MALO', 'SECO'), TRUE)
+      AND coalesce(upper(riesgo_caida) IN ('BAJO', 'MEDIO', 'ALTO'), TRUE)
+      AND NOT coalesce(altura > 500 OR perimetro > 6500, FALSE)) AS accepted
+  FROM arbol WHERE cargado_en IS NOT NULL
+),
+quarters AS (
+  SELECT CAST(generate_series AS DATE) AS q FROM generate_series(
+    (SELECT CAST(date_trunc('quarter', CAST(min(cargado_en) AS TIMESTAMP)) AS DATE) FROM arbol),
+    (SELECT CAST(date_trunc('quarter', CAST(max(cargado_en) AS TIMESTAMP)) AS DATE) FROM arbol),
+    INTERVAL 3 MONTH)
+),
+fact_at_quarter_end AS (
+  SELECT q.q, r.* FROM quarters q JOIN records_checked r ON CAST(r.cargado_en AS TIMESTAMP) < q.q + INTERVAL 3 MONTH
+  QUALIFY row_number() OVER (PARTITION BY q.q, r.cod_num ORDER BY r.cargado_en DESC) = 1
+),
+quarter_counts AS (
+  SELECT q, CAST(q + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS fin_trimestre, cod_especie,
+    count(*) AS num_arboles, count(*) FILTER (WHERE high_risk) AS num_riesgo_alto,
+    {_round2("100 * count(*) FILTER (WHERE high_risk)", "count(*)")} AS pct_riesgo_alto
+  FROM fact_at_quarter_end WHERE accepted
+  GROUP BY q, cod_especie
+)""",
+)
+
 JOBS_SQL = {
     "load_districts": LOAD_DISTRICTS_SQL,
     "load_neighbourhoods": LOAD_NEIGHBOURHOODS_SQL,
@@ -360,6 +433,9 @@ JOBS_SQL = {
     "stream_quarantine": f"SELECT * FROM ({VALIDATE_STAR_SQL}) WHERE table_name = 'arbol'",
     "stream_corrections_upsert": APPLY_CORRECTIONS_SQL,
     "correction_orphans": CORRECTION_ORPHANS_SQL,
+    "pruning_backlog": PRUNING_BACKLOG_SQL,
+    "pruning_backlog_by_district": PRUNING_BACKLOG_BY_DISTRICT_SQL,
+    "species_risk_trend": SPECIES_RISK_TREND_SQL,
     "repair_height": REPAIR_HEIGHT_SQL,
     "repair_girth": REPAIR_GIRTH_SQL,
     "drop_impossible": DROP_IMPOSSIBLE_SQL,

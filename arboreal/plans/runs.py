@@ -21,7 +21,7 @@ from arboreal.operators.corrections import apply_corrections
 from arboreal.operators.enrichment import enrich_star
 from arboreal.operators.sampling import sample_inventory
 from arboreal.functions.sql_functions import repaired_through_sql
-from arboreal.plans import profiles, reports
+from arboreal.plans import history, maintenance, profiles, reports
 from arboreal.plans.jobs import clean_and_publish, publish_reports, publish_star, quarantine_rows, rebuild_tree_database
 from arboreal.plans.star import load_folder, star_from_folder
 from arboreal.schema import (
@@ -449,3 +449,22 @@ def run_correction_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_rejected_trees(spark: SparkSession, source_dir: str) -> DataFrame:
     """(table_name, row_key, rules): each tree the load rejects, with every rule it breaks."""
     return quarantine_rows(load_folder(spark, source_dir).trees.rejected)
+
+
+# --- Maintenance and history ------------------------------------------------------------------
+
+
+def run_pruning_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trees that need pruning and were last pruned over two years before their delivery, by district."""
+    return maintenance.pruning_backlog(star_from_folder(spark, source_dir))
+
+
+def run_pruning_backlog_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per district: overdue pruning count, never-pruned trees, oldest pruning and pending cost."""
+    return maintenance.pruning_backlog_by_district(star_from_folder(spark, source_dir))
+
+
+def run_species_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per species, the high fall-risk share of the cleaned fact at every quarter end of the feed."""
+    dims = load_folder(spark, source_dir).dimensions()
+    return history.species_risk_trend(read_raw(spark, source_dir, RAW_TREES), dims)

@@ -10,6 +10,7 @@ record was valid, and is quarantined with every rule it broke.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +34,10 @@ class Dimensions:
     parks: DataFrame
 
 
-def latest_records(records: DataFrame, key: str = "cod_num", order: str = "cargado_en") -> DataFrame:
-    """One row per ``key``: the record with the greatest ``order``.
+def latest_records(
+    records: DataFrame, key: str | Sequence[str] = "cod_num", order: str = "cargado_en"
+) -> DataFrame:
+    """One row per ``key`` (a column or several): the record with the greatest ``order``.
 
     Written as ``max(struct(order, ...))`` so that the aggregate combines map
     side: a tree delivered a million times, or repeated a million times,
@@ -42,11 +45,12 @@ def latest_records(records: DataFrame, key: str = "cod_num", order: str = "carga
     records.  Records sharing (key, order) are copies, so the maximum is the
     record itself.
     """
-    others = [c for c in records.columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in records.columns if c not in (*keys, order)]
     return (
-        records.groupBy(key)
+        records.groupBy(*keys)
         .agg(F.max(F.struct(order, *others)).alias(_LATEST))
-        .select(key, *[F.col(f"{_LATEST}.{c}").alias(c) for c in [order, *others]])
+        .select(*keys, *[F.col(f"{_LATEST}.{c}").alias(c) for c in [order, *others]])
         .select(*records.columns)
     )
 
