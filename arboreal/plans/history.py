@@ -7,9 +7,9 @@ fact once per quarter would read the feed once per quarter; instead the
 feed is read once:
 
 1. Each tree's records are reduced to its latest record per delivery
-   quarter (a map-side combined aggregate, like the load itself), so no
-   tree has more rows than there are quarters, however often it is
-   delivered.
+   quarter (limited to one record per key on the map side, like the load
+   itself), so no tree has more rows than there are quarters, however
+   often it is delivered.
 2. Each reduced record holds from its quarter until the tree's next
    delivery quarter.  It adds one tree to its species (and one high-risk
    tree, if so) when it starts and removes it when it ends.

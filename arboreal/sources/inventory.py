@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arboreal.operators.lookups import flag_references, found
@@ -39,19 +39,30 @@ def latest_records(
 ) -> DataFrame:
     """One row per ``key`` (a column or several): the record with the greatest ``order``.
 
-    Written as ``max(struct(order, ...))`` so that the aggregate combines map
-    side: a tree delivered a million times, or repeated a million times,
-    leaves each map task as one row, so no reduce task receives a hot key's
-    records.  Records sharing (key, order) are copies, so the maximum is the
-    record itself.
+    In batch this is ``row_number() = 1`` over the key, which Spark plans as
+    a partial group limit before the shuffle and a final one after it: each
+    map task keeps one record per key, so a tree delivered or repeated a
+    million times reaches the shuffle as one row per map task and no reduce
+    task receives a hot key's records.  A stream, where such windows are not
+    available, keeps ``max(struct(order, ...))`` per key in its state store.
+    Records sharing (key, order) are copies; should they differ, the
+    remaining columns, compared in order, pick the same record both ways
+    (the greatest, nulls lowest).
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in records.columns if c not in (*keys, order)]
+    if records.isStreaming:
+        return (
+            records.groupBy(*keys)
+            .agg(F.max(F.struct(order, *others)).alias(_LATEST))
+            .select(*keys, *[F.col(f"{_LATEST}.{c}").alias(c) for c in [order, *others]])
+            .select(*records.columns)
+        )
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in [order, *others]])
     return (
-        records.groupBy(*keys)
-        .agg(F.max(F.struct(order, *others)).alias(_LATEST))
-        .select(*keys, *[F.col(f"{_LATEST}.{c}").alias(c) for c in [order, *others]])
-        .select(*records.columns)
+        records.withColumn(_LATEST, F.row_number().over(newest_first))
+        .filter(F.col(_LATEST) == 1)
+        .drop(_LATEST)
     )
 
 

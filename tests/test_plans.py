@@ -40,7 +40,9 @@ def test_report_scans_read_only_needed_columns(loaded):
     assert "ReadSchema: struct<num_barrio:bigint,nombre_barrio:string,superficie_km2:double,poblacion:bigint>" in plan
 
 
-def test_latest_record_is_a_partial_then_final_aggregate(loaded):
+def test_latest_record_is_limited_per_tree_before_and_after_the_shuffle(loaded):
     plan = _plan(loaded.trees.accepted)
-    assert "partial_max" in plan
+    before_shuffle = plan.index("row_number(), 1, Partial")
+    assert plan.index("Exchange hashpartitioning(cod_num") < before_shuffle
+    assert "row_number(), 1, Final" in plan
     assert plan.count("Exchange hashpartitioning(cod_num") == 1
