@@ -36,7 +36,7 @@ _Q = "_quarter"
 
 
 def quarter_states(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
-    """(cod_num, quarter start, next delivery quarter, species, accepted, high risk), one row per tree and quarter.
+    """(cod_num, quarter start, next delivery quarter, species, park, accepted, high risk), one row per tree and quarter.
 
     A row's state holds from its quarter up to, not including, the next
     quarter in which the tree was delivered again (null: up to now).
@@ -56,69 +56,88 @@ def quarter_states(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
         F.col(_Q).alias("quarter"),
         F.lead(_Q).over(tree_quarters).alias("next_quarter"),
         "cod_especie",
+        "n_parque",
         ((F.size(VIOLATIONS) == 0) & ~m.impossible_measure()).alias("accepted"),
         F.coalesce(F.col("riesgo_caida") == HIGH_RISK, F.lit(False)).alias("high_risk"),
     )
 
 
-def species_risk_trend(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
-    """Per species and quarter end: trees in the fact, high fall-risk trees, their share and its change.
+def _risk_trend(raw_trees: DataFrame, dims: Dimensions, key: str, names: DataFrame) -> DataFrame:
+    """Quarter-end counts per member ``key`` of the fact; ``names`` maps ``key`` to the member's name columns.
 
-    Quarters run from the species' first accepted tree to the last quarter
-    with any delivery; quarters in which the species has no tree are left
-    out.  ``cambio_pct`` is the change of the share since the quarter
-    before, null when the species had no tree then.  Ordered by species
-    code and quarter end.
+    Trees whose ``key`` is null (no park, say) belong to no member and are
+    dropped before any aggregate, so they never gather in one task.
     """
     states = quarter_states(raw_trees, dims)
     high = F.col("high_risk").cast("int")
     step = F.struct(F.col("quarter").alias("q"), F.lit(1).alias("dn"), high.alias("dh"))
     stop = F.struct(F.col("next_quarter").alias("q"), F.lit(-1).alias("dn"), (-high).alias("dh"))
     events = (
-        states.filter("accepted")
-        .select("cod_especie", F.explode(F.array(step, stop)).alias("e"))
+        states.filter(F.col("accepted") & F.col(key).isNotNull())
+        .select(key, F.explode(F.array(step, stop)).alias("e"))
         .filter(F.col("e.q").isNotNull())
-        .groupBy("cod_especie", F.col("e.q").alias("q"))
+        .groupBy(key, F.col("e.q").alias("q"))
         .agg(F.sum("e.dn").alias("dn"), F.sum("e.dh").alias("dh"))
     )
     # The feed's last delivery quarter, from a one-column scan rather than a second pass over the states.
     last_quarter = raw_trees.agg(F.to_date(F.date_trunc("quarter", F.max("cargado_en"))).alias("last_q"))
     grid = (
-        events.groupBy("cod_especie")
+        events.groupBy(key)
         .agg(F.min("q").alias("first_q"))
         .crossJoin(F.broadcast(last_quarter))
-        .select(
-            "cod_especie",
-            F.explode(F.sequence("first_q", "last_q", F.expr("INTERVAL 3 MONTHS"))).alias("q"),
-        )
+        .select(key, F.explode(F.sequence("first_q", "last_q", F.expr("INTERVAL 3 MONTHS"))).alias("q"))
     )
-    so_far = Window.partitionBy("cod_especie").orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key).orderBy("q").rowsBetween(Window.unboundedPreceding, 0)
     counts = (
-        grid.join(events, ["cod_especie", "q"], "left")
+        grid.join(events, [key, "q"], "left")
         .select(
-            "cod_especie",
+            key,
             "q",
             F.sum(F.coalesce("dn", F.lit(0))).over(so_far).alias("num_arboles"),
             F.sum(F.coalesce("dh", F.lit(0))).over(so_far).alias("num_riesgo_alto"),
         )
         .withColumn("pct_riesgo_alto", m.percent_of("num_riesgo_alto", "num_arboles"))
     )
-    by_quarter = Window.partitionBy("cod_especie").orderBy("q")
-    names = dims.species.select(F.col("codigo_especie").alias("cod_especie"), "nombre_comun")
+    by_quarter = Window.partitionBy(key).orderBy("q")
+    name_columns = [c for c in names.columns if c != key]
     return (
         counts.withColumn(
             "cambio_pct", (F.col("pct_riesgo_alto") - F.lag("pct_riesgo_alto").over(by_quarter)).cast(PERCENT)
         )
         .filter(F.col("num_arboles") > 0)
-        .join(names, "cod_especie")
+        .join(names, key)
         .select(
-            "cod_especie",
-            "nombre_comun",
+            key,
+            *name_columns,
             F.date_sub(F.add_months("q", 3), 1).alias("fin_trimestre"),
             "num_arboles",
             "num_riesgo_alto",
             "pct_riesgo_alto",
             "cambio_pct",
         )
-        .orderBy("cod_especie", "fin_trimestre")
+        .orderBy(key, "fin_trimestre")
     )
+
+
+def species_risk_trend(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
+    """Per species and quarter end: trees in the fact, high fall-risk trees, their share and its change.
+
+    Quarters run from the species' first accepted tree to the last quarter
+    with any delivery; quarters in which the species has no tree are left
+    out.  ``cambio_pct`` is the change of the share since the quarter
+    before, null when the species had no tree then.  Ordered by species
+    code and quarter end.
+    """
+    names = dims.species.select(F.col("codigo_especie").alias("cod_especie"), "nombre_comun")
+    return _risk_trend(raw_trees, dims, "cod_especie", names)
+
+
+def park_risk_trend(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
+    """Per park and quarter end: trees in the fact, high fall-risk trees, their share and its change.
+
+    The same figures as ``species_risk_trend``, by park id, for scheduling
+    inspections where risk grows.  Trees outside any park are not counted.
+    Ordered by park id and quarter end.
+    """
+    names = dims.parks.select(F.col("num_parque").alias("n_parque"), "nombre_parque")
+    return _risk_trend(raw_trees, dims, "n_parque", names).withColumnRenamed("n_parque", "num_parque")

@@ -368,19 +368,23 @@ GROUP BY d.num_distrito, d.nombre_distrito
 """
 )
 
-# The fact rebuilt at every quarter end by brute force: each quarter joins
-# every record delivered by its end and keeps each tree's latest one.
-SPECIES_RISK_TREND_SQL = with_star(
-    f"""
-SELECT c.cod_especie, e.nombre_comun, c.fin_trimestre, c.num_arboles, c.num_riesgo_alto, c.pct_riesgo_alto,
+def _risk_trend_sql(key: str, out_key: str, dim: str, dim_key: str, name: str) -> str:
+    """Quarter-end counts per ``key``, with the fact rebuilt at every quarter end by brute force.
+
+    Each quarter joins every record delivered by its end and keeps each
+    tree's latest one; trees with a null ``key`` are not counted.
+    """
+    return with_star(
+        f"""
+SELECT c.{key} AS {out_key}, d.{name}, c.fin_trimestre, c.num_arboles, c.num_riesgo_alto, c.pct_riesgo_alto,
   CAST(c.pct_riesgo_alto - p.pct_riesgo_alto AS DECIMAL(10,2)) AS cambio_pct
 FROM quarter_counts c
-JOIN dim_especie e ON c.cod_especie = e.codigo_especie
-LEFT JOIN quarter_counts p ON p.cod_especie = c.cod_especie AND p.q = c.q - INTERVAL 3 MONTH
+JOIN {dim} d ON c.{key} = d.{dim_key}
+LEFT JOIN quarter_counts p ON p.{key} = c.{key} AND p.q = c.q - INTERVAL 3 MONTH
 """,
-    more=f"""
+        more=f"""
 records_checked AS (
-  SELECT cod_num, cargado_en, upper(cod_especie) AS cod_especie,
+  SELECT cod_num, cargado_en, upper(cod_especie) AS cod_especie, n_parque,
     coalesce(upper(riesgo_caida) = 'ALTO', FALSE) AS high_risk,
     (n_distrito IS NOT NULL AND cod_especie IS NOT NULL AND length(cod_especie) <= 10
       AND upper(cod_especie) IN (SELECT codigo_especie FROM dim_especie)
@@ -406,13 +410,17 @@ fact_at_quarter_end AS (
   QUALIFY row_number() OVER (PARTITION BY q.q, r.cod_num ORDER BY r.cargado_en DESC) = 1
 ),
 quarter_counts AS (
-  SELECT q, CAST(q + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS fin_trimestre, cod_especie,
+  SELECT q, CAST(q + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS fin_trimestre, {key},
     count(*) AS num_arboles, count(*) FILTER (WHERE high_risk) AS num_riesgo_alto,
     {_round2("100 * count(*) FILTER (WHERE high_risk)", "count(*)")} AS pct_riesgo_alto
-  FROM fact_at_quarter_end WHERE accepted
-  GROUP BY q, cod_especie
+  FROM fact_at_quarter_end WHERE accepted AND {key} IS NOT NULL
+  GROUP BY q, {key}
 )""",
-)
+    )
+
+
+SPECIES_RISK_TREND_SQL = _risk_trend_sql("cod_especie", "cod_especie", "dim_especie", "codigo_especie", "nombre_comun")
+PARK_RISK_TREND_SQL = _risk_trend_sql("n_parque", "num_parque", "dim_parque", "num_parque", "nombre_parque")
 
 JOBS_SQL = {
     "load_districts": LOAD_DISTRICTS_SQL,
@@ -436,6 +444,7 @@ JOBS_SQL = {
     "pruning_backlog": PRUNING_BACKLOG_SQL,
     "pruning_backlog_by_district": PRUNING_BACKLOG_BY_DISTRICT_SQL,
     "species_risk_trend": SPECIES_RISK_TREND_SQL,
+    "park_risk_trend": PARK_RISK_TREND_SQL,
     "repair_height": REPAIR_HEIGHT_SQL,
     "repair_girth": REPAIR_GIRTH_SQL,
     "drop_impossible": DROP_IMPOSSIBLE_SQL,

@@ -468,3 +468,9 @@ def run_species_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per species, the high fall-risk share of the cleaned fact at every quarter end of the feed."""
     dims = load_folder(spark, source_dir).dimensions()
     return history.species_risk_trend(read_raw(spark, source_dir, RAW_TREES), dims)
+
+
+def run_park_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per park, the high fall-risk share of the cleaned fact at every quarter end of the feed."""
+    dims = load_folder(spark, source_dir).dimensions()
+    return history.park_risk_trend(read_raw(spark, source_dir, RAW_TREES), dims)

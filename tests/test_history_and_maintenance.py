@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arboreal.functions import measures as m
 from arboreal.operators.cleaning import clean_inventory
-from arboreal.plans.history import species_risk_trend
+from arboreal.plans.history import park_risk_trend, species_risk_trend
 from arboreal.plans.maintenance import pruning_backlog, pruning_backlog_by_district
 from arboreal.sources.inventory import inventory_as_of
 from tests.builders import facts, star_of, tree
@@ -58,7 +58,7 @@ def trend_feed() -> list[tuple]:
     return rows
 
 
-def rebuilt_at_each_quarter_end(spark, raw, dims) -> dict:
+def rebuilt_at_each_quarter_end(spark, raw, dims, key: str = "cod_especie") -> dict:
     # Quarter starts from the first delivery (2024 Q1) to the first quarter after the last (2025 Q3).
     quarter_starts = [datetime.date(y, mo, 1) for y in (2024, 2025) for mo in (1, 4, 7, 10)][:7]
     expected = {}
@@ -66,11 +66,14 @@ def rebuilt_at_each_quarter_end(spark, raw, dims) -> dict:
         end = nxt - datetime.timedelta(days=1)
         as_of = datetime.datetime(nxt.year, nxt.month, 1, tzinfo=UTC) - datetime.timedelta(microseconds=1)
         fact = clean_inventory(inventory_as_of(raw, dims, as_of).accepted)
-        per_species = fact.groupBy("cod_especie").agg(
-            F.count("*").alias("n"), F.count(F.when(F.col("riesgo_caida") == "ALTO", 1)).alias("h")
-        ).withColumn("pct", m.percent_of("h", "n"))
-        for r in per_species.collect():
-            expected[(r.cod_especie, end)] = (r.n, r.h, r.pct)
+        per_member = (
+            fact.filter(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.count("*").alias("n"), F.count(F.when(F.col("riesgo_caida") == "ALTO", 1)).alias("h"))
+            .withColumn("pct", m.percent_of("h", "n"))
+        )
+        for r in per_member.collect():
+            expected[(r[key], end)] = (r.n, r.h, r.pct)
     return expected
 
 
@@ -95,6 +98,26 @@ def _previous_end(end: datetime.date) -> datetime.date:
     return datetime.date(end.year, end.month - 2, 1) - datetime.timedelta(days=1)
 
 
+def test_park_trend_matches_the_fact_rebuilt_at_each_quarter_end(spark):
+    parks = [(100, "RETIRO", None), (200, "OESTE", None)]
+    feed = trend_feed() + [
+        tree(20, cargado_en=at(2024, 2), n_parque=100, riesgo_caida="ALTO"),
+        tree(21, cargado_en=at(2024, 5), n_parque=100),
+        # Moves from one park to the other.
+        tree(22, cargado_en=at(2024, 2), n_parque=100),
+        tree(22, cargado_en=at(2024, 8), n_parque=200, riesgo_caida="ALTO"),
+        # An unknown park rejects the tree.
+        tree(23, cargado_en=at(2024, 3), n_parque=999),
+        tree(24, cargado_en=at(2025, 4), n_parque=200),
+    ]
+    star = star_of(spark, [tree(1)], species=SPECIES, parks=parks)
+    raw = facts(spark, feed)
+    got = {(r.num_parque, r.fin_trimestre): r for r in park_risk_trend(raw, star.dimensions()).collect()}
+    expected = rebuilt_at_each_quarter_end(spark, raw, star.dimensions(), key="n_parque")
+    assert {k: (r.num_arboles, r.num_riesgo_alto, r.pct_riesgo_alto) for k, r in got.items()} == expected
+    assert {r.nombre_parque for r in got.values()} == {"RETIRO", "OESTE"}
+
+
 def test_trend_rows_are_in_species_and_quarter_order(spark):
     star = star_of(spark, [tree(1)], species=SPECIES)
     rows = species_risk_trend(facts(spark, trend_feed()), star.dimensions()).collect()

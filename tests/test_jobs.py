@@ -17,7 +17,16 @@ def test_job_matches_sql_on_dirty_data(spark, odd, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["load_inventory", "validate_star", "apply_corrections", "rank_by_girth", "pruning_backlog", "species_risk_trend"]
+    "name",
+    [
+        "load_inventory",
+        "validate_star",
+        "apply_corrections",
+        "rank_by_girth",
+        "pruning_backlog",
+        "species_risk_trend",
+        "park_risk_trend",
+    ],
 )
 def test_job_matches_sql_on_sample(spark, sf001, name):
     assert_same_rows(getattr(runs, f"run_{name}")(spark, sf001), sf001, JOBS_SQL[name])
