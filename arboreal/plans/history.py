@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from arboreal.functions import measures as m
 from arboreal.operators.rules import VIOLATIONS, with_violations
+from arboreal.plans.maintenance import overdue
 from arboreal.schema import FACT_COLUMNS, PERCENT
 from arboreal.sources.inventory import Dimensions, conform_labels, latest_records, tree_rules, with_references
 
@@ -36,7 +37,9 @@ _Q = "_quarter"
 
 
 def quarter_states(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
-    """(cod_num, quarter start, next delivery quarter, species, park, accepted, high risk), one row per tree and quarter.
+    """(cod_num, quarter start, next delivery quarter, species, park, district, accepted, high risk, overdue pruning).
+
+    One row per tree and delivery quarter.
 
     A row's state holds from its quarter up to, not including, the next
     quarter in which the tree was delivered again (null: up to now).
@@ -57,19 +60,32 @@ def quarter_states(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
         F.lead(_Q).over(tree_quarters).alias("next_quarter"),
         "cod_especie",
         "n_parque",
+        "n_distrito",
         ((F.size(VIOLATIONS) == 0) & ~m.impossible_measure()).alias("accepted"),
         F.coalesce(F.col("riesgo_caida") == HIGH_RISK, F.lit(False)).alias("high_risk"),
+        F.coalesce(overdue(), F.lit(False)).alias("overdue"),
     )
 
 
-def _risk_trend(raw_trees: DataFrame, dims: Dimensions, key: str, names: DataFrame) -> DataFrame:
-    """Quarter-end counts per member ``key`` of the fact; ``names`` maps ``key`` to the member's name columns.
+def _risk_trend(
+    raw_trees: DataFrame,
+    dims: Dimensions,
+    key: str,
+    names: DataFrame,
+    flag: str = "high_risk",
+    flagged: str = "num_riesgo_alto",
+    share: str = "pct_riesgo_alto",
+) -> DataFrame:
+    """Quarter-end counts per member ``key`` of the fact, and of its trees with state ``flag``.
+
+    ``names`` maps ``key`` to the member's name columns; ``flagged`` and
+    ``share`` name the flagged count and its percentage.
 
     Trees whose ``key`` is null (no park, say) belong to no member and are
     dropped before any aggregate, so they never gather in one task.
     """
     states = quarter_states(raw_trees, dims)
-    high = F.col("high_risk").cast("int")
+    high = F.col(flag).cast("int")
     step = F.struct(F.col("quarter").alias("q"), F.lit(1).alias("dn"), high.alias("dh"))
     stop = F.struct(F.col("next_quarter").alias("q"), F.lit(-1).alias("dn"), (-high).alias("dh"))
     events = (
@@ -94,15 +110,15 @@ def _risk_trend(raw_trees: DataFrame, dims: Dimensions, key: str, names: DataFra
             key,
             "q",
             F.sum(F.coalesce("dn", F.lit(0))).over(so_far).alias("num_arboles"),
-            F.sum(F.coalesce("dh", F.lit(0))).over(so_far).alias("num_riesgo_alto"),
+            F.sum(F.coalesce("dh", F.lit(0))).over(so_far).alias(flagged),
         )
-        .withColumn("pct_riesgo_alto", m.percent_of("num_riesgo_alto", "num_arboles"))
+        .withColumn(share, m.percent_of(flagged, "num_arboles"))
     )
     by_quarter = Window.partitionBy(key).orderBy("q")
     name_columns = [c for c in names.columns if c != key]
     return (
         counts.withColumn(
-            "cambio_pct", (F.col("pct_riesgo_alto") - F.lag("pct_riesgo_alto").over(by_quarter)).cast(PERCENT)
+            "cambio_pct", (F.col(share) - F.lag(share).over(by_quarter)).cast(PERCENT)
         )
         .filter(F.col("num_arboles") > 0)
         .join(names, key)
@@ -111,8 +127,8 @@ def _risk_trend(raw_trees: DataFrame, dims: Dimensions, key: str, names: DataFra
             *name_columns,
             F.date_sub(F.add_months("q", 3), 1).alias("fin_trimestre"),
             "num_arboles",
-            "num_riesgo_alto",
-            "pct_riesgo_alto",
+            flagged,
+            share,
             "cambio_pct",
         )
         .orderBy(key, "fin_trimestre")
@@ -141,3 +157,17 @@ def park_risk_trend(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
     """
     names = dims.parks.select(F.col("num_parque").alias("n_parque"), "nombre_parque")
     return _risk_trend(raw_trees, dims, "n_parque", names).withColumnRenamed("n_parque", "num_parque")
+
+
+def district_pruning_trend(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
+    """Per district and quarter end: trees in the fact, trees overdue for pruning, their share and its change.
+
+    Overdue is the pruning backlog's rule (needs pruning, last pruned over
+    two years before the record's delivery, or never), applied to the fact
+    as it stood at each quarter end, to see whether the crews keep up.
+    Ordered by district id and quarter end.
+    """
+    names = dims.districts.select(F.col("num_distrito").alias("n_distrito"), "nombre_distrito")
+    return _risk_trend(
+        raw_trees, dims, "n_distrito", names, flag="overdue", flagged="arboles_pendientes", share="pct_pendientes"
+    ).withColumnRenamed("n_distrito", "num_distrito")

@@ -368,24 +368,35 @@ GROUP BY d.num_distrito, d.nombre_distrito
 """
 )
 
-def _risk_trend_sql(key: str, out_key: str, dim: str, dim_key: str, name: str) -> str:
-    """Quarter-end counts per ``key``, with the fact rebuilt at every quarter end by brute force.
+def _risk_trend_sql(
+    key: str,
+    out_key: str,
+    dim: str,
+    dim_key: str,
+    name: str,
+    flag: str = "high_risk",
+    flagged: str = "num_riesgo_alto",
+    share: str = "pct_riesgo_alto",
+) -> str:
+    """Quarter-end counts per ``key`` and of its trees with ``flag``, with the fact rebuilt by brute force.
 
     Each quarter joins every record delivered by its end and keeps each
     tree's latest one; trees with a null ``key`` are not counted.
     """
     return with_star(
         f"""
-SELECT c.{key} AS {out_key}, d.{name}, c.fin_trimestre, c.num_arboles, c.num_riesgo_alto, c.pct_riesgo_alto,
-  CAST(c.pct_riesgo_alto - p.pct_riesgo_alto AS DECIMAL(10,2)) AS cambio_pct
+SELECT c.{key} AS {out_key}, d.{name}, c.fin_trimestre, c.num_arboles, c.{flagged}, c.{share},
+  CAST(c.{share} - p.{share} AS DECIMAL(10,2)) AS cambio_pct
 FROM quarter_counts c
 JOIN {dim} d ON c.{key} = d.{dim_key}
 LEFT JOIN quarter_counts p ON p.{key} = c.{key} AND p.q = c.q - INTERVAL 3 MONTH
 """,
         more=f"""
 records_checked AS (
-  SELECT cod_num, cargado_en, upper(cod_especie) AS cod_especie, n_parque,
+  SELECT cod_num, cargado_en, upper(cod_especie) AS cod_especie, n_parque, n_distrito,
     coalesce(upper(riesgo_caida) = 'ALTO', FALSE) AS high_risk,
+    coalesce(necesidad_poda = 1 AND (fecha_ultima_poda IS NULL
+      OR fecha_ultima_poda < CAST(cargado_en AS DATE) - INTERVAL 24 MONTH), FALSE) AS overdue,
     (n_distrito IS NOT NULL AND cod_especie IS NOT NULL AND length(cod_especie) <= 10
       AND upper(cod_especie) IN (SELECT codigo_especie FROM dim_especie)
       AND n_distrito IN (SELECT num_distrito FROM dim_distrito)
@@ -411,8 +422,8 @@ fact_at_quarter_end AS (
 ),
 quarter_counts AS (
   SELECT q, CAST(q + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS fin_trimestre, {key},
-    count(*) AS num_arboles, count(*) FILTER (WHERE high_risk) AS num_riesgo_alto,
-    {_round2("100 * count(*) FILTER (WHERE high_risk)", "count(*)")} AS pct_riesgo_alto
+    count(*) AS num_arboles, count(*) FILTER (WHERE {flag}) AS {flagged},
+    {_round2(f"100 * count(*) FILTER (WHERE {flag})", "count(*)")} AS {share}
   FROM fact_at_quarter_end WHERE accepted AND {key} IS NOT NULL
   GROUP BY q, {key}
 )""",
@@ -421,6 +432,16 @@ quarter_counts AS (
 
 SPECIES_RISK_TREND_SQL = _risk_trend_sql("cod_especie", "cod_especie", "dim_especie", "codigo_especie", "nombre_comun")
 PARK_RISK_TREND_SQL = _risk_trend_sql("n_parque", "num_parque", "dim_parque", "num_parque", "nombre_parque")
+DISTRICT_PRUNING_TREND_SQL = _risk_trend_sql(
+    "n_distrito",
+    "num_distrito",
+    "dim_distrito",
+    "num_distrito",
+    "nombre_distrito",
+    flag="overdue",
+    flagged="arboles_pendientes",
+    share="pct_pendientes",
+)
 
 JOBS_SQL = {
     "load_districts": LOAD_DISTRICTS_SQL,
@@ -445,6 +466,7 @@ JOBS_SQL = {
     "pruning_backlog_by_district": PRUNING_BACKLOG_BY_DISTRICT_SQL,
     "species_risk_trend": SPECIES_RISK_TREND_SQL,
     "park_risk_trend": PARK_RISK_TREND_SQL,
+    "district_pruning_trend": DISTRICT_PRUNING_TREND_SQL,
     "repair_height": REPAIR_HEIGHT_SQL,
     "repair_girth": REPAIR_GIRTH_SQL,
     "drop_impossible": DROP_IMPOSSIBLE_SQL,

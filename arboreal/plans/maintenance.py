@@ -16,14 +16,15 @@ from arboreal.plans.star import Star
 from arboreal.schema import TOTAL_MONEY
 
 
-def _overdue(years: int) -> Column:
+def overdue(years: int = 2) -> Column:
+    """True when a fact row needs pruning and was last pruned over ``years`` years before its delivery, or never."""
     delivered_on = F.to_date("cargado_en")
     pruned = F.col("fecha_ultima_poda")
     return (F.col("necesidad_poda") == 1) & (pruned.isNull() | (pruned < F.add_months(delivered_on, -12 * years)))
 
 
 def _backlog_trees(star: Star, years: int) -> DataFrame:
-    return star.fact.filter(_overdue(years)).select(
+    return star.fact.filter(overdue(years)).select(
         "cod_num",
         "n_distrito",
         "cod_especie",

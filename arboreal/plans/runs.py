@@ -474,3 +474,9 @@ def run_park_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per park, the high fall-risk share of the cleaned fact at every quarter end of the feed."""
     dims = load_folder(spark, source_dir).dimensions()
     return history.park_risk_trend(read_raw(spark, source_dir, RAW_TREES), dims)
+
+
+def run_district_pruning_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per district, the share of the cleaned fact overdue for pruning at every quarter end of the feed."""
+    dims = load_folder(spark, source_dir).dimensions()
+    return history.district_pruning_trend(read_raw(spark, source_dir, RAW_TREES), dims)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from arboreal.functions import measures as m
 from arboreal.operators.cleaning import clean_inventory
-from arboreal.plans.history import park_risk_trend, species_risk_trend
-from arboreal.plans.maintenance import pruning_backlog, pruning_backlog_by_district
+from arboreal.plans.history import district_pruning_trend, park_risk_trend, species_risk_trend
+from arboreal.plans.maintenance import overdue, pruning_backlog, pruning_backlog_by_district
 from arboreal.sources.inventory import inventory_as_of
 from tests.builders import facts, star_of, tree
 
@@ -58,9 +58,10 @@ def trend_feed() -> list[tuple]:
     return rows
 
 
-def rebuilt_at_each_quarter_end(spark, raw, dims, key: str = "cod_especie") -> dict:
+def rebuilt_at_each_quarter_end(spark, raw, dims, key: str = "cod_especie", flag=None) -> dict:
     # Quarter starts from the first delivery (2024 Q1) to the first quarter after the last (2025 Q3).
     quarter_starts = [datetime.date(y, mo, 1) for y in (2024, 2025) for mo in (1, 4, 7, 10)][:7]
+    flagged = flag if flag is not None else F.col("riesgo_caida") == "ALTO"
     expected = {}
     for start, nxt in zip(quarter_starts, quarter_starts[1:]):
         end = nxt - datetime.timedelta(days=1)
@@ -69,7 +70,7 @@ def rebuilt_at_each_quarter_end(spark, raw, dims, key: str = "cod_especie") -> d
         per_member = (
             fact.filter(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.count("*").alias("n"), F.count(F.when(F.col("riesgo_caida") == "ALTO", 1)).alias("h"))
+            .agg(F.count("*").alias("n"), F.count(F.when(flagged, 1)).alias("h"))
             .withColumn("pct", m.percent_of("h", "n"))
         )
         for r in per_member.collect():
@@ -118,6 +119,25 @@ def test_park_trend_matches_the_fact_rebuilt_at_each_quarter_end(spark):
     assert {r.nombre_parque for r in got.values()} == {"RETIRO", "OESTE"}
 
 
+def test_pruning_trend_matches_the_backlog_of_the_fact_rebuilt_at_each_quarter_end(spark):
+    districts = [(1, "CENTRO", None, 1000), (2, "NORTE", None, 10)]
+    feed = trend_feed() + [
+        # Overdue, then pruned and no longer overdue.
+        tree(30, cargado_en=at(2024, 2), necesidad_poda=1, fecha_ultima_poda=datetime.date(2020, 1, 1)),
+        tree(30, cargado_en=at(2024, 8), necesidad_poda=1, fecha_ultima_poda=datetime.date(2024, 7, 1)),
+        # Never pruned, in the second district.
+        tree(31, cargado_en=at(2024, 5), n_distrito=2, necesidad_poda=1, fecha_ultima_poda=None),
+        # Exactly two years: not overdue.
+        tree(32, cargado_en=at(2025, 4), n_distrito=2, necesidad_poda=1, fecha_ultima_poda=datetime.date(2023, 4, 15)),
+    ]
+    star = star_of(spark, [tree(1)], species=SPECIES, districts=districts)
+    raw = facts(spark, feed)
+    got = {(r.num_distrito, r.fin_trimestre): r for r in district_pruning_trend(raw, star.dimensions()).collect()}
+    expected = rebuilt_at_each_quarter_end(spark, raw, star.dimensions(), key="n_distrito", flag=overdue())
+    assert {k: (r.num_arboles, r.arboles_pendientes, r.pct_pendientes) for k, r in got.items()} == expected
+    assert got[(2, datetime.date(2025, 6, 30))].arboles_pendientes == 1
+
+
 def test_trend_rows_are_in_species_and_quarter_order(spark):
     star = star_of(spark, [tree(1)], species=SPECIES)
     rows = species_risk_trend(facts(spark, trend_feed()), star.dimensions()).collect()

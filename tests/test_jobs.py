@@ -26,6 +26,7 @@ def test_job_matches_sql_on_dirty_data(spark, odd, name):
         "pruning_backlog",
         "species_risk_trend",
         "park_risk_trend",
+        "district_pruning_trend",
     ],
 )
 def test_job_matches_sql_on_sample(spark, sf001, name):
