@@ -40,7 +40,7 @@ def load_encoder(path: str) -> tiktoken.Encoding:
 
 
 def _encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    return encoder.encode_to_numpy(text, disallowed_special=())
+    return np.array(encoder.encode_ordinary(text), np.int32)
 
 
 def _last_border(text: str, low: int, cut: int) -> int:
@@ -100,7 +100,7 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
         encoder = load_encoder(rank_file)
         ids = [encode(encoder, t or "") for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
+        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         return [pa.ListArray.from_arrays(ends, flat), [decode(encoder, x) for x in ids]]
 
     outputs = {"ids": ("array<int>", pa.list_(pa.int32())), "decoded": ("binary", pa.binary())}

@@ -1,10 +1,11 @@
 """Connected components of a link table by randomised contraction.
 
-In each round every node looks at itself and its neighbours and takes the one
-with the smallest hash as its representative; links are then redrawn between
-representatives.  The number of linked nodes falls by a constant factor a round
-whatever the graph looks like, so long chains need no more rounds than dense
-groups, and no group is ever gathered in one task.
+In each round every node looks at itself and its neighbours and takes the
+first one as its representative; links are then redrawn between
+representatives.  Rounds take turns between two orders.  By id, a group around
+its smallest member is done at once.  By a fresh hash, the number of linked
+nodes falls by a constant factor whatever the graph looks like, so long chains
+end soon too.  No group is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = cut(both.where("a <> b").distinct())
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        seed = F.lit(len(steps))
-        nearest = F.min(F.struct(F.xxhash64("b", seed).alias("h"), F.col("b").alias("n")))
-        own = F.struct(F.xxhash64("a", seed).alias("h"), F.col("a").alias("n"))
+        by_id, seed = len(steps) % 2 == 0, F.lit(len(steps))
+        nearest = F.min(F.struct((F.lit(0) if by_id else F.xxhash64("b", seed)).alias("h"), F.col("b").alias("n")))
+        own = F.struct((F.lit(0) if by_id else F.xxhash64("a", seed)).alias("h"), F.col("a").alias("n"))
         chosen = cut(edges.groupBy("a").agg(nearest.alias("m")).select(F.col("a").alias("node"), F.least("m", own)["n"].alias("root")))
         steps.append(chosen)
         moved = edges.join(chosen.withColumnRenamed("node", "a"), "a").select(F.col("root").alias("a"), "b")
