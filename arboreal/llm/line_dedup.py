@@ -1,72 +1,82 @@
 """Removal of lines that repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words.  Two lines match if their sets have a Jaccard
-similarity of at least 0.8.  With every set ordered by rarity, two matching
-lines share a word within their first few (the prefix), at places that leave
-room for enough common words after it.  Only such pairs are verified.
+A line is the set of its runs of five words.  Two lines match if their sets
+have a Jaccard similarity of at least 0.8.  With every set ordered by rarity,
+two matching lines share a run within their first few (the prefix), at places
+that leave room for enough common runs after it.  Only such pairs are verified.
 
-The join takes two steps, so that the variants of one line are not compared
-all with all.  First every line meets the earliest line that has the same
-prefix word.  Only lines without a match then meet the others.
+Equal lines are settled first, so that each text of a line is searched once.
+Runs that occur in a single prefix are dropped next; what is left is small
+unless lines do repeat.  The join then takes two steps, so that the variants of
+one line are not compared all with all: every line meets the earliest line that
+has the same run in its prefix, and only lines without a match meet the others.
 
 Everything is built from DataFrame functions; no Python runs in the tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arboreal.llm.common import cut, read_table, sized_broadcast
 
-MIN_SIMILARITY = 0.8
-
-#: The most frequent words, which are ordered by their counts.  Other words are ordered by length, as
-#: longer words are rarer; any order gives the same result, a good one gives fewer pairs to verify.
-COUNTED_WORDS = 64
+RUN_WORDS, MIN_SIMILARITY = 5, 0.8
 
-#: Rows up to which a table of line keys or changed documents is broadcast.
+#: Rows up to which a table of runs, lines or changed documents is broadcast.
 BROADCAST_ROWS = 1_000_000
 
-_LOW_BITS = (1 << 56) - 1
+#: The top byte of a number holds a length, the rest a hash.
+_HASH_BITS = 56
+_HASH = (1 << _HASH_BITS) - 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select("doc", "line_no", "line", F.xxhash64("line").alias("key"))
+
+
+def _sized(length: Column, value: Column) -> Column:
+    return F.shiftleft(length.cast("long"), _HASH_BITS).bitwiseOR(value.bitwiseAND(_HASH))
+
 
+def _runs(words: Column) -> Column:
+    """Numbers that stand for the distinct runs of a column of hashed words, rarest first.
 
-def _frequent_words(docs: DataFrame) -> list[str]:
-    """The words with the highest counts over all texts, rarest first."""
-    words = _lines(docs).select(F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COUNTED_WORDS)
-    return [r.word for r in top.collect()][::-1]
+    Long runs are taken as rare and short ones, of common words, as frequent.
+    The order decides how many pairs are verified and not which ones match.
+    """
+
+    def run(i: Column) -> Column:
+        parts = [F.get(words, i + k) for k in range(RUN_WORDS)]
+        length = reduce(lambda a, b: a + b, [F.shiftright(p, _HASH_BITS) for p in parts])
+        return _sized(F.lit(120) - length, F.xxhash64(*parts))
+
+    several = F.transform(F.sequence(F.lit(0), F.size(words) - RUN_WORDS), run)
+    return F.sort_array(F.array_distinct(F.when(F.size(words) < RUN_WORDS, F.array(F.xxhash64(words))).otherwise(several)))
 
 
-def _ordered(line: Column, frequent: list[str]) -> Column:
-    """The line's distinct words as 64-bit numbers, from rare to frequent."""
-    words = F.array_distinct(F.array_remove(F.split(line, " "), ""))
-    known = F.array(*map(F.lit, frequent)) if frequent else F.array().cast("array<string>")
-    by_length = F.transform(F.array_except(words, known), lambda w: F.shiftleft(63 - F.least(F.length(w), F.lit(63)).cast("long"), 56).bitwiseOR(F.xxhash64(w).bitwiseAND(_LOW_BITS)))
-    by_count = F.transform(F.array_intersect(known, words), lambda w: F.lit(64 << 56).bitwiseOR(F.xxhash64(w).bitwiseAND(_LOW_BITS)))
-    return F.concat(F.sort_array(by_length), by_count)
+def _with_runs(lines: DataFrame) -> DataFrame:
+    """The lines that have words, with their runs instead of their text."""
+    hashed = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: _sized(F.least(F.length(w), F.lit(24)), F.xxhash64(w)))
+    others = [c for c in lines.columns if c != "line"]
+    return lines.select(*others, hashed.alias("words")).where(F.size("words") > 0).select(*others, _runs(F.col("words")).alias("runs"))
 
 
 def _needed(n: Column, m: Column, similarity: float) -> Column:
-    """Words that sets of n and m words share at least if they are similar enough."""
+    """Runs that sets of n and m runs share at least if they are similar enough."""
     return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, lines: DataFrame, frequent: list[str], similarity: float) -> DataFrame:
-    """Keys of the pairs (key, other) whose word sets are similar enough."""
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the pairs (key, other) whose sets of runs are similar enough."""
     wanted = cut(pairs.select("key").union(pairs.select("other")).distinct())
-    # One line stands for all with the same words, so that only its words are read again.
-    places = lines.join(sized_broadcast(wanted, BROADCAST_ROWS), "key").groupBy("key").agg(F.min("at").alias("at"))
-    places = cut(places.select("key", F.col("at.doc").alias("doc"), F.col("at.line_no").alias("line_no")))
-    words = _lines(docs).join(sized_broadcast(places, BROADCAST_ROWS), ["doc", "line_no"])
-    words = cut(words.select("key", _ordered(F.col("line"), frequent).alias("words")).dropDuplicates(["key"]))
-    both = pairs.join(words, "key").join(words.select(F.col("key").alias("other"), F.col("words").alias("more")), "other")
-    common = F.size(F.array_intersect("words", "more"))
-    return both.where(common >= _needed(F.size("words"), F.size("more"), similarity)).select("key").distinct()
+    runs = cut(_with_runs(lines.join(sized_broadcast(wanted, BROADCAST_ROWS), "key").select("key", "line").dropDuplicates(["key"])))
+    both = pairs.join(runs, "key").join(runs.select(F.col("key").alias("other"), F.col("runs").alias("more")), "other")
+    common = F.size(F.array_intersect("runs", "more"))
+    return both.where(common >= _needed(F.size("runs"), F.size("more"), similarity)).select("key").distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -75,46 +85,47 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     Lines are ordered by document id, then by place.  Lines without words
     never match.
     """
-    frequent = _frequent_words(docs)
-    words = _lines(docs).select("doc", "line_no", _ordered(F.col("line"), frequent).alias("words")).where(F.size("words") > 0)
-    n = F.size("words")
-    prefix = F.slice("words", F.lit(1), (n - F.ceil(n * similarity - 1e-6) + 1).cast("int"))
-    # Lines with the same words have the same key.
-    lines = cut(words.select(F.struct("doc", "line_no").alias("at"), F.xxhash64("words").alias("key"), n.alias("n"), prefix.alias("prefix")))
-    firsts = cut(lines.groupBy("key").agg(F.min("at").alias("first")))
-
-    spread = lines.select("at", "key", "n", F.posexplode("prefix").alias("i", "word"))
+    lines = _lines(docs).where(F.trim("line") != "")
+    at = F.struct("doc", "line_no")
+    equal = lines.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    equal = cut(equal.select("key", "first"))
+    single = lines.join(sized_broadcast(equal, BROADCAST_ROWS), "key", "left").where(F.col("first").isNull() | (F.col("first") == at))
+
+    n = F.size("runs")
+    prefix = F.slice("runs", F.lit(1), (n - F.ceil(n * similarity - 1e-6) + 1).cast("int"))
+    heads = cut(_with_runs(single.select("key", "doc", "line_no", "line")).select("key", "doc", "line_no", n.alias("n"), prefix.alias("prefix")))
+    shared = cut(heads.select(F.explode("prefix").alias("run")).groupBy("run").count().where("count > 1").select("run"))
+    spread = heads.select("key", at.alias("at"), "n", F.posexplode("prefix").alias("i", "run"))
+    spread = cut(spread.join(sized_broadcast(shared, BROADCAST_ROWS), "run"))
+
     room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
     fits = (F.col("key") != F.col("other")) & (room >= _needed(F.col("n"), F.col("m"), similarity))
-    leaders = spread.groupBy("word").agg(F.min(F.struct("at", "key", "n", "i")).alias("lead"), F.max("key").alias("top"), F.min("key").alias("low"))
-    leaders = cut(leaders.where("low <> top").select("word", F.col("lead.key").alias("other"), F.col("lead.n").alias("m"), F.col("lead.i").alias("j")))
-    met = spread.join(sized_broadcast(leaders, BROADCAST_ROWS), "word")
-    gone = cut(_verified(cut(met.where(fits).select("key", "other").distinct()), docs, lines, frequent, similarity))
-
-    left = met.select("word", "key", "n", "i").distinct().join(sized_broadcast(gone, BROADCAST_ROWS), "key", "left_anti")
-    left = left.join(firsts, "key")
-    others = spread.join(sized_broadcast(leaders.select("word"), BROADCAST_ROWS), "word")
-    others = others.select("word", F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), "at")
-    pairs = left.join(others, "word").where(fits & (F.col("at") < F.col("first")))
-    more = _verified(cut(pairs.select("key", "other").distinct()), docs, lines, frequent, similarity)
+    other = spread.select("run", F.col("at").alias("before"), F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
+    lead = cut(other.groupBy("run").agg(F.min(F.struct("before", "other", "m", "j")).alias("lead")).select("run", "lead.other", "lead.m", "lead.j"))
+    near = cut(_verified(cut(spread.join(lead, "run").where(fits).select("key", "other").distinct()), lines, similarity))
+    left = spread.join(sized_broadcast(near, BROADCAST_ROWS), "key", "left_anti").join(lead.select("run", F.col("other").alias("lead")), "run")
+    met = (F.col("other") != F.col("lead")) & (F.col("before") < F.col("at"))
+    more = _verified(cut(left.join(other, "run").where(fits & met).select("key", "other").distinct()), lines, similarity)
 
-    gone = cut(gone.union(more).select("key", F.lit(True).alias("gone")))
-    marked = lines.select("at", "key").join(firsts, "key").join(sized_broadcast(gone, BROADCAST_ROWS), "key", "left")
-    return marked.where(F.col("gone") | (F.col("at") != F.col("first"))).select("at.doc", "at.line_no")
+    near = cut(near.union(more).withColumn("near", F.lit(True)))
+    marked = lines.select("doc", "line_no", "key").join(sized_broadcast(equal, BROADCAST_ROWS), "key", "left")
+    marked = marked.join(sized_broadcast(near, BROADCAST_ROWS), "key", "left")
+    return marked.where(F.col("near") | (F.col("first") != at)).select("doc", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that match an earlier line of any document.
 
-    Lines end at a line feed and words at a blank.  The first line of each
-    group stays, and so do lines without words.  A text whose lines all go
-    becomes empty; null texts stay null, and texts of documents without an id
-    stay as they are.  Rows with the same id lose the same lines.  Other
-    columns are untouched; an empty table gives none.
+    Lines end at a line feed and words at a blank; a line of fewer than five
+    words matches only the same words.  The first line of each group stays,
+    and so do blank lines.  A text whose lines all go becomes empty; null
+    texts stay null, and texts of documents without an id stay as they are.
+    Rows with the same id lose the same lines.  Other columns are untouched;
+    an empty table gives none.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null and text is not null")
-    gone = cut(repeated_lines(texts, similarity).groupBy("doc").agg(F.collect_set("line_no").alias("gone")))
-    gone = gone.select(F.col("doc").alias("_doc"), F.col("gone").alias("_gone"))
+    gone = repeated_lines(texts, similarity).groupBy("doc").agg(F.collect_set("line_no").alias("_gone"))
+    gone = cut(gone.withColumnRenamed("doc", "_doc"))
     kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(sized_broadcast(gone, BROADCAST_ROWS), F.col(id_col) == F.col("_doc"), "left")
