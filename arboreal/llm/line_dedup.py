@@ -16,8 +16,6 @@ Everything is built from DataFrame functions; no Python runs in the tasks.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +26,12 @@ RUN_WORDS, MIN_SIMILARITY = 5, 0.8
 #: Rows up to which a table of runs, lines or changed documents is broadcast.
 BROADCAST_ROWS = 1_000_000
 
+#: Runs (8 bytes each) up to which the sets of the lines to verify are broadcast.
+BROADCAST_RUNS = 16_000_000
+
+#: Letters from which on words count as equally long.
+LONGEST = 24
+
 #: The top byte of a number holds a length, the rest a hash.
 _HASH_BITS = 56
 _HASH = (1 << _HASH_BITS) - 1
@@ -45,14 +49,13 @@ def _sized(length: Column, value: Column) -> Column:
 def _runs(words: Column) -> Column:
     """Numbers that stand for the distinct runs of a column of hashed words, rarest first.
 
-    Long runs are taken as rare and short ones, of common words, as frequent.
-    The order decides how many pairs are verified and not which ones match.
+    A run is taken as rare if its first word is long, as common words are
+    short.  The order decides how many pairs are verified, not which match.
     """
 
     def run(i: Column) -> Column:
         parts = [F.get(words, i + k) for k in range(RUN_WORDS)]
-        length = reduce(lambda a, b: a + b, [F.shiftright(p, _HASH_BITS) for p in parts])
-        return _sized(F.lit(120) - length, F.xxhash64(*parts))
+        return _sized(LONGEST - F.shiftright(parts[0], _HASH_BITS), F.xxhash64(*parts))
 
     several = F.transform(F.sequence(F.lit(0), F.size(words) - RUN_WORDS), run)
     return F.sort_array(F.array_distinct(F.when(F.size(words) < RUN_WORDS, F.array(F.xxhash64(words))).otherwise(several)))
@@ -60,7 +63,7 @@ def _runs(words: Column) -> Column:
 
 def _with_runs(lines: DataFrame) -> DataFrame:
     """The lines that have words, with their runs instead of their text."""
-    hashed = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: _sized(F.least(F.length(w), F.lit(24)), F.xxhash64(w)))
+    hashed = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: _sized(F.least(F.length(w), F.lit(LONGEST)), F.xxhash64(w)))
     others = [c for c in lines.columns if c != "line"]
     return lines.select(*others, hashed.alias("words")).where(F.size("words") > 0).select(*others, _runs(F.col("words")).alias("runs"))
 
@@ -74,6 +77,8 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     """Keys of the pairs (key, other) whose sets of runs are similar enough."""
     wanted = cut(pairs.select("key").union(pairs.select("other")).distinct())
     runs = cut(_with_runs(lines.join(sized_broadcast(wanted, BROADCAST_ROWS), "key").select("key", "line").dropDuplicates(["key"])))
+    if (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_RUNS:
+        runs = F.broadcast(runs)
     both = pairs.join(runs, "key").join(runs.select(F.col("key").alias("other"), F.col("runs").alias("more")), "other")
     common = F.size(F.array_intersect("runs", "more"))
     return both.where(common >= _needed(F.size("runs"), F.size("more"), similarity)).select("key").distinct()
