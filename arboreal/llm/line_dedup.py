@@ -26,9 +26,6 @@ RUN_WORDS, MIN_SIMILARITY = 5, 0.8
 #: Rows up to which a table of runs, lines or changed documents is broadcast.
 BROADCAST_ROWS = 1_000_000
 
-#: Runs (8 bytes each) up to which the sets of the lines to verify are broadcast.
-BROADCAST_RUNS = 16_000_000
-
 #: Letters from which on words count as equally long.
 LONGEST = 24
 
@@ -76,9 +73,9 @@ def _needed(n: Column, m: Column, similarity: float) -> Column:
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Keys of the pairs (key, other) whose sets of runs are similar enough."""
     wanted = cut(pairs.select("key").union(pairs.select("other")).distinct())
-    runs = cut(_with_runs(lines.join(sized_broadcast(wanted, BROADCAST_ROWS), "key").select("key", "line").dropDuplicates(["key"])))
-    if (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_RUNS:
-        runs = F.broadcast(runs)
+    runs = _with_runs(lines.join(sized_broadcast(wanted, BROADCAST_ROWS), "key").select("key", "line").dropDuplicates(["key"]))
+    # The low half of each number is enough to tell the runs of two lines apart.
+    runs = cut(runs.select("key", F.transform("runs", lambda r: r.bitwiseAND(0x7FFFFFFF).cast("int")).alias("runs")))
     both = pairs.join(runs, "key").join(runs.select(F.col("key").alias("other"), F.col("runs").alias("more")), "other")
     common = F.size(F.array_intersect("runs", "more"))
     return both.where(common >= _needed(F.size("runs"), F.size("more"), similarity)).select("key").distinct()
