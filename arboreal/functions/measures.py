@@ -133,3 +133,8 @@ def fits_decimal(value: Column, precision: int, scale: int) -> Column:
     """True when a non-null number, rounded to ``scale`` places, fits DECIMAL(precision, scale)."""
     limit = Decimal(10) ** (precision - scale)
     return F.abs(F.round(value, scale)) < F.lit(float(limit))
+
+
+def utc_day(moment: str | Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

@@ -83,7 +83,7 @@ def apply_corrections(fact: DataFrame, corrections: DataFrame) -> CorrectionResu
     same feed gives the same fact.
     """
     corrected = apply_field_values(fact, latest_field_values(corrections))
-    orphans = corrections.join(fact.select("cod_num"), "cod_num", "left_anti")
+    orphans = corrections.distinct().join(fact.select("cod_num"), "cod_num", "left_anti")
     return CorrectionResult(corrected, orphans)
 
 

@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arboreal.functions.measures import utc_day
 from arboreal.operators.sampling import unit_hash
 from arboreal.plans.star import Star
 from arboreal.schema import FACT_COLUMNS, FACT_SCHEMA, MONEY, PARK_AREA, SMALL_AREA
@@ -60,7 +61,7 @@ def _pruning(health: Column, risk: Column) -> Column:
 def _last_pruning(pruning: Column) -> Column:
     # A tree that needs pruning was pruned longer ago.
     days = F.when(pruning == 1, F.lit(730) + _draw(3) * 1460).otherwise(_draw(3) * 730)
-    return F.date_sub(F.to_date("cargado_en"), days.cast("int"))
+    return F.date_sub(utc_day("cargado_en"), days.cast("int"))
 
 
 def _cost(risk: Column, pruning: Column) -> Column:

@@ -49,7 +49,7 @@ def quarter_states(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
     records = (
         raw_trees.select(*FACT_COLUMNS)
         .filter(F.col("cargado_en").isNotNull())
-        .withColumn(_Q, F.to_date(F.date_trunc("quarter", "cargado_en")))
+        .withColumn(_Q, F.trunc(m.utc_day("cargado_en"), "quarter"))
     )
     latest = conform_labels(latest_records(records, key=["cod_num", _Q]))
     checked = with_violations(with_references(latest, dims), tree_rules())
@@ -96,7 +96,7 @@ def _risk_trend(
         .agg(F.sum("e.dn").alias("dn"), F.sum("e.dh").alias("dh"))
     )
     # The feed's last delivery quarter, from a one-column scan rather than a second pass over the states.
-    last_quarter = raw_trees.agg(F.to_date(F.date_trunc("quarter", F.max("cargado_en"))).alias("last_q"))
+    last_quarter = raw_trees.agg(F.trunc(m.utc_day(F.max("cargado_en")), "quarter").alias("last_q"))
     grid = (
         events.groupBy(key)
         .agg(F.min("q").alias("first_q"))

@@ -20,7 +20,7 @@ from arboreal.plans.star import Star, load_dimensions
 from arboreal.schema import DIM_DISTRICT, DIM_NEIGHBOURHOOD, DIM_PARK, DIM_SPECIES, FACT, QUARANTINE
 from arboreal.sources.inventory import Dimensions, load_inventory
 from arboreal.sources.raw import RawInputs
-from arboreal.sources.storage import StarStore, backup_fact, is_complete
+from arboreal.sources.storage import StarStore, back_up_once
 
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:
@@ -36,8 +36,7 @@ def clean_and_publish(store: StarStore, backup_path: str, version: str | None =
     so a failure leaves the previous snapshot readable.
     """
     loaded = store.read(FACT)
-    if not is_complete(store.spark, backup_path):
-        backup_fact(loaded, backup_path)
+    back_up_once(loaded, backup_path)
     return store.publish(FACT, clean_inventory(loaded), f"{version}-cleaned" if version else None)
 
 

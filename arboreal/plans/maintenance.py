@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arboreal.functions.measures import utc_day
 from arboreal.plans.star import Star
 from arboreal.schema import TOTAL_MONEY
 
 
 def overdue(years: int = 2) -> Column:
     """True when a fact row needs pruning and was last pruned over ``years`` years before its delivery, or never."""
-    delivered_on = F.to_date("cargado_en")
+    delivered_on = utc_day("cargado_en")
     pruned = F.col("fecha_ultima_poda")
     return (F.col("necesidad_poda") == 1) & (pruned.isNull() | (pruned < F.add_months(delivered_on, -12 * years)))
 
@@ -29,7 +30,7 @@ def _backlog_trees(star: Star, years: int) -> DataFrame:
         "n_distrito",
         "cod_especie",
         "fecha_ultima_poda",
-        F.datediff(F.to_date("cargado_en"), F.col("fecha_ultima_poda")).alias("dias_sin_poda"),
+        F.datediff(utc_day("cargado_en"), F.col("fecha_ultima_poda")).alias("dias_sin_poda"),
         "riesgo_caida",
         "coste_mantenimiento",
     )

@@ -43,12 +43,12 @@ from arboreal.streaming.feeds import (
     correction_state,
     corrected_fact,
     current_fact,
-    feed_stream,
     merge_delivery,
     publish_after_each_batch,
     start_corrections_stream,
     start_inventory_stream,
     start_quarantine_stream,
+    table_stream,
     tree_state,
 )
 
@@ -379,7 +379,7 @@ def _stream_inventory(spark: SparkSession, source_dir: str, label: str, hook_for
     dims = load_folder(spark, source_dir).dimensions()
     state = tree_state(spark, f"{work}/trees")
     hook = hook_for(work, dims) if hook_for else None
-    feed = feed_stream(spark, source_dir, pattern=f"{RAW_TREES}.parquet")
+    feed = table_stream(spark, source_dir, RAW_TREES)
     start_inventory_stream(feed, dims, state, f"{work}/checkpoint", on_batch=hook).awaitTermination()
     return state, dims, work
 
@@ -413,7 +413,7 @@ def run_stream_high_risk_by_district(spark: SparkSession, source_dir: str) -> Da
 def run_stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantine after streaming the whole feed through the record checks."""
     work = new_work_dir(spark, "stream-quarantine")
-    feed = feed_stream(spark, source_dir, pattern=f"{RAW_TREES}.parquet")
+    feed = table_stream(spark, source_dir, RAW_TREES)
     start_quarantine_stream(feed, read_inputs(spark, source_dir), f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
     return spark.read.schema(VIOLATION_SCHEMA).parquet(f"{work}/quarantine")
 
@@ -422,7 +422,7 @@ def run_stream_corrections_upsert(spark: SparkSession, source_dir: str) -> DataF
     """The cleaned fact after streaming the whole correction feed into it."""
     work = new_work_dir(spark, "stream-corrections")
     state = correction_state(spark, f"{work}/corrections")
-    feed = feed_stream(spark, source_dir, CORRECTION_SCHEMA, pattern=f"{RAW_CORRECTIONS}.parquet")
+    feed = table_stream(spark, source_dir, RAW_CORRECTIONS, CORRECTION_SCHEMA)
     start_corrections_stream(feed, state, f"{work}/checkpoint").awaitTermination()
     return corrected_fact(star_from_folder(spark, source_dir).fact, state)
 

@@ -116,7 +116,7 @@ def read_district_csv(spark: SparkSession, path: str) -> DataFrame:
     """The district file as delivered (``NUM_DTO;NBRE_DTO;superficie_km2;poblacion``), in the raw shape.
 
     Numbers are parsed from text with ``try_cast``: the population is written
-    as a float (``139682.0``), which a typed integer read would silently turn
+    as a float (``20517.0``), which a typed integer read would silently turn
     into null.
     """
     df = _semicolon_csv(spark, path, ["NUM_DTO", "NBRE_DTO", "superficie_km2", "poblacion"])

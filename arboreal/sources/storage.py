@@ -69,6 +69,26 @@ def backup_fact(fact: DataFrame, path: str) -> DataFrame:
     return fact.sparkSession.read.schema(fact.schema).parquet(path)
 
 
+def back_up_once(fact: DataFrame, path: str) -> str:
+    """Makes sure that one complete backup exists and returns where.
+
+    A backup that was stopped half-way stays as it is, and the next free name
+    (``path-2`` and so on) is written instead, so a rerun can go on.
+    """
+    attempt = 1
+    while True:
+        target = path if attempt == 1 else f"{path}-{attempt}"
+        if is_complete(fact.sparkSession, target):
+            return target
+        try:
+            backup_fact(fact, target)
+            return target
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+        attempt += 1
+
+
 def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Writes the fact laid out for access by district, neighbourhood, park and species.
 

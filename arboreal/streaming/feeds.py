@@ -47,6 +47,12 @@ def feed_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, schema=FACT_SCHEMA) -> DataFrame:
+    """A stream of one raw table, which may be a single Parquet file or a folder of part files."""
+    # As a pattern the path finds a file as well as a folder; a plain path finds only a folder.
+    return feed_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", schema)
+
+
 def tree_state(spark: SparkSession, path: str) -> KeyedTable:
     """The keyed table holding each tree's latest record and the rules it breaks."""
     return KeyedTable.latest_by(spark, path, "cod_num", "cargado_en")

@@ -9,6 +9,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from arboreal.plans import runs
 from arboreal.functions import measures as m
 from arboreal.operators.cleaning import clean_inventory
 from arboreal.plans.history import district_pruning_trend, park_risk_trend, species_risk_trend
@@ -187,3 +188,15 @@ def test_backlog_by_district_sums_the_listed_trees(spark):
     waited = [r.dias_sin_poda for r in listed if r.num_distrito == 1 and r.dias_sin_poda is not None]
     assert summary[1].max_dias_sin_poda == max(waited)
     assert str(summary[2].coste_pendiente) == "5.00"
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    def rows():
+        return sorted(map(str, runs.run_district_pruning_trend(spark, sf0001).collect())), runs.run_pruning_backlog(spark, sf0001).count()
+
+    before = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert rows() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -27,13 +27,13 @@ def _rules(result):
 
 def test_district_numbers_are_rounded_and_checked(spark):
     raw = spark.createDataFrame(
-        [(1, "CENTRO", 44.4049999999968, 139682.0), (2, "NORTE", 1.005, 1200.5), (3, "SUR", -0.01, 10.0),
+        [(1, "CENTRO", 44.4049999999968, 20517.0), (2, "NORTE", 1.005, 1200.5), (3, "SUR", -0.01, 10.0),
          (4, "ESTE", 2.0, 5e9), (99, "OTROS", None, None)],
         RAW_DISTRICT_SCHEMA,
     )
     result = load_districts(raw)
     got = {r.num_distrito: (r.superficie_km2, r.poblacion) for r in result.accepted.collect()}
-    assert got == {1: (Decimal("44.40"), 139682), 2: (Decimal("1.01"), 1201), 99: (None, None)}
+    assert got == {1: (Decimal("44.40"), 20517), 2: (Decimal("1.01"), 1201), 99: (None, None)}
     assert _rules(result) == [("3", "ck_distrito_superficie"), ("4", "type:poblacion")]
     assert result.accepted.columns == ["num_distrito", "nombre_distrito", "superficie_km2", "poblacion"]
 
@@ -42,14 +42,14 @@ def test_csv_files_load_like_the_tables(spark, scratch):
     # Made-up rows in the layouts of the delivered files (LF and CRLF endings).
     districts = f"{scratch}/districts.csv"
     with open(districts, "w", encoding="utf-8", newline="") as f:
-        f.write("NUM_DTO;NBRE_DTO;superficie_km2;poblacion\n1;CENTRO;5.2282;139682.0\n99;OTROS;;\n")
+        f.write("NUM_DTO;NBRE_DTO;superficie_km2;poblacion\n1;ALTOZANO;3.1746;20517.0\n99;OTROS;;\n")
     hoods = f"{scratch}/hoods.csv"
     with open(hoods, "w", encoding="utf-8", newline="") as f:
-        f.write("num_barrio;nombre_barrio;superficie_km2;poblacion\r\n11;PEÑUELAS;1.47;22524\r\n992;OTROS;;\r\n")
+        f.write("num_barrio;nombre_barrio;superficie_km2;poblacion\r\n11;CAÑAVERAL;2.36;8142\r\n992;OTROS;;\r\n")
     d = {r.num_distrito: tuple(r) for r in load_districts(read_district_csv(spark, districts)).accepted.collect()}
-    assert d == {1: (1, "CENTRO", Decimal("5.23"), 139682), 99: (99, "OTROS", None, None)}
+    assert d == {1: (1, "ALTOZANO", Decimal("3.17"), 20517), 99: (99, "OTROS", None, None)}
     b = {r.num_barrio: tuple(r) for r in load_neighbourhoods(read_neighbourhood_csv(spark, hoods)).accepted.collect()}
-    assert b == {11: (11, "PEÑUELAS", Decimal("1.47"), 22524), 992: (992, "OTROS", None, None)}
+    assert b == {11: (11, "CAÑAVERAL", Decimal("2.36"), 8142), 992: (992, "OTROS", None, None)}
 
 
 def test_parks_collapse_repeats_and_reject_negative_areas(spark):

@@ -12,7 +12,7 @@ from arboreal.plans.jobs import publish_reports, publish_star, rebuild_tree_data
 from arboreal.plans.star import load_folder
 from arboreal.schema import FACT
 from arboreal.sources.raw import read_inputs
-from arboreal.sources.storage import StarStore, backup_fact, read_fact, write_clustered_fact
+from arboreal.sources.storage import StarStore, back_up_once, backup_fact, read_fact, write_clustered_fact
 from tests.builders import facts, tree
 
 
@@ -84,3 +84,11 @@ def test_reports_publish_from_one_snapshot(spark, scratch, sf0001):
     assert len(counts) == 24
     assert counts["tallest_trees"] == 10
     assert store.read("report_trees_per_district").count() == counts["trees_per_district"]
+
+
+def test_backup_goes_on_after_a_stop(spark, scratch):
+    df = spark.range(5)
+    os.makedirs(f"{scratch}/backup/_temporary")  # what a stopped write leaves
+    first = back_up_once(df, f"{scratch}/backup")
+    assert first == back_up_once(df, f"{scratch}/backup") == f"{scratch}/backup-2"
+    assert spark.read.parquet(first).count() == 5

@@ -12,6 +12,7 @@ import pytest
 from arboreal.operators.corrections import apply_corrections
 from arboreal.operators.quality import validate_star
 from arboreal.plans import reports
+from arboreal.plans import runs
 from arboreal.plans.star import load_folder
 from arboreal.schema import CORRECTION_SCHEMA
 from arboreal.sources.raw import read_corrections, read_inputs
@@ -101,3 +102,11 @@ def test_corrections_stream_equals_the_batch_merge(spark, odd, odd_loaded, scrat
     fact = odd_loaded.star().fact
     want = apply_corrections(fact, read_corrections(spark, odd)).fact
     assert _bag(corrected_fact(fact, state)) == _bag(want)
+
+
+def test_stream_jobs_read_a_table_of_many_files(spark, odd, odd_loaded, scratch):
+    for table in ("especie", "distrito", "barrio", "parque", "arbol_correccion"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    spark.read.parquet(f"{odd}/arbol.parquet").repartition(3).write.parquet(f"{scratch}/arbol.parquet")
+    assert _bag(runs.run_stream_inventory_load(spark, scratch)) == _bag(odd_loaded.trees.accepted)
+    assert _bag(runs.run_stream_corrections_upsert(spark, scratch)) == _bag(runs.run_apply_corrections(spark, odd))
