@@ -26,6 +26,9 @@ RUN_WORDS, MIN_SIMILARITY = 5, 0.8
 #: Rows up to which a table of runs, lines or changed documents is broadcast.
 BROADCAST_ROWS = 1_000_000
 
+#: 64-bit words that mark which runs a line has.
+MARK_WORDS = 8
+
 #: Letters from which on words count as equally long.
 LONGEST = 24
 
@@ -70,13 +73,27 @@ def _needed(n: Column, m: Column, similarity: float) -> Column:
     return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Keys of the pairs (key, other) whose sets of runs are similar enough."""
-    wanted = cut(pairs.select("key").union(pairs.select("other")).distinct())
-    runs = _with_runs(lines.join(sized_broadcast(wanted, BROADCAST_ROWS), "key").select("key", "line").dropDuplicates(["key"]))
+def _sets(keys: DataFrame, lines: DataFrame) -> DataFrame:
+    """The runs of the lines with the given keys, each set once: (key, runs)."""
+    wanted = sized_broadcast(cut(keys.distinct()), BROADCAST_ROWS)
+    runs = _with_runs(lines.join(wanted, "key").select("key", "line").dropDuplicates(["key"]))
     # The low half of each number is enough to tell the runs of two lines apart.
-    runs = cut(runs.select("key", F.transform("runs", lambda r: r.bitwiseAND(0x7FFFFFFF).cast("int")).alias("runs")))
-    both = pairs.join(runs, "key").join(runs.select(F.col("key").alias("other"), F.col("runs").alias("more")), "other")
+    return cut(runs.select("key", F.transform("runs", lambda r: r.bitwiseAND(0x7FFFFFFF).cast("int")).alias("runs")))
+
+
+def _marks(runs: Column) -> Column:
+    """A bit set for each run, in a few 64-bit words."""
+
+    def word(k: Column) -> Column:
+        mine = F.filter(runs, lambda r: F.pmod(r, F.lit(MARK_WORDS)) == k)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, r: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.floor(r / MARK_WORDS).cast("int") % 64)))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(MARK_WORDS - 1)), word)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the pairs (key, other) whose sets of runs are similar enough."""
+    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("runs").alias("more")), "other")
     common = F.size(F.array_intersect("runs", "more"))
     return both.where(common >= _needed(F.size("runs"), F.size("more"), similarity)).select("key").distinct()
 
@@ -104,10 +121,22 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     fits = (F.col("key") != F.col("other")) & (room >= _needed(F.col("n"), F.col("m"), similarity))
     other = spread.select("run", F.col("at").alias("before"), F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
     lead = cut(other.groupBy("run").agg(F.min(F.struct("before", "other", "m", "j")).alias("lead")).select("run", "lead.other", "lead.m", "lead.j"))
-    near = cut(_verified(cut(spread.join(lead, "run").where(fits).select("key", "other").distinct()), lines, similarity))
+    pairs = cut(spread.join(lead, "run").where(fits).select("key", "other").distinct())
+    near = cut(_verified(pairs, _sets(pairs.select("key").union(pairs.select("other")), lines), similarity))
+
+    # Lines without a match yet meet the others.  Sets whose marks differ in more bits than
+    # similar sets differ in runs are told apart within the join, so hardly any pair comes out of it.
     left = spread.join(sized_broadcast(near, BROADCAST_ROWS), "key", "left_anti").join(lead.select("run", F.col("other").alias("lead")), "run")
+    left = cut(left.where(F.col("key") != F.col("lead")))
+    active = other.join(left.select("run").distinct(), "run", "left_semi")
+    sets = _sets(left.select("key").union(active.select("other")), lines)
+    marks = cut(sets.select("key", _marks(F.col("runs")).alias("marks")))
+    left = left.join(marks, "key")
+    active = active.join(marks.select(F.col("key").alias("other"), F.col("marks").alias("more")), "other")
+    apart = sum((F.bit_count(F.get("marks", F.lit(k)).bitwiseXOR(F.get("more", F.lit(k)))) for k in range(MARK_WORDS)), F.lit(0))
+    alike = apart <= F.col("n") + F.col("m") - 2 * _needed(F.col("n"), F.col("m"), similarity)
     met = (F.col("other") != F.col("lead")) & (F.col("before") < F.col("at"))
-    more = _verified(cut(left.join(other, "run").where(fits & met).select("key", "other").distinct()), lines, similarity)
+    more = _verified(cut(left.join(active, "run").where(met & fits & alike).select("key", "other").distinct()), sets, similarity)
 
     near = cut(near.union(more).withColumn("near", F.lit(True)))
     marked = lines.select("doc", "line_no", "key").join(sized_broadcast(equal, BROADCAST_ROWS), "key", "left")
