@@ -53,19 +53,19 @@ def _runs(words: Column) -> Column:
     short.  The order decides how many pairs are verified, not which match.
     """
 
-    def run(i: Column) -> Column:
-        parts = [F.get(words, i + k) for k in range(RUN_WORDS)]
-        return _sized(LONGEST - F.shiftright(parts[0], _HASH_BITS), F.xxhash64(*parts))
+    def run(first: Column, i: Column) -> Column:
+        others = [F.get(words, i + k) for k in range(1, RUN_WORDS)]
+        return _sized(LONGEST - F.shiftright(first, _HASH_BITS), F.xxhash64(first, *others))
 
-    several = F.transform(F.sequence(F.lit(0), F.size(words) - RUN_WORDS), run)
+    several = F.transform(F.slice(words, F.lit(1), F.size(words) - (RUN_WORDS - 1)), run)
     return F.sort_array(F.array_distinct(F.when(F.size(words) < RUN_WORDS, F.array(F.xxhash64(words))).otherwise(several)))
 
 
 def _with_runs(lines: DataFrame) -> DataFrame:
-    """The lines that have words, with their runs instead of their text."""
+    """The lines, which must have words, with their runs instead of their text."""
     hashed = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: _sized(F.least(F.length(w), F.lit(LONGEST)), F.xxhash64(w)))
     others = [c for c in lines.columns if c != "line"]
-    return lines.select(*others, hashed.alias("words")).where(F.size("words") > 0).select(*others, _runs(F.col("words")).alias("runs"))
+    return lines.select(*others, hashed.alias("words")).select(*others, _runs(F.col("words")).alias("runs"))
 
 
 def _needed(n: Column, m: Column, similarity: float) -> Column:
@@ -73,10 +73,10 @@ def _needed(n: Column, m: Column, similarity: float) -> Column:
     return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-6)
 
 
-def _sets(keys: DataFrame, lines: DataFrame) -> DataFrame:
-    """The runs of the lines with the given keys, each set once: (key, runs)."""
+def _sets(keys: DataFrame, single: DataFrame) -> DataFrame:
+    """The runs of the lines with the given keys: (key, runs).  ``single`` has each text of a line once."""
     wanted = sized_broadcast(cut(keys.distinct()), BROADCAST_ROWS)
-    runs = _with_runs(lines.join(wanted, "key").select("key", "line").dropDuplicates(["key"]))
+    runs = _with_runs(single.join(wanted, "key").select("key", "line"))
     # The low half of each number is enough to tell the runs of two lines apart.
     return cut(runs.select("key", F.transform("runs", lambda r: r.bitwiseAND(0x7FFFFFFF).cast("int")).alias("runs")))
 
@@ -109,10 +109,11 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     equal = lines.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     equal = cut(equal.select("key", "first"))
     single = lines.join(sized_broadcast(equal, BROADCAST_ROWS), "key", "left").where(F.col("first").isNull() | (F.col("first") == at))
+    single = single.select("key", "doc", "line_no", "line")
 
     n = F.size("runs")
     prefix = F.slice("runs", F.lit(1), (n - F.ceil(n * similarity - 1e-6) + 1).cast("int"))
-    heads = cut(_with_runs(single.select("key", "doc", "line_no", "line")).select("key", "doc", "line_no", n.alias("n"), prefix.alias("prefix")))
+    heads = cut(_with_runs(single).select("key", "doc", "line_no", n.alias("n"), prefix.alias("prefix")))
     shared = cut(heads.select(F.explode("prefix").alias("run")).groupBy("run").count().where("count > 1").select("run"))
     spread = heads.select("key", at.alias("at"), "n", F.posexplode("prefix").alias("i", "run"))
     spread = cut(spread.join(sized_broadcast(shared, BROADCAST_ROWS), "run"))
@@ -120,23 +121,26 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
     fits = (F.col("key") != F.col("other")) & (room >= _needed(F.col("n"), F.col("m"), similarity))
     other = spread.select("run", F.col("at").alias("before"), F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
-    lead = cut(other.groupBy("run").agg(F.min(F.struct("before", "other", "m", "j")).alias("lead")).select("run", "lead.other", "lead.m", "lead.j"))
+    least = F.min(F.struct("before", "other", "m", "j")).alias("lead")
+    lead = cut(other.groupBy("run").agg(least, F.count("*").alias("members")).select("run", "lead.other", "lead.m", "lead.j", "members"))
     pairs = cut(spread.join(lead, "run").where(fits).select("key", "other").distinct())
-    near = cut(_verified(pairs, _sets(pairs.select("key").union(pairs.select("other")), lines), similarity))
-
-    # Lines without a match yet meet the others.  Sets whose marks differ in more bits than
-    # similar sets differ in runs are told apart within the join, so hardly any pair comes out of it.
-    left = spread.join(sized_broadcast(near, BROADCAST_ROWS), "key", "left_anti").join(lead.select("run", F.col("other").alias("lead")), "run")
-    left = cut(left.where(F.col("key") != F.col("lead")))
-    active = other.join(left.select("run").distinct(), "run", "left_semi")
-    sets = _sets(left.select("key").union(active.select("other")), lines)
+    near = cut(_verified(pairs, _sets(pairs.select("key").union(pairs.select("other")), single), similarity))
+
+    # Lines without a match yet meet the others, where a run has more than its earliest line and one other.
+    # Sets whose marks differ in more bits than similar sets differ in runs are told apart within the join,
+    # so hardly any pair comes out of it.
+    crowded = lead.where("members > 2").select("run", F.col("other").alias("lead"))
+    rest = cut(spread.join(crowded, "run").where(F.col("key") != F.col("lead")).drop("lead"))
+    left = cut(rest.join(sized_broadcast(near, BROADCAST_ROWS), "key", "left_anti"))
+    active = rest.join(left.select("run").distinct(), "run", "left_semi")
+    active = active.select("run", F.col("at").alias("before"), F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
+    sets = _sets(left.select("key").union(active.select("other")), single)
     marks = cut(sets.select("key", _marks(F.col("runs")).alias("marks")))
     left = left.join(marks, "key")
     active = active.join(marks.select(F.col("key").alias("other"), F.col("marks").alias("more")), "other")
     apart = sum((F.bit_count(F.get("marks", F.lit(k)).bitwiseXOR(F.get("more", F.lit(k)))) for k in range(MARK_WORDS)), F.lit(0))
     alike = apart <= F.col("n") + F.col("m") - 2 * _needed(F.col("n"), F.col("m"), similarity)
-    met = (F.col("other") != F.col("lead")) & (F.col("before") < F.col("at"))
-    more = _verified(cut(left.join(active, "run").where(met & fits & alike).select("key", "other").distinct()), sets, similarity)
+    more = _verified(cut(left.join(active, "run").where((F.col("before") < F.col("at")) & fits & alike).select("key", "other").distinct()), sets, similarity)
 
     near = cut(near.union(more).withColumn("near", F.lit(True)))
     marked = lines.select("doc", "line_no", "key").join(sized_broadcast(equal, BROADCAST_ROWS), "key", "left")
