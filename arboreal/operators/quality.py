@@ -37,7 +37,6 @@ from arboreal.schema import (
 from arboreal.sources.raw import RawInputs
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-SMALLINT_MIN, SMALLINT_MAX = -(2**15), 2**15 - 1
 
 
 def _rows(raw: RawInputs, rules_of: Callable[[str], list[Rule]]) -> DataFrame:
@@ -101,9 +100,6 @@ def type_rules(table: str) -> list[Rule]:
         ]
     if table == RAW_PARKS:
         rules.append(("type:dimension_ha", ~fits_decimal(F.col("dimension_ha"), 10, 2)))
-    if table == RAW_TREES:
-        age = F.col("edad_arbol")
-        rules.append(("type:edad_arbol", (age > SMALLINT_MAX) | (age < SMALLINT_MIN)))
     return rules
 
 

@@ -15,19 +15,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arboreal.operators.cleaning import clean_inventory
+from arboreal.operators.corrections import CorrectionResult
 from arboreal.plans.reports import REPORTS
 from arboreal.plans.star import Star, load_dimensions
 from arboreal.schema import DIM_DISTRICT, DIM_NEIGHBOURHOOD, DIM_PARK, DIM_SPECIES, FACT, QUARANTINE
+from arboreal.sources.dimensions import LoadResult
 from arboreal.sources.inventory import Dimensions, load_inventory
 from arboreal.sources.raw import RawInputs
 from arboreal.sources.storage import StarStore, back_up_once
 
+ORPHANS, VIOLATION_TABLE, VALIDATION_STATUS = "correction_orphans", "violations", "validation_status"
+
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:
     """One row per rejected input row or tree, with the sorted list of rules it broke."""
     return rejected.groupBy("table_name", "row_key").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
 
 
+def publish_load(store: StarStore, table: str, result: LoadResult) -> DataFrame:
+    """Publishes a load's rejected rows as the quarantine, then its accepted rows as ``table``, and returns these read back."""
+    store.publish(QUARANTINE, quarantine_rows(result.rejected))
+    return store.publish(table, result.accepted)
+
+
+def publish_corrections(store: StarStore, result: CorrectionResult) -> DataFrame:
+    """Publishes the corrections set aside, then the corrected fact, and returns the fact read back."""
+    store.publish(ORPHANS, result.orphans)
+    return store.publish(FACT, result.fact)
+
+
+def publish_validation(store: StarStore, violations: DataFrame) -> DataFrame:
+    """Publishes the violations and whether there are any, and returns the violations read back.
+
+    The table ``validation_status`` has one row (violations, passed), so a
+    scheduler can stop the steps that need a valid star.
+    """
+    found = store.publish(VIOLATION_TABLE, violations)
+    store.publish(VALIDATION_STATUS, found.agg(F.count("*").alias("violations")).withColumn("passed", F.col("violations") == 0))
+    return found
+
+
 def clean_and_publish(store: StarStore, backup_path: str, version: str | None = None) -> DataFrame:
     """Backs up the published fact, cleans it and publishes the cleaned snapshot.
 

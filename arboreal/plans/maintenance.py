@@ -102,3 +102,29 @@ def pruning_backlog_by_district(star: Star, years: int = 2) -> DataFrame:
         )
         .orderBy(F.desc("arboles_pendientes"), F.asc("num_distrito"))
     )
+
+
+def measure_outliers(fact: DataFrame, min_values: int = 50) -> DataFrame:
+    """One row per tree and measure that lies far outside the middle half of its species.
+
+    The limits are three quartile ranges below the lower and above the upper
+    quartile, interpolated between neighbouring values; a value on a limit is
+    no outlier.  Species with fewer than ``min_values`` values of a measure
+    are left out.  Quartiles are built from counts of distinct values, which
+    two decimals keep few however many trees a species has, and are combined
+    map side.
+    """
+    measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("decimal(10,2)").alias("valor")) for c in ("altura", "perimetro")]
+    values = fact.select("cod_num", "cod_especie", F.inline(F.array(*measures))).where("valor is not null")
+    quartiles = F.percentile("valor", F.array(F.lit(0.25), F.lit(0.75))).alias("q")
+    species = values.groupBy("cod_especie", "measure").agg(F.count("*").alias("n"), quartiles).where(F.col("n") >= min_values)
+    low, high = (F.round(F.col("q")[i], 4).cast("decimal(12,4)") for i in (0, 1))
+    limits = species.select(
+        "cod_especie",
+        "measure",
+        (low - 3 * (high - low)).cast("decimal(14,4)").alias("limite_inferior"),
+        (high + 3 * (high - low)).cast("decimal(14,4)").alias("limite_superior"),
+    )
+    outside = (F.col("valor") < F.col("limite_inferior")) | (F.col("valor") > F.col("limite_superior"))
+    found = values.join(limits, ["cod_especie", "measure"]).where(outside)
+    return found.select("cod_num", "cod_especie", "measure", "valor", "limite_inferior", "limite_superior")

@@ -22,10 +22,23 @@ from arboreal.operators.enrichment import enrich_star
 from arboreal.operators.sampling import sample_inventory
 from arboreal.functions.sql_functions import repaired_through_sql
 from arboreal.plans import history, maintenance, profiles, reports
-from arboreal.plans.jobs import clean_and_publish, publish_reports, publish_star, quarantine_rows, rebuild_tree_database
+from arboreal.plans.jobs import (
+    clean_and_publish,
+    publish_corrections,
+    publish_load,
+    publish_reports,
+    publish_star,
+    publish_validation,
+    quarantine_rows,
+    rebuild_tree_database,
+)
 from arboreal.plans.star import load_folder, star_from_folder
 from arboreal.schema import (
     CORRECTION_SCHEMA,
+    DIM_DISTRICT,
+    DIM_NEIGHBOURHOOD,
+    DIM_PARK,
+    DIM_SPECIES,
     FACT,
     RAW_CORRECTIONS,
     RAW_DISTRICTS,
@@ -157,23 +170,23 @@ def run_districts_above_city_risk(spark: SparkSession, source_dir: str) -> DataF
 
 
 def run_load_districts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_districts(read_raw(spark, source_dir, RAW_DISTRICTS)).accepted
+    return publish_load(_fresh_store(spark, "load"), DIM_DISTRICT, load_districts(read_raw(spark, source_dir, RAW_DISTRICTS)))
 
 
 def run_load_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_neighbourhoods(read_raw(spark, source_dir, RAW_NEIGHBOURHOODS)).accepted
+    return publish_load(_fresh_store(spark, "load"), DIM_NEIGHBOURHOOD, load_neighbourhoods(read_raw(spark, source_dir, RAW_NEIGHBOURHOODS)))
 
 
 def run_load_species(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_species(read_raw(spark, source_dir, RAW_SPECIES)).accepted
+    return publish_load(_fresh_store(spark, "load"), DIM_SPECIES, load_species(read_raw(spark, source_dir, RAW_SPECIES)))
 
 
 def run_load_parks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_parks(read_raw(spark, source_dir, RAW_PARKS)).accepted
+    return publish_load(_fresh_store(spark, "load"), DIM_PARK, load_parks(read_raw(spark, source_dir, RAW_PARKS)))
 
 
 def run_load_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_folder(spark, source_dir).trees.accepted
+    return publish_load(_fresh_store(spark, "load"), FACT, load_folder(spark, source_dir).trees)
 
 
 def run_inventory_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +260,7 @@ def run_rank_by_girth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_apply_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = star_from_folder(spark, source_dir).fact
-    return apply_corrections(fact, read_corrections(spark, source_dir)).fact
+    return publish_corrections(_fresh_store(spark, "corrections"), apply_corrections(fact, read_corrections(spark, source_dir)))
 
 
 def run_priority_after_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,7 +297,7 @@ def run_check_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_validate_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.validate_star(read_inputs(spark, source_dir))
+    return publish_validation(_fresh_store(spark, "validation"), quality.validate_star(read_inputs(spark, source_dir)))
 
 
 def run_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,6 +477,11 @@ def run_pruning_backlog_by_district(spark: SparkSession, source_dir: str) -> Dat
     return maintenance.pruning_backlog_by_district(star_from_folder(spark, source_dir))
 
 
+def run_measure_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trees whose height or girth is extreme for their species, to be measured again."""
+    return maintenance.measure_outliers(star_from_folder(spark, source_dir).fact)
+
+
 def run_species_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per species, the high fall-risk share of the cleaned fact at every quarter end of the feed."""
     dims = load_folder(spark, source_dir).dimensions()

@@ -30,6 +30,7 @@ from arboreal.schema import (
     SMALL_AREA,
     SPECIES_SCHEMA,
 )
+from arboreal.sources.raw import UNREADABLE
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -60,6 +61,13 @@ def _area_and_population_rules(table: str, area: str, population: str, area_prec
     ]
 
 
+def _unreadable_rules(raw: DataFrame, columns: list[str]):
+    """Rules for numbers delivered as text that could not be read; none for input that arrives typed."""
+    if UNREADABLE not in raw.columns:
+        return []
+    return [(f"type:{c}", F.array_contains(UNREADABLE, c)) for c in columns]
+
+
 def _rule_stem(table: str) -> str:
     return {RAW_DISTRICTS: "distrito", RAW_NEIGHBOURHOODS: "barrio"}[table]
 
@@ -71,7 +79,7 @@ def load_districts(raw: DataFrame) -> LoadResult:
     which arrives with four decimals and float noise, half away from zero to
     two places, and turns the float-formatted population into an integer.
     A row whose rounded area or population is negative, or whose population
-    overflows an integer, is rejected.
+    overflows an integer, is rejected, and so is one with an unreadable number.
     """
     checked = with_violations(
         raw,
@@ -79,6 +87,7 @@ def load_districts(raw: DataFrame) -> LoadResult:
             ("not_null:num_dto", F.col("num_dto").isNull()),
             ("not_null:nbre_dto", F.col("nbre_dto").isNull()),
             *_area_and_population_rules(RAW_DISTRICTS, "superficie_km2", "poblacion", 7),
+            *_unreadable_rules(raw, ["num_dto", "superficie_km2", "poblacion"]),
         ],
     )
     accepted = passing(checked).select(
@@ -98,6 +107,7 @@ def load_neighbourhoods(raw: DataFrame) -> LoadResult:
             ("not_null:num_barrio", F.col("num_barrio").isNull()),
             ("not_null:nombre_barrio", F.col("nombre_barrio").isNull()),
             *_area_and_population_rules(RAW_NEIGHBOURHOODS, "superficie_km2", "poblacion", 7),
+            *_unreadable_rules(raw, ["num_barrio", "superficie_km2", "poblacion"]),
         ],
     )
     accepted = passing(checked).select(

@@ -136,21 +136,3 @@ def inventory_as_of(raw_trees: DataFrame, dims: Dimensions, as_of) -> LoadResult
     are skipped by their statistics.
     """
     return load_inventory(raw_trees.filter(F.col("cargado_en") <= F.lit(as_of)), dims)
-
-
-def merge_inventory_batch(existing_fact: DataFrame, batch: DataFrame, dims: Dimensions) -> LoadResult:
-    """Upserts a delivery batch into an existing fact without reloading history.
-
-    Only the trees the batch mentions are resolved again: their stored row
-    competes with their batch records, the latest delivery wins, and the
-    winner must pass the rules.  A newer rejected record removes a tree and
-    a newer valid record restores one rejected before.  Trees outside the
-    batch pass through untouched.  Applying the same batch twice gives the
-    same fact.
-    """
-    batch = batch.select(*FACT_COLUMNS)
-    batch_trees = batch.select("cod_num").distinct()
-    touched = existing_fact.select(*FACT_COLUMNS).join(batch_trees, "cod_num", "left_semi")
-    untouched = existing_fact.select(*FACT_COLUMNS).join(batch_trees, "cod_num", "left_anti")
-    resolved = validate_trees(conform_labels(latest_records(touched.unionByName(batch))), dims)
-    return LoadResult(untouched.unionByName(resolved.accepted), resolved.rejected)

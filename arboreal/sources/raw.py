@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -106,6 +106,16 @@ def read_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, RAW_CORRECTIONS)
 
 
+#: Array column naming the fields of a delivered row whose text could not be read as a number.
+UNREADABLE = "_unreadable"
+
+
+def _unreadable(numbers: dict[str, Column]) -> Column:
+    """Names of the text fields in ``numbers`` that hold something while their parsed value is null."""
+    lost = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name.lower())) for name, value in numbers.items()]
+    return F.array_compact(F.array(*lost)).alias(UNREADABLE)
+
+
 def _semicolon_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads a ``;``-separated file with a header line, every field as text; empty fields are null."""
     text = StructType([StructField(c, StringType()) for c in columns])
@@ -117,25 +127,41 @@ def read_district_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Numbers are parsed from text with ``try_cast``: the population is written
     as a float (``20517.0``), which a typed integer read would silently turn
-    into null.
+    into null.  Fields that do not parse are named in ``_unreadable``, by
+    which the loader rejects the row.
     """
     df = _semicolon_csv(spark, path, ["NUM_DTO", "NBRE_DTO", "superficie_km2", "poblacion"])
+    numbers = {
+        "NUM_DTO": F.col("NUM_DTO").try_cast("bigint"),
+        "superficie_km2": F.col("superficie_km2").try_cast("double"),
+        "poblacion": F.col("poblacion").try_cast("double"),
+    }
     return df.select(
-        F.col("NUM_DTO").try_cast("bigint").alias("num_dto"),
+        numbers["NUM_DTO"].alias("num_dto"),
         F.col("NBRE_DTO").alias("nbre_dto"),
-        F.col("superficie_km2").try_cast("double").alias("superficie_km2"),
-        F.col("poblacion").try_cast("double").alias("poblacion"),
+        numbers["superficie_km2"].alias("superficie_km2"),
+        numbers["poblacion"].alias("poblacion"),
+        _unreadable(numbers),
     )
 
 
 def read_neighbourhood_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The neighbourhood file as delivered (``num_barrio;nombre_barrio;superficie_km2;poblacion``)."""
+    """The neighbourhood file as delivered (``num_barrio;nombre_barrio;superficie_km2;poblacion``).
+
+    Fields that do not parse are named in ``_unreadable``, as for districts.
+    """
     df = _semicolon_csv(spark, path, ["num_barrio", "nombre_barrio", "superficie_km2", "poblacion"])
+    numbers = {
+        "num_barrio": F.col("num_barrio").try_cast("bigint"),
+        "superficie_km2": F.col("superficie_km2").try_cast("double"),
+        "poblacion": F.round(F.col("poblacion").try_cast("double"), 0).try_cast("bigint"),
+    }
     return df.select(
-        F.col("num_barrio").try_cast("bigint").alias("num_barrio"),
+        numbers["num_barrio"].alias("num_barrio"),
         "nombre_barrio",
-        F.col("superficie_km2").try_cast("double").alias("superficie_km2"),
-        F.round(F.col("poblacion").try_cast("double"), 0).try_cast("bigint").alias("poblacion"),
+        numbers["superficie_km2"].alias("superficie_km2"),
+        numbers["poblacion"].alias("poblacion"),
+        _unreadable(numbers),
     )
 
 

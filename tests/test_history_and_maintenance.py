@@ -13,7 +13,7 @@ from arboreal.plans import runs
 from arboreal.functions import measures as m
 from arboreal.operators.cleaning import clean_inventory
 from arboreal.plans.history import district_pruning_trend, park_risk_trend, species_risk_trend
-from arboreal.plans.maintenance import overdue, pruning_backlog, pruning_backlog_by_district
+from arboreal.plans.maintenance import measure_outliers, overdue, pruning_backlog, pruning_backlog_by_district
 from arboreal.sources.inventory import inventory_as_of
 from tests.builders import facts, star_of, tree
 
@@ -200,3 +200,17 @@ def test_days_do_not_depend_on_the_session_time_zone(spark, sf0001):
         assert rows() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_outliers_lie_beyond_three_quartile_ranges(spark):
+    # Heights 1 to 49 and one more: quartiles 13.25 and 37.75, so the upper limit is 111.25.
+    def species(code: str, first: int, last: str, n: int = 50) -> list[tuple]:
+        return [tree(first + i, cod_especie=code, altura=i, perimetro=100) for i in range(1, n)] + [tree(first + n, cod_especie=code, altura=last, perimetro=100)]
+
+    rows = species("OVER", 0, "111.26") + species("EDGE", 1000, "111.25") + species("FEW", 2000, "900", 49)
+    rows += [tree(3000, cod_especie="EDGE", altura=None, perimetro="100.01")]
+    got = {(r.cod_num, r.measure): (str(r.valor), str(r.limite_inferior), str(r.limite_superior)) for r in measure_outliers(facts(spark, rows)).collect()}
+    assert got == {
+        (50, "altura"): ("111.26", "-60.2500", "111.2500"),
+        (3000, "perimetro"): ("100.01", "100.0000", "100.0000"),
+    }

@@ -64,3 +64,19 @@ def test_enforce_quarantines_and_fails(spark, odd, scratch):
         enforce(violations, f"{scratch}/quarantine")
     assert spark.read.parquet(f"{scratch}/quarantine").count() == violations.count()
     enforce(violations.limit(0))
+
+
+def test_loads_and_validation_keep_what_they_reject(spark, odd):
+    from arboreal.plans.jobs import publish_load, publish_validation
+    from arboreal.plans.star import load_folder
+    from arboreal.sources.storage import StarStore, new_work_dir
+
+    store = StarStore(spark, "arboreal_kept", new_work_dir(spark, "kept"))
+    store.reset()
+    trees = load_folder(spark, odd).trees
+    assert publish_load(store, "fact_arbol", trees).count() == trees.accepted.count()
+    assert store.read("quarantine").count() == trees.rejected.select("row_key").distinct().count() > 0
+    publish_validation(store, trees.rejected)
+    assert store.read("validation_status").first().passed is False
+    publish_validation(store, trees.rejected.limit(0))
+    assert tuple(store.read("validation_status").first()) == (0, True)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql.types import StructType
 
 from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
-from arboreal.sources.inventory import Dimensions, latest_records, load_inventory, merge_inventory_batch
+from arboreal.sources.inventory import Dimensions, latest_records, load_inventory
 from arboreal.sources.raw import (
     RAW_DISTRICT_SCHEMA,
     RAW_PARK_SCHEMA,
@@ -16,6 +16,7 @@ from arboreal.sources.raw import (
     read_neighbourhood_csv,
 )
 from arboreal.schema import SPECIES_SCHEMA
+from arboreal.streaming.feeds import current_fact, merge_delivery, quarantined_trees, tree_state
 from tests.builders import facts, star_of, tree
 
 T0 = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
@@ -52,6 +53,22 @@ def test_csv_files_load_like_the_tables(spark, scratch):
     assert b == {11: (11, "CAÑAVERAL", Decimal("2.36"), 8142), 992: (992, "OTROS", None, None)}
 
 
+def test_unreadable_numbers_reject_the_row_and_name_the_field(spark, scratch):
+    # Made-up rows with text where numbers belong.
+    districts, hoods = f"{scratch}/districts.csv", f"{scratch}/hoods.csv"
+    with open(districts, "w", encoding="utf-8") as f:
+        f.write("NUM_DTO;NBRE_DTO;superficie_km2;poblacion\n1;PINAR;abc;12x\n2;RIBERA;1.5;100.0\nx;LOMA;1.0;\n")
+    with open(hoods, "w", encoding="utf-8") as f:
+        f.write("num_barrio;nombre_barrio;superficie_km2;poblacion\n21;OLIVAR;2,5;10\n22;FUENTE;2.5;\n")
+    loaded = load_districts(read_district_csv(spark, districts))
+    assert [r.num_distrito for r in loaded.accepted.collect()] == [2]
+    found = {(r.row_key, r.rule) for r in loaded.rejected.collect()}
+    assert found == {("1", "type:superficie_km2"), ("1", "type:poblacion"), (None, "type:num_dto"), (None, "not_null:num_dto")}
+    loaded = load_neighbourhoods(read_neighbourhood_csv(spark, hoods))
+    assert [r.num_barrio for r in loaded.accepted.collect()] == [22]
+    assert _rules(loaded) == [("21", "type:superficie_km2")]
+
+
 def test_parks_collapse_repeats_and_reject_negative_areas(spark):
     raw = spark.createDataFrame([(1, "A", 1.234), (1, "A", 1.234), (2, None, None), (3, "C", -1.0)], RAW_PARK_SCHEMA)
     result = load_parks(raw)
@@ -131,7 +148,7 @@ def test_newer_rejected_record_removes_a_valid_tree(spark):
     assert load_inventory(facts(spark, rows), _dims(spark)).accepted.count() == 0
 
 
-def test_merging_a_batch_equals_loading_everything_and_is_repeatable(spark):
+def test_merging_a_batch_equals_loading_everything_and_is_repeatable(spark, scratch):
     old = [tree(1, cargado_en=T0), tree(2, cargado_en=T0), tree(3, riesgo_caida="N/D", cargado_en=T0)]
     new = [
         tree(2, riesgo_caida="EXTREMO", cargado_en=T0 + datetime.timedelta(days=9)),
@@ -139,13 +156,14 @@ def test_merging_a_batch_equals_loading_everything_and_is_repeatable(spark):
         tree(4, cargado_en=T0 + datetime.timedelta(days=9)),
     ]
     dims = _dims(spark)
-    existing = load_inventory(facts(spark, old), dims).accepted
-    merged = merge_inventory_batch(existing, facts(spark, new), dims).accepted
-    full = load_inventory(facts(spark, old + new), dims).accepted
-    assert sorted(merged.collect()) == sorted(full.collect())
-    again = merge_inventory_batch(merged, facts(spark, new), dims).accepted
-    assert sorted(again.collect()) == sorted(full.collect())
-    assert sorted(r.cod_num for r in full.collect()) == [1, 3, 4]
+    full = load_inventory(facts(spark, old + new), dims).accepted.collect()
+    assert sorted(r.cod_num for r in full) == [1, 3, 4]
+    state = tree_state(spark, f"{scratch}/trees")
+    # The old records arrive again at the end: a late record must not bring back a rejected tree.
+    for delivery in (old, new, new, old):
+        merge_delivery(state, facts(spark, delivery), dims)
+    assert sorted(current_fact(state).collect()) == sorted(full)
+    assert [(r.row_key, r.rule) for r in quarantined_trees(state).collect()] == [("2", "enum:riesgo_caida")]
 
 
 def test_export_headers_are_renamed_and_typed(spark, scratch):
