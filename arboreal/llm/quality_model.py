@@ -3,13 +3,17 @@
 The model predicts each byte of a text from the three before it and is trained
 on trusted texts.  Counts, continuation counts and probabilities are tables
 keyed by n-gram, spread over the cluster and joined on their keys.  A text's
-perplexity is put together from the probabilities of its distinct n-grams.  A
-text is rejected if its perplexity is above nearly all trusted texts of its
-language that the model has not seen.
+perplexity is put together from the probabilities of its distinct n-grams.  No
+text is scored by a model that has seen it: texts are dealt into folds, and
+each fold has a model of the trusted texts in the others.  A text is rejected
+if its perplexity is above nearly all trusted texts of its language.  Where
+these are few, the distance from their median that nearly all trusted texts of
+any language keep sets the limit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +28,14 @@ ORDER = 4
 #: Share of unseen trusted texts that the threshold of a language keeps.
 KEPT_SHARE = 0.995
 
-#: One trusted text in so many is left out of the training and sets the thresholds.
-HOLD_OUT = 5
+#: A language has a quantile of its own if so many of its trusted texts lie above it; else all languages share a margin.
+TEXTS_ABOVE = 5
 
-#: Rows up to which probabilities (16 bytes a row) and trusted ids are broadcast; larger tables are shuffled.
-BROADCAST_ROWS = 4_000_000
+#: Texts are dealt into so many folds; each is scored by a model of the trusted texts in the other folds.
+FOLDS = 5
+
+#: Rows up to which trusted ids are broadcast, and probabilities, which have a number for each fold; larger tables are shuffled.
+BROADCAST_ROWS, BROADCAST_GRAMS = 4_000_000, 1_000_000
 
 _GRAM = (1 << 8 * ORDER) - 1
 
@@ -46,62 +53,90 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(grams, between), np.repeat(np.arange(len(parts), dtype=np.uint64), lengths)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
+def _names(name: str, folds: int) -> list[str]:
+    return [name] if folds == 1 else [f"{name}{k}" for k in range(folds)]
+
+
+def count_grams(texts: DataFrame, folds: int = 1) -> DataFrame:
     """Every n-gram of the texts with its count in trusted ones, 0 if only others have it: (gram, n).
 
-    ``texts`` has the columns text and trusted.  Each task adds up its own
-    texts first, so what is shuffled follows the distinct n-grams of a task.
+    ``texts`` has the columns text and trusted, and fold if there is more than
+    one; each fold then has its own count: (gram, n0, n1, ...).  Each task adds
+    up its own texts first, so what is shuffled follows the distinct n-grams of
+    a task.
     """
+    names, bits = _names("n", folds), np.uint64(folds.bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        grams, counts = np.zeros(0, np.uint64), np.zeros((0, folds + 1), np.int64)
         for whole in batches:
             for start in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(start, SLICE_ROWS)
                 found, owner = _grams(batch.column(0).to_pylist())
-                trusted = np.array(batch.column(1).to_pylist(), bool)[owner.astype(np.int64)]
-                marked, n = np.unique(found << np.uint64(1) | trusted, return_counts=True)
-                both = np.concatenate([grams, marked >> np.uint64(1)])
-                grams, place = np.unique(both, return_inverse=True)
-                added = np.concatenate([counts, n * (marked & np.uint64(1)).astype(np.int64)])
-                counts = np.bincount(place, added, len(grams)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
+                column = np.array(batch.column(1).to_pylist(), np.uint64)[owner.astype(np.int64)]
+                marked, n = np.unique(found << bits | column, return_counts=True)
+                new, column = marked >> bits, (marked & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+                both = np.union1d(grams, new)
+                added = np.zeros((len(both), folds + 1), np.int64)
+                added[np.searchsorted(both, grams)] = counts
+                added[np.searchsorted(both, new), column] += n
+                grams, counts = both, added
+        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), *(pa.array(counts[:, k + 1]) for k in range(folds))], names=["gram", *names])
+
+    column = F.when(F.col("trusted"), F.col("fold") + 1 if folds > 1 else F.lit(1)).otherwise(0).cast("int")
+    rows = texts.select("text", column).mapInArrow(run, ", ".join(f"{x} long" for x in ["gram", *names]))
+    return rows.groupBy("gram").agg(*[F.sum(n).alias(n) for n in names])
 
-    return texts.select("text", "trusted").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def _discounts(level: DataFrame, names: list[str]) -> list[tuple[float, float, float]]:
+    """Each model's discounts for counts of one, two and more, from how many n-grams have counts 1 to 4."""
+    found = level.agg(*[F.count_if(F.col(n) == i) for n in names for i in range(1, 5)]).first()
+    return [_discounts_of(*found[at : at + 4]) for at in range(0, len(found), 4)]
 
-def _discounts(level: DataFrame) -> tuple[float, float, float]:
-    """Discounts for counts of one, two and more, from how many n-grams have counts 1 to 4."""
-    n1, n2, n3, n4 = level.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
+
+def _discounts_of(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     if not (n1 and n2 and n3 and n4):
         return 0.5, 0.75, 0.9  # too few counts to estimate from
     y = n1 / (n1 + 2 * n2)
     return tuple(min(max(i - (i + 1) * y * more / some, 0.05), i - 0.05) for i, some, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
-def train(grams: DataFrame) -> DataFrame:
-    """Log probability of every n-gram in ``grams`` (gram, n), seen in training or not: (gram, logp)."""
+def train(grams: DataFrame, folds: int = 1) -> DataFrame:
+    """Log probability of every n-gram in ``grams`` (gram, n), seen in training or not: (gram, logp).
+
+    With more than one fold, each column of counts (n0, n1, ...) gives a model
+    of its own (logp0, logp1, ...); all are trained in the same joins.
+    """
+    names, lows = _names("n", folds), _names("low", folds)
     levels = [cut(grams)]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")
-        levels.append(cut(levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n"))))
+        levels.append(cut(levels[-1].groupBy(shorter).agg(*[F.count_if(F.col(n) > 0).alias(n) for n in names])))
     lower: DataFrame | None = None
     for order, level in enumerate(reversed(levels), 1):
-        discounts = _discounts(level)
-        n = F.col("n")
-        taken = F.when(n == 0, 0.0).when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
-        keyed = level.select("gram", "n", taken.alias("taken"), F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1).alias("shorter"))
-        context = keyed.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("spare"))
-        keyed = keyed.join(context, "context")
-        keyed = keyed.withColumn("low", F.lit(1 / 256)) if lower is None else keyed.join(lower, "shorter")
-        seen = (F.col("n") - F.col("taken") + F.col("spare") * F.col("low")) / F.col("total")
-        p = F.when(F.col("total") > 0, seen).otherwise(F.col("low"))
-        lower = keyed.select(F.col("gram").alias("shorter"), p.alias("low"))
-    return cut(lower.select(F.col("shorter").alias("gram"), F.log("low").alias("logp")))
+        taken = {}
+        for n, (one, two, more) in zip(names, _discounts(level, names), strict=True):
+            taken[n] = F.when(F.col(n) == 0, 0.0).when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(more)
+        keyed = level.select("gram", *names, F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1).alias("shorter"))
+        sums = [x for n in names for x in (F.sum(n).alias(f"total_{n}"), F.sum(taken[n]).alias(f"spare_{n}"))]
+        keyed = keyed.join(keyed.groupBy("context").agg(*sums), "context")
+        keyed = keyed.withColumns({low: F.lit(1 / 256) for low in lows}) if lower is None else keyed.join(lower, "shorter")
+        chances = []
+        for n, low in zip(names, lows, strict=True):
+            seen = (F.col(n) - taken[n] + F.col(f"spare_{n}") * F.col(low)) / F.col(f"total_{n}")
+            chances.append(F.when(F.col(f"total_{n}") > 0, seen).otherwise(F.col(low)).alias(low))
+        lower = keyed.select(F.col("gram").alias("shorter"), *chances)
+    logs = [F.log(low).alias(logp) for low, logp in zip(lows, _names("logp", folds), strict=True)]
+    return cut(lower.select(F.col("shorter").alias("gram"), *logs))
+
+
+def fold_of(id_col: str) -> Column:
+    """The fold of a text, by a checksum of its id."""
+    return (F.crc32(F.col(id_col).cast("string")) % FOLDS).cast("int")
 
 
 def perplexities(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Perplexity per byte of each text that has any: (id, perplexity)."""
+    """Perplexity per byte of each text that has any, by the model of its fold: (id, perplexity)."""
 
     def work(texts: list[str | None]) -> list:
         grams, owner = _grams(texts)
@@ -113,9 +148,10 @@ def perplexities(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text
     packed = map_texts(docs, id_col, text_col, {"packed": ("array<bigint>", pa.list_(pa.int64()))}, work)
     each = packed.select(id_col, F.explode("packed").alias("p"))
     each = each.select(id_col, F.col("p").bitwiseAND(_GRAM).alias("gram"), F.shiftright("p", 8 * ORDER).alias("times"))
-    scored = each.join(sized_broadcast(model, BROADCAST_ROWS), "gram")
-    mean = F.sum(F.col("times") * F.col("logp")) / F.sum("times")
-    return scored.groupBy(id_col).agg(F.exp(-mean).alias("perplexity"))
+    scored = each.join(sized_broadcast(model, BROADCAST_GRAMS), "gram")
+    sums = scored.groupBy(id_col).agg(F.sum("times").alias("times"), *[F.sum(F.col("times") * F.col(x)).alias(x) for x in _names("logp", FOLDS)])
+    own = F.element_at(F.array(*_names("logp", FOLDS)), fold_of(id_col) + 1)
+    return sums.select(id_col, F.exp(-own / F.col("times")).alias("perplexity"))
 
 
 def judge_quality(
@@ -124,31 +160,38 @@ def judge_quality(
     """Whether each document reads like the trusted ones: (id, lang, perplexity, threshold, kept).
 
     ``trusted`` has the ids of trusted documents.  A language without trusted
-    documents uses the threshold of all together.  A document is kept unless
+    documents uses the quantile of all together.  A document is kept unless
     its perplexity is above the threshold, so null and empty texts are kept,
     and so is everything if nothing is trusted.  Rows with the same id share
     one perplexity; a null id has none.
     """
     ids = sized_broadcast(trusted.select(F.col(id_col)).where(F.col(id_col).isNotNull()).distinct().withColumn("_good", F.lit(True)), BROADCAST_ROWS)
     marked = docs.select(id_col, F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).join(ids, id_col, "left")
-    unseen = F.crc32(F.col(id_col).cast("string")) % HOLD_OUT == 0
     good = F.coalesce("_good", F.lit(False))
-    model = train(count_grams(marked.select("text", (good & ~unseen).alias("trusted"))))
+    counts = count_grams(marked.select("text", good.alias("trusted"), fold_of(id_col).alias("fold")), FOLDS)
+    names = _names("n", FOLDS)
+    others = [sum((F.col(x) for x in names if x != n), F.lit(0)).alias(n) for n in names]
+    model = train(counts.select("gram", *others), FOLDS)
     scores = cut(perplexities(docs.where(F.col(id_col).isNotNull()), model, id_col, text_col))
-    rows = marked.select(id_col, "lang", (good & unseen).alias("sets")).join(scores, id_col, "left")
+    rows = marked.select(id_col, "lang", good.alias("sets")).join(scores, id_col, "left")
     return _with_thresholds(cut(rows), kept_share).select(id_col, "lang", "perplexity", "threshold", "kept")
 
 
 def _with_thresholds(rows: DataFrame, kept_share: float) -> DataFrame:
-    def level() -> Column:
-        return F.percentile_approx("perplexity", kept_share, 10_000)
+    def level(value: Column, share: float = kept_share) -> Column:
+        return F.percentile_approx(value, share, 10_000)
 
+    log, n = F.log("perplexity"), F.col("texts")
     known = rows.where("sets and perplexity is not null")
-    overall = known.agg(level()).first()[0]
-    by_lang = known.groupBy(F.col("lang").alias("_lang")).agg(level().alias("own"))
-    joined = rows.join(sized_broadcast(by_lang, BROADCAST_ROWS), F.col("lang") == F.col("_lang"), "left")
-    limit = F.coalesce("own", F.lit(overall).cast("double"))
-    return joined.withColumn("threshold", limit).withColumn("kept", F.coalesce(F.col("perplexity") <= limit, F.lit(True)))
+    by_lang = cut(known.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("texts"), level(log, 0.5).alias("middle"), level(log).alias("own")))
+    own = sized_broadcast(by_lang, BROADCAST_ROWS)
+    # A median of n texts lies nearer to them than to new ones: the first root widens their distances, the second the margin.
+    apart = known.join(own, F.col("lang") == F.col("_lang")).where(n > 1).select(((log - F.col("middle")) * F.sqrt(n / (n - 1))).alias("apart"))
+    overall, margin = known.agg(level(log)).first()[0], apart.agg(level(F.col("apart"))).first()[0]
+    shared = F.col("middle") + F.lit(margin).cast("double") * F.sqrt(1 + math.pi / 2 / n)
+    limit = F.exp(F.coalesce(F.when(n * (1 - kept_share) >= TEXTS_ABOVE, F.col("own")), shared, F.lit(overall).cast("double")))
+    joined = rows.join(own, F.col("lang") == F.col("_lang"), "left").withColumn("threshold", limit)
+    return joined.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold") * (1 + 1e-9), F.lit(True)))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
