@@ -77,7 +77,9 @@ def learn_languages(docs: DataFrame, model_file: str, lang_col: str = "lang", te
 
     The table has one column per language, so its size follows the fixed
     vocabulary and not the texts.  The last row is for letters without a
-    piece.  Texts without a language teach nothing; a null text is empty.
+    piece.  What no language's texts hold has the same chance in all, so that
+    it speaks for none, however much text each has.  Texts without a language
+    teach nothing; a null text is empty.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,15 +112,20 @@ def learn_languages(docs: DataFrame, model_file: str, lang_col: str = "lang", te
     langs = sorted(rows["lang"].unique())
     counts = np.full((len(piece_hashes(model_file)) + 1, len(langs)), 0.5)
     counts[rows["piece"].to_numpy(int), np.searchsorted(langs, rows["lang"])] += rows["n"].to_numpy()
-    return langs, np.log(counts / counts.sum(axis=0)) if langs else counts
+    if not langs:
+        return langs, counts
+    table, unseen = np.log(counts / counts.sum(axis=0)), (counts == 0.5).all(axis=1)
+    table[unseen] = table[unseen].min(axis=1, keepdims=True)
+    return langs, table
 
 
 def word_scores(words: list[str], table: np.ndarray, model_file: str) -> np.ndarray:
-    """Log probability of each word in each language, over all its segmentations."""
-    chances = np.exp(table)
-    none = np.zeros((1, table.shape[1]))
-    single = np.vstack([chances, chances[-1:]])  # a letter without a piece still has the last row's chance
-    longer = np.vstack([chances, none])
+    """Log probability of each word in each language, over all its segmentations.
+
+    The sums are scaled up at each letter by the root of the least chance, so
+    that neither the rarest nor the most common word leaves a double's range.
+    """
+    chances, log_scale = np.exp(table), -table.min(axis=0) / 2
     out = np.empty((len(words), table.shape[1]))
     for part, pieces in spans(words, model_file):
         n = pieces.shape[1]
@@ -126,8 +133,10 @@ def word_scores(words: list[str], table: np.ndarray, model_file: str) -> np.ndar
         forward[0] = 1
         for end in range(1, n + 1):
             for k in range(min(pieces.shape[2], end)):
-                forward[end] += forward[end - k - 1] * (longer if k else single)[pieces[:, end - k - 1, k]]
-        out[part] = np.log(forward[n])
+                found = pieces[:, end - k - 1, k]
+                rows = np.flatnonzero(found >= 0) if k else np.arange(len(part))  # a letter without a piece, -1, has the last row's chance
+                forward[end, rows] += forward[end - k - 1, rows] * (chances[found[rows]] * np.exp((k + 1) * log_scale))
+        out[part] = np.log(forward[n]) - n * log_scale
     return out
 
 
