@@ -25,23 +25,32 @@ from arboreal.llm.token_counts import load_processor
 
 UNKNOWN = "und"
 
-#: Letters in a piece at most, and in a word: a longer run of letters counts as several words.
-PIECE_LETTERS, WORD_LETTERS = 8, 32
+#: Letters in a word at most: a longer run of letters counts as several words.
+WORD_LETTERS = 32
 
 _WORD = re.compile(r"[^\W\d_]{1,%d}" % WORD_LETTERS)
 _BLANK = "▁"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _KNOWN_WORDS = 400_000
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 25_000
 
 
 @functools.cache
-def piece_hashes(model_file: str) -> pa.Array:
-    """Hashes of the lower-cased pieces made of letters, with or without the mark of a word's start."""
+def letter_pieces(model_file: str) -> list[str]:
+    """The lower-cased pieces made of letters, with or without the mark of a word's start."""
     p = load_processor(model_file)
     pieces = {p.id_to_piece(i).lower() for i in range(p.get_piece_size())}
-    kept = sorted(x for x in pieces if len(x) <= PIECE_LETTERS and (x.removeprefix(_BLANK).isalpha() or x == _BLANK))
-    return pa.array([_hash_of(x) for x in kept], pa.uint64())
+    return sorted(x for x in pieces if x.removeprefix(_BLANK).isalpha() or x == _BLANK)
+
+
+@functools.cache
+def piece_hashes(model_file: str) -> pa.Array:
+    return pa.array([_hash_of(x) for x in letter_pieces(model_file)], pa.uint64())
+
+
+@functools.cache
+def longest_piece(model_file: str) -> int:
+    return max(map(len, letter_pieces(model_file)), default=1)
 
 
 def _hash_of(piece: str) -> int:
@@ -64,7 +73,7 @@ def spans(words: list[str], model_file: str) -> Iterator[tuple[np.ndarray, np.nd
         for at in range(0, len(group), _WORDS_AT_ONCE):
             part = group[at : at + _WORDS_AT_ONCE]
             letters = np.frombuffer("".join(_BLANK + words[i] for i in part).encode("utf-32-le"), np.uint32).reshape(-1, n).astype(np.uint64)
-            hashes = np.zeros((len(part), n, min(PIECE_LETTERS, n)), np.uint64)
+            hashes = np.zeros((len(part), n, min(longest_piece(model_file), n)), np.uint64)
             for k in range(hashes.shape[2]):
                 before = hashes[:, : n - k, k - 1] if k else np.uint64(0)
                 hashes[:, : n - k, k] = before * _PRIME + letters[:, k:]
