@@ -18,16 +18,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arboreal.llm.common import cut, read_table
+from arboreal.llm.common import cut, read_table, sized_broadcast
 
 ALLOW, BLOCK = "allow", "block"
 
-#: Share of a score that is passed on along links, and the number of steps.
-DAMPING, STEPS = 0.85, 12
+#: Share of a score that is passed on along links.
+DAMPING = 0.85
+
+#: Scores have settled when none changes by more than this share of itself from one check to the next.
+SETTLED = 1e-3
 
 #: A host is blocked if its distrust is more than this many times its trust.
 DISTRUST_LIMIT = 1.0
 
+#: Edges up to which each step gets them by broadcast; more are shuffled.
+BROADCAST_EDGES = 1_000_000
+
 _STEPS_PER_CUT = 4
 _LINK = r"""(?i)href\s*=\s*["']?([^"'\s>]+)"""
 
@@ -87,27 +93,33 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.sum("count").alias("n"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust of every host that either reaches: (host, trust, distrust).
 
     ``seeds`` (host, trust, distrust) says where scores start; each kind is
     scaled to a sum of one.  Both kinds walk in the same steps: trust along
-    an edge, distrust against it, split by the number of links.
+    an edge, distrust against it, split by the number of links.  They go on until
+    no host is newly reached and every score has settled, however small it is.
     """
     ways = edges.select(F.lit(True).alias("good"), F.col("src").alias("host"), F.col("dst").alias("to"), "n")
     ways = ways.union(edges.select(F.lit(False), "dst", "src", "n"))
     out = ways.groupBy("good", "host").agg(F.sum("n").alias("all"))
     ways = cut(ways.join(out, ["good", "host"]).select("good", "host", "to", (F.col("n") / F.col("all")).alias("share")))
+    ways = sized_broadcast(ways, BROADCAST_EDGES)
     sums = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
     start = seeds.select(F.lit(True).alias("good"), "host", (F.col("trust") / (sums.t or 1)).alias("score"))
     start = start.union(seeds.select(F.lit(False), "host", F.col("distrust") / (sums.d or 1))).where("score > 0")
     start = scores = cut(start)
-    for step in range(1, steps + 1):
-        moved = scores.join(ways, ["good", "host"]).select("good", F.col("to").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        again = start.withColumn("score", (1 - damping) * F.col("score"))
-        scores = moved.union(again).groupBy("good", "host").agg(F.sum("score").alias("score"))
-        if step % _STEPS_PER_CUT == 0:
-            scores = cut(scores)
+    again = start.withColumn("score", (1 - damping) * F.col("score"))
+    moving = True
+    while moving:
+        before = scores.withColumnRenamed("score", "old")
+        for _ in range(_STEPS_PER_CUT):
+            moved = scores.join(ways, ["good", "host"]).select("good", F.col("to").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+            scores = moved.union(again).groupBy("good", "host").agg(F.sum("score").alias("score"))
+        scores = cut(scores)
+        same = F.abs(F.col("score") - F.col("old")) <= settled * F.col("score")
+        moving = not scores.join(before, ["good", "host"], "left").where(~F.coalesce(same, F.lit(False))).isEmpty()
     trust, distrust = (F.coalesce(F.sum(F.when(F.col("good") == good, F.col("score"))), F.lit(0.0)) for good in (True, False))
     return scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
 
