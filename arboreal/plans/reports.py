@@ -67,7 +67,11 @@ def _attach(df: DataFrame, star: Star, dim: str, *columns: str) -> DataFrame:
 
 def trees_per_district(star: Star) -> DataFrame:
     """Report 2: trees in each district id, most first."""
-    counts = _per(star.fact, "n_distrito")
+    return district_tree_report(_per(star.fact, "n_distrito"), star)
+
+
+def district_tree_report(counts: DataFrame, star: Star) -> DataFrame:
+    """Report 2 from the number of trees ``n`` per ``n_distrito``."""
     return (
         _attach(counts, star, "district", "nombre_distrito")
         .select(
@@ -332,8 +336,12 @@ def leaf_type_mix(star: Star) -> DataFrame:
 # --- Safety and maintenance ----------------------------------------------------------
 
 
-def _risk_by_district_name(star: Star) -> DataFrame:
-    counts = _per(star.fact, "n_distrito", h=_count_if(F.col("riesgo_caida") == HIGH_RISK))
+def risk_counts(fact: DataFrame) -> DataFrame:
+    """Per ``n_distrito``, the trees ``n`` and those at high fall risk ``h``."""
+    return _per(fact, "n_distrito", h=_count_if(F.col("riesgo_caida") == HIGH_RISK))
+
+
+def _risk_by_district_name(counts: DataFrame, star: Star) -> DataFrame:
     return (
         _attach(counts, star, "district", "nombre_distrito")
         .groupBy("nombre_distrito")
@@ -346,8 +354,13 @@ def high_risk_by_district(star: Star) -> DataFrame:
 
     The share is over all trees, including those with no risk recorded.
     """
+    return district_risk_report(risk_counts(star.fact), star)
+
+
+def district_risk_report(counts: DataFrame, star: Star) -> DataFrame:
+    """Report 10 from ``risk_counts``."""
     return (
-        _risk_by_district_name(star)
+        _risk_by_district_name(counts, star)
         .withColumn("pct_riesgo_alto", m.percent_of("num_riesgo_alto", "total_arboles"))
         .orderBy(F.desc("pct_riesgo_alto"), F.desc("num_riesgo_alto"), F.asc("nombre_distrito"))
     )
@@ -361,7 +374,7 @@ def districts_above_city_risk(star: Star) -> DataFrame:
     totals are summed from the per-name counts, one row per district name,
     so the fact is scanned once.
     """
-    per_name = _risk_by_district_name(star)
+    per_name = _risk_by_district_name(risk_counts(star.fact), star)
     city = per_name.agg(F.sum("total_arboles").alias("city_n"), F.sum("num_riesgo_alto").alias("city_h"))
     wide = "decimal(20,0)"
     return (

@@ -20,6 +20,7 @@ from arboreal.operators import cleaning, quality
 from arboreal.operators.corrections import apply_corrections
 from arboreal.operators.enrichment import enrich_star
 from arboreal.operators.sampling import sample_inventory
+from arboreal.operators.versions import tree_history
 from arboreal.functions.sql_functions import repaired_through_sql
 from arboreal.plans import history, maintenance, profiles, reports
 from arboreal.plans.jobs import (
@@ -46,23 +47,24 @@ from arboreal.schema import (
     RAW_PARKS,
     RAW_SPECIES,
     RAW_TREES,
-    VIOLATION_SCHEMA,
 )
 from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
-from arboreal.sources.inventory import inventory_as_of
+from arboreal.sources.inventory import Dimensions, inventory_as_of
 from arboreal.sources.raw import read_corrections, read_inputs, read_raw
 from arboreal.sources.storage import StarStore, backup_fact, new_work_dir, write_clustered_fact
+from arboreal.sources.stored_inventory import StoredInventory
 from arboreal.streaming.feeds import (
-    correction_state,
+    DistrictFigures,
+    RiskAlerts,
+    correction_log,
     corrected_fact,
-    current_fact,
-    merge_delivery,
     publish_after_each_batch,
+    start_alert_stream,
     start_corrections_stream,
     start_inventory_stream,
     start_quarantine_stream,
     table_stream,
-    tree_state,
+    violation_log,
 )
 
 # Moment the audit rebuild looks back to, and the start of the merged delivery batch.
@@ -197,18 +199,20 @@ def run_inventory_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_merge_inventory_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stores the fact loaded from records before mid-2025, merges the later records as one batch.
-
-    The stored fact is a keyed table: the merge rewrites only the buckets of
-    the trees the batch mentions.
-    """
+    """Stores the records delivered before mid-2025, merges the later ones as one delivery and returns the fact."""
     dims = load_folder(spark, source_dir).dimensions()
     raw = read_raw(spark, source_dir, RAW_TREES)
     before = F.col("cargado_en") < F.lit(BATCH_CUTOFF)
-    state = tree_state(spark, f"{new_work_dir(spark, 'merge')}/trees")
-    merge_delivery(state, raw.filter(before), dims)
-    merge_delivery(state, raw.filter(~before), dims)
-    return current_fact(state)
+    stored = StoredInventory(spark, new_work_dir(spark, "merge"))
+    stored.merge(raw.filter(before), dims, "stored")
+    stored.merge(raw.filter(~before), dims, "batch")
+    return stored.fact()
+
+
+def run_tree_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every tree's dated versions as the history table and returns it."""
+    dims = load_folder(spark, source_dir).dimensions()
+    return _fresh_store(spark, "history").publish("historia_arbol", tree_history(read_raw(spark, source_dir, RAW_TREES), dims))
 
 
 # --- Cleaning -----------------------------------------------------------------------
@@ -386,58 +390,64 @@ def run_rebuild_tree_database(spark: SparkSession, source_dir: str) -> DataFrame
 # --- Streams -----------------------------------------------------------------------------------
 
 
-def _stream_inventory(spark: SparkSession, source_dir: str, label: str, hook_for=None):
-    """Streams the tree feed of ``source_dir`` to completion; returns (state, dims, work folder)."""
+def _stream_inventory(spark: SparkSession, source_dir: str, dims: Dimensions, label: str, hook=None) -> StoredInventory:
+    """Streams the whole tree feed of ``source_dir`` into a stored inventory."""
     work = new_work_dir(spark, label)
-    dims = load_folder(spark, source_dir).dimensions()
-    state = tree_state(spark, f"{work}/trees")
-    hook = hook_for(work, dims) if hook_for else None
+    stored = StoredInventory(spark, work)
     feed = table_stream(spark, source_dir, RAW_TREES)
-    start_inventory_stream(feed, dims, state, f"{work}/checkpoint", on_batch=hook).awaitTermination()
-    return state, dims, work
+    start_inventory_stream(feed, dims, stored, f"{work}/checkpoint", on_batch=hook).awaitTermination()
+    return stored
 
 
 def run_stream_inventory_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tree fact after streaming the whole feed."""
-    state, _, _ = _stream_inventory(spark, source_dir, "stream-load")
-    return current_fact(state)
+    return _stream_inventory(spark, source_dir, load_folder(spark, source_dir).dimensions(), "stream-load").fact()
 
 
 def _stream_report(spark: SparkSession, source_dir: str, label: str, report) -> DataFrame:
     store = _fresh_store(spark, label)
-
-    def hook_for(work, dims):
-        return publish_after_each_batch(store, label, dims, report)
-
-    _stream_inventory(spark, source_dir, label, hook_for)
+    dims = load_folder(spark, source_dir).dimensions()
+    figures = DistrictFigures(spark, f"{store.root}/figures")
+    hook = publish_after_each_batch(store, label, figures, lambda counts: report(counts, dims))
+    _stream_inventory(spark, source_dir, dims, label, hook)
     return store.read(label)
 
 
 def run_stream_trees_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-district tree counts, republished after every micro-batch of the feed; the last publish."""
-    return _stream_report(spark, source_dir, "trees_per_district", reports.trees_per_district)
+    return _stream_report(spark, source_dir, "trees_per_district", reports.district_tree_report)
 
 
 def run_stream_high_risk_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-district high-risk counts and shares, republished after every micro-batch; the last publish."""
-    return _stream_report(spark, source_dir, "high_risk_by_district", reports.high_risk_by_district)
+    return _stream_report(spark, source_dir, "high_risk_by_district", reports.district_risk_report)
+
+
+def run_stream_risk_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alerts in force after streaming the whole feed: records that raised a tree's fall risk to high."""
+    work = new_work_dir(spark, "stream-alerts")
+    alerts = RiskAlerts(spark, work)
+    dims = load_folder(spark, source_dir).dimensions()
+    start_alert_stream(table_stream(spark, source_dir, RAW_TREES), dims, alerts, f"{work}/checkpoint").awaitTermination()
+    return alerts.read()
 
 
 def run_stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantine after streaming the whole feed through the record checks."""
     work = new_work_dir(spark, "stream-quarantine")
+    quarantine = violation_log(spark, f"{work}/quarantine")
     feed = table_stream(spark, source_dir, RAW_TREES)
-    start_quarantine_stream(feed, read_inputs(spark, source_dir), f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema(VIOLATION_SCHEMA).parquet(f"{work}/quarantine")
+    start_quarantine_stream(feed, read_inputs(spark, source_dir), quarantine, f"{work}/checkpoint").awaitTermination()
+    return quarantine.read()
 
 
 def run_stream_corrections_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned fact after streaming the whole correction feed into it."""
     work = new_work_dir(spark, "stream-corrections")
-    state = correction_state(spark, f"{work}/corrections")
+    corrections = correction_log(spark, f"{work}/corrections")
     feed = table_stream(spark, source_dir, RAW_CORRECTIONS, CORRECTION_SCHEMA)
-    start_corrections_stream(feed, state, f"{work}/checkpoint").awaitTermination()
-    return corrected_fact(star_from_folder(spark, source_dir).fact, state)
+    start_corrections_stream(feed, corrections, f"{work}/checkpoint").awaitTermination()
+    return corrected_fact(star_from_folder(spark, source_dir).fact, corrections)
 
 
 # --- Working sample and enrichment -------------------------------------------------------------

@@ -1,18 +1,11 @@
 """Continuous loading of the tree feed and the correction feed with Structured Streaming.
 
 Deliveries arrive as Parquet files in a folder; each micro-batch reads the
-next files in arrival order.  The per-tree "latest record" is kept by a
-streaming aggregation (``max`` of the record keyed by delivery time), whose
-state lives in the query's checkpoint, so a restart neither loses nor
-double-counts a record, and a late record can never replace a later one:
-the maximum does not care about arrival order.  Each micro-batch's changed
-trees are validated against the static dimensions and upserted into a keyed
-table (see ``KeyedTable``); published figures are recomputed from that
-table after each batch and written as a snapshot versioned by the batch id,
-so a replayed batch rewrites the same snapshot.
-
-The tree state holds one row per tree (the fact itself); on a cluster, use
-the RocksDB state store provider so it is kept on disk, not in memory.
+next files in arrival order and adds its rows to append-only tables (see
+``RecordLog``).  Which record of a tree counts is decided by its time when the
+tables are read, so neither the order of arrival nor the size of the batches
+matters, and the streams need no state.  A restart repeats the batch that was
+under way, which adds nothing new.
 """
 
 from __future__ import annotations
@@ -26,15 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from arboreal.operators.cleaning import clean_inventory
 from arboreal.operators.corrections import apply_field_values, latest_field_values, merge_field_values
 from arboreal.operators.quality import tree_record_violations
-from arboreal.operators.rules import VIOLATIONS, with_violations
-from arboreal.plans.star import Star
-from arboreal.schema import CORRECTION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, RAW_TREES, VIOLATION_SCHEMA
-from arboreal.sources.inventory import Dimensions, conform_labels, latest_records, tree_rules, with_references
+from arboreal.operators.versions import one_per_delivery, raised_risks
+from arboreal.plans.reports import risk_counts
+from arboreal.schema import CORRECTION_SCHEMA, FACT_SCHEMA, VIOLATION_SCHEMA
+from arboreal.sources.inventory import Dimensions, latest_records
 from arboreal.sources.raw import RawInputs
+from arboreal.sources.record_log import RecordLog
 from arboreal.sources.storage import StarStore
-from arboreal.streaming.keyed_table import KeyedTable
+from arboreal.sources.stored_inventory import StoredInventory, accepted, check_records
 
-BatchHook = Callable[[KeyedTable, int], None]
+BatchHook = Callable[[StoredInventory, str], None]
 
 
 def feed_stream(
@@ -53,122 +47,129 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema=FACT_SCHEM
     return feed_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", schema)
 
 
-def tree_state(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed table holding each tree's latest record and the rules it breaks."""
-    return KeyedTable.latest_by(spark, path, "cod_num", "cargado_en")
+def start_batches(feed: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Runs ``work`` on each micro-batch: on what has arrived by now, or on new files every minute."""
+    writer = feed.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_inventory_stream(
     feed: DataFrame,
     dims: Dimensions,
-    state: KeyedTable,
+    stored: StoredInventory,
     checkpoint: str,
     on_batch: BatchHook | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts loading the tree feed into ``state``; ``on_batch`` runs after each upsert."""
-    latest = latest_records(feed.select(*FACT_COLUMNS))
+    """Starts merging the tree feed into ``stored``; ``on_batch`` gets the name of each merged delivery."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(state, batch, dims)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        delivery = f"{checkpoint}#{batch_id}"
+        stored.merge(batch, dims, delivery)
         if on_batch is not None:
-            on_batch(state, batch_id)
+            on_batch(stored, delivery)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(feed, merge, checkpoint, available_now)
 
 
-def upsert_latest(state: KeyedTable, latest: DataFrame, dims: Dimensions) -> None:
-    """Validates per-tree latest records and upserts them, with the rules they break, into ``state``."""
-    checked = with_violations(with_references(conform_labels(latest), dims), tree_rules())
-    state.upsert(checked.select(*FACT_COLUMNS, VIOLATIONS))
+class DistrictFigures:
+    """Trees and high-risk trees per district, kept current by adding up what each delivery changes."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "delivery string, n_distrito long, n long, h long"
+        self.changes = RecordLog(spark, path, spark.createDataFrame([], schema).schema, DataFrame.distinct)
 
-def merge_delivery(state: KeyedTable, records: DataFrame, dims: Dimensions) -> None:
-    """Merges a delivery batch of raw tree records into the stored tree state.
+    def add(self, stored: StoredInventory, delivery: str) -> None:
+        """Adds the difference that a merged delivery makes; adding it again changes nothing."""
+        before, after = (risk_counts(clean_inventory(fact)) for fact in stored.change(delivery))
+        change = after.unionByName(before.withColumns({"n": -F.col("n"), "h": -F.col("h")}))
+        summed = change.groupBy("n_distrito").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+        self.changes.append(summed.where("n <> 0 or h <> 0").withColumn("delivery", F.lit(delivery)))
 
-    Only the hash buckets of the trees in the batch are rewritten.  Each
-    tree keeps its newest record, valid or not, so a newer rejected record
-    removes a tree from the fact, a newer valid one restores it, and an older
-    record arriving late changes nothing.  Merging the same batch again
-    leaves the state as it is.
-    """
-    upsert_latest(state, latest_records(records.select(*FACT_COLUMNS)), dims)
+    def read(self) -> DataFrame:
+        """Per district with trees, their number ``n`` and those at high fall risk ``h``."""
+        return self.changes.read().groupBy("n_distrito").agg(F.sum("n").alias("n"), F.sum("h").alias("h")).where("n > 0")
 
 
-def current_fact(state: KeyedTable) -> DataFrame:
-    """The loaded tree fact: trees whose latest record breaks no rule."""
-    rows = state.read()
-    if rows is None:
-        return state.spark.createDataFrame([], FACT_SCHEMA)
-    return rows.filter(F.size(VIOLATIONS) == 0).select(*FACT_COLUMNS)
+def publish_after_each_batch(store: StarStore, table: str, figures: DistrictFigures, report: Callable[[DataFrame], DataFrame]) -> BatchHook:
+    """A hook that brings the district figures up to date and publishes the report made from them."""
 
+    def hook(stored: StoredInventory, delivery: str) -> None:
+        figures.add(stored, delivery)
+        store.publish(table, report(figures.read()))
 
-def quarantined_trees(state: KeyedTable) -> DataFrame:
-    """(table_name, rule, row_key) for every rule broken by a tree's latest record."""
-    rows = state.read()
-    if rows is None:
-        return state.spark.createDataFrame([], VIOLATION_SCHEMA)
-    rows = rows.filter(F.size(VIOLATIONS) > 0)
-    return rows.select(F.lit(RAW_TREES).alias("table_name"), F.explode(VIOLATIONS).alias("rule"), F.col("cod_num").cast("string").alias("row_key"))
+    return hook
 
 
-def publish_after_each_batch(
-    store: StarStore, table: str, dims: Dimensions, report: Callable[[Star], DataFrame]
-) -> BatchHook:
-    """A hook that recomputes ``report`` over the cleaned current fact and publishes it.
+class RiskAlerts:
+    """Alerts for trees whose fall risk rises to high, corrected when late records change their history.
 
-    The snapshot is versioned by the batch id, so a replayed batch writes the
-    same version again instead of counting anything twice.
+    The table of alerts only grows: an alert that changes or is withdrawn gets
+    a further row with the next revision, so inspectors can follow each one.
     """
 
-    def hook(state: KeyedTable, batch_id: int) -> None:
-        star = Star(clean_inventory(current_fact(state)), dims.species, dims.districts, dims.neighbourhoods, dims.parks)
-        store.publish(table, report(star), f"batch-{batch_id}")
+    def __init__(self, spark: SparkSession, path: str, least_rows: int = 1_000_000):
+        records = "cod_num long, cargado_en timestamp, n_distrito long, cod_especie string, riesgo_caida string"
+        alerts = "cod_num long, cargado_en timestamp, n_distrito long, cod_especie string, riesgo_anterior string, withdrawn boolean, revision int"
+        self.records = RecordLog(spark, f"{path}/records", spark.createDataFrame([], records).schema, DataFrame.distinct, least_rows)
+        self.alerts = RecordLog(
+            spark, f"{path}/alerts", spark.createDataFrame([], alerts).schema, lambda rows: latest_records(rows, ["cod_num", "cargado_en"], "revision"), least_rows
+        )
 
-    return hook
+    def add(self, batch: DataFrame, dims: Dimensions) -> None:
+        """Takes in raw tree records and gives, changes or withdraws the alerts of their trees."""
+        self.records.tidy()
+        self.alerts.tidy()
+        self.records.append(accepted(check_records(one_per_delivery(batch), dims)))
+        trees = batch.select("cod_num").distinct()
+        key = ["cod_num", "cargado_en"]
+        due = raised_risks(self.records.read().join(trees, "cod_num", "left_semi"))
+        given = self.alerts.read().join(trees, "cod_num", "left_semi")
+        content = F.struct("n_distrito", "cod_especie", "riesgo_anterior")
+        both = due.select(*key, content.alias("due")).join(given.select(*key, content.alias("given"), "withdrawn", "revision"), key, "full")
+        in_force = F.when(~F.col("withdrawn"), F.col("given"))
+        changed = both.where(~F.col("due").eqNullSafe(in_force)).withColumn("content", F.coalesce("due", "given"))
+        self.alerts.append(
+            changed.select(*key, "content.*", F.col("due").isNull().alias("withdrawn"), (F.coalesce("revision", F.lit(0)) + 1).alias("revision"))
+        )
 
+    def read(self) -> DataFrame:
+        """The alerts in force."""
+        return self.alerts.read().where("not withdrawn").drop("withdrawn", "revision")
 
-def start_quarantine_stream(feed: DataFrame, raw: RawInputs, path: str, checkpoint: str) -> StreamingQuery:
-    """Routes every rule broken by a streamed tree record to a quarantine folder, each once.
 
-    Row rules are stateless; reference lookups join the stream to the static
-    reference files; a streaming de-duplication keeps each violation once,
-    and the file sink's commit log makes the appends exactly-once.
-    """
-    violations = tree_record_violations(feed, raw).dropDuplicates(["table_name", "rule", "row_key"])
-    return (
-        violations.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(path)
-    )
+def start_alert_stream(feed: DataFrame, dims: Dimensions, alerts: RiskAlerts, checkpoint: str) -> StreamingQuery:
+    """Starts keeping the alerts current while tree records arrive."""
+    return start_batches(feed, lambda batch, _: alerts.add(batch, dims), checkpoint)
+
+
+def violation_log(spark: SparkSession, path: str) -> RecordLog:
+    """The quarantine of streamed records: (table_name, rule, row_key), read once each."""
+    return RecordLog(spark, path, VIOLATION_SCHEMA, DataFrame.distinct)
+
+
+def start_quarantine_stream(feed: DataFrame, raw: RawInputs, quarantine: RecordLog, checkpoint: str) -> StreamingQuery:
+    """Adds every rule broken by a streamed tree record to the quarantine."""
+    return start_batches(feed, lambda batch, _: quarantine.append(tree_record_violations(batch, raw).distinct()), checkpoint)
 
 
-def correction_state(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed table holding, per tree, the latest usable value of each correctable field."""
-    return KeyedTable(spark, path, "cod_num", merge_field_values)
+def correction_log(spark: SparkSession, path: str) -> RecordLog:
+    """The table holding, per tree, the latest usable value of each correctable field."""
+    schema = latest_field_values(spark.createDataFrame([], CORRECTION_SCHEMA)).schema
+    return RecordLog(spark, path, schema, merge_field_values)
 
 
-def start_corrections_stream(feed: DataFrame, state: KeyedTable, checkpoint: str) -> StreamingQuery:
+def start_corrections_stream(feed: DataFrame, corrections: RecordLog, checkpoint: str) -> StreamingQuery:
     """Keeps, per tree and field, the latest usable correction, whatever the arrival order."""
-    latest = latest_field_values(feed.select(*CORRECTION_SCHEMA.fieldNames()))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch)
+    def add(batch: DataFrame, _: int) -> None:
+        corrections.tidy()
+        corrections.append(latest_field_values(batch.select(*CORRECTION_SCHEMA.fieldNames())))
 
-    return (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start_batches(feed, add, checkpoint)
 
 
-def corrected_fact(fact: DataFrame, state: KeyedTable) -> DataFrame:
+def corrected_fact(fact: DataFrame, corrections: RecordLog) -> DataFrame:
     """The fact with the streamed corrections applied (unchanged before any arrive)."""
-    latest = state.read()
-    return fact if latest is None else apply_field_values(fact, latest)
+    return apply_field_values(fact, corrections.read())

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql.types import StructType
 
 from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
+from arboreal.sources.stored_inventory import StoredInventory
 from arboreal.sources.inventory import Dimensions, latest_records, load_inventory
 from arboreal.sources.raw import (
     RAW_DISTRICT_SCHEMA,
@@ -16,7 +17,6 @@ from arboreal.sources.raw import (
     read_neighbourhood_csv,
 )
 from arboreal.schema import SPECIES_SCHEMA
-from arboreal.streaming.feeds import current_fact, merge_delivery, quarantined_trees, tree_state
 from tests.builders import facts, star_of, tree
 
 T0 = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
@@ -158,12 +158,13 @@ def test_merging_a_batch_equals_loading_everything_and_is_repeatable(spark, scra
     dims = _dims(spark)
     full = load_inventory(facts(spark, old + new), dims).accepted.collect()
     assert sorted(r.cod_num for r in full) == [1, 3, 4]
-    state = tree_state(spark, f"{scratch}/trees")
+    stored = StoredInventory(spark, f"{scratch}/stored", least_rows=2)
     # The old records arrive again at the end: a late record must not bring back a rejected tree.
-    for delivery in (old, new, new, old):
-        merge_delivery(state, facts(spark, delivery), dims)
-    assert sorted(current_fact(state).collect()) == sorted(full)
-    assert [(r.row_key, r.rule) for r in quarantined_trees(state).collect()] == [("2", "enum:riesgo_caida")]
+    for name, delivery in (("old", old), ("new", new), ("new", new), ("again", old)):
+        stored.merge(facts(spark, delivery), dims, name)
+    assert sorted(stored.fact().collect()) == sorted(full)
+    assert [(r.row_key, r.rule) for r in stored.rejected().collect()] == [("2", "enum:riesgo_caida")]
+    assert sorted(r.cod_num for r in stored.quarantine.read().select("cod_num").distinct().collect()) == [2, 3]
 
 
 def test_export_headers_are_renamed_and_typed(spark, scratch):

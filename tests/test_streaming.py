@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import random
 import shutil
 
 import pyarrow.compute as pc
@@ -11,24 +13,30 @@ import pytest
 
 from arboreal.operators.corrections import apply_corrections
 from arboreal.operators.quality import validate_star
+from arboreal.operators.versions import one_per_delivery, raised_risks
 from arboreal.plans import reports
 from arboreal.plans import runs
 from arboreal.plans.star import load_folder
 from arboreal.schema import CORRECTION_SCHEMA
 from arboreal.sources.raw import read_corrections, read_inputs
 from arboreal.sources.storage import StarStore
+from arboreal.sources.stored_inventory import StoredInventory, accepted, check_records
 from arboreal.streaming.feeds import (
-    correction_state,
+    DistrictFigures,
+    RiskAlerts,
+    correction_log,
     corrected_fact,
-    current_fact,
     feed_stream,
     publish_after_each_batch,
+    start_alert_stream,
     start_corrections_stream,
     start_inventory_stream,
     start_quarantine_stream,
-    tree_state,
+    violation_log,
 )
 
+from tests.builders import facts, star_of, tree
+
 
 def _split(source: str, folder: str, prefix: str, order_column: str, parts: int = 4) -> list[str]:
     """Writes a raw table as ``parts`` delivery files, newest records first, so later files arrive late."""
@@ -61,15 +69,15 @@ def test_inventory_stream_equals_the_batch_load_after_a_restart(spark, odd, odd_
     for f in files[:2]:
         shutil.copy2(f, feed_dir)
     dims = odd_loaded.dimensions()
-    state = tree_state(spark, f"{scratch}/trees")
+    stored = StoredInventory(spark, f"{scratch}/stored")
     feed = feed_stream(spark, feed_dir, pattern="arbol-*.parquet")
-    start_inventory_stream(feed, dims, state, f"{scratch}/ckpt").awaitTermination()
+    start_inventory_stream(feed, dims, stored, f"{scratch}/ckpt").awaitTermination()
     # The second start resumes from the checkpoint and only sees the new files.
     for f in files[2:]:
         shutil.copy2(f, feed_dir)
     feed = feed_stream(spark, feed_dir, pattern="arbol-*.parquet")
-    start_inventory_stream(feed, dims, state, f"{scratch}/ckpt").awaitTermination()
-    assert _bag(current_fact(state)) == _bag(odd_loaded.trees.accepted)
+    start_inventory_stream(feed, dims, stored, f"{scratch}/ckpt").awaitTermination()
+    assert _bag(stored.fact()) == _bag(odd_loaded.trees.accepted)
 
 
 def test_district_counts_stream_equals_the_report(spark, odd, odd_loaded, scratch):
@@ -77,9 +85,10 @@ def test_district_counts_stream_equals_the_report(spark, odd, odd_loaded, scratc
     store = StarStore(spark, "stream_counts_test", scratch)
     store.reset()
     dims = odd_loaded.dimensions()
-    hook = publish_after_each_batch(store, "high_risk", dims, reports.high_risk_by_district)
+    figures = DistrictFigures(spark, f"{scratch}/figures")
+    hook = publish_after_each_batch(store, "high_risk", figures, lambda counts: reports.district_risk_report(counts, dims))
     feed = feed_stream(spark, f"{scratch}/feed", pattern="arbol-*.parquet")
-    start_inventory_stream(feed, dims, tree_state(spark, f"{scratch}/trees"), f"{scratch}/ckpt", on_batch=hook).awaitTermination()
+    start_inventory_stream(feed, dims, StoredInventory(spark, f"{scratch}/stored"), f"{scratch}/ckpt", on_batch=hook).awaitTermination()
     assert _bag(store.read("high_risk")) == _bag(reports.high_risk_by_district(odd_loaded.star()))
 
 
@@ -87,8 +96,9 @@ def test_quarantine_stream_holds_each_tree_violation_once(spark, odd, scratch):
     _split(f"{odd}/arbol.parquet", f"{scratch}/feed", "arbol", "cargado_en", parts=3)
     raw = read_inputs(spark, odd)
     feed = feed_stream(spark, f"{scratch}/feed", pattern="arbol-*.parquet")
-    start_quarantine_stream(feed, raw, f"{scratch}/quarantine", f"{scratch}/ckpt").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/quarantine")
+    quarantine = violation_log(spark, f"{scratch}/quarantine")
+    start_quarantine_stream(feed, raw, quarantine, f"{scratch}/ckpt").awaitTermination()
+    got = quarantine.read()
     want = validate_star(raw).filter("table_name = 'arbol'")
     assert got.count() == want.count()
     assert _bag(got) == _bag(want)
@@ -96,7 +106,7 @@ def test_quarantine_stream_holds_each_tree_violation_once(spark, odd, scratch):
 
 def test_corrections_stream_equals_the_batch_merge(spark, odd, odd_loaded, scratch):
     _split(f"{odd}/arbol_correccion.parquet", f"{scratch}/feed", "corr", "corregido_en", parts=4)
-    state = correction_state(spark, f"{scratch}/state")
+    state = correction_log(spark, f"{scratch}/state")
     feed = feed_stream(spark, f"{scratch}/feed", CORRECTION_SCHEMA, pattern="corr-*.parquet")
     start_corrections_stream(feed, state, f"{scratch}/ckpt").awaitTermination()
     fact = odd_loaded.star().fact
@@ -110,3 +120,61 @@ def test_stream_jobs_read_a_table_of_many_files(spark, odd, odd_loaded, scratch)
     spark.read.parquet(f"{odd}/arbol.parquet").repartition(3).write.parquet(f"{scratch}/arbol.parquet")
     assert _bag(runs.run_stream_inventory_load(spark, scratch)) == _bag(odd_loaded.trees.accepted)
     assert _bag(runs.run_stream_corrections_upsert(spark, scratch)) == _bag(runs.run_apply_corrections(spark, odd))
+
+
+def test_a_batch_done_again_after_a_stop_changes_no_figure(spark, odd, odd_loaded, scratch):
+    files = _split(f"{odd}/arbol.parquet", f"{scratch}/feed", "arbol", "cargado_en", parts=3)
+    dims = odd_loaded.dimensions()
+    stored = StoredInventory(spark, f"{scratch}/stored", least_rows=10)
+    figures = DistrictFigures(spark, f"{scratch}/figures")
+    for i, f in enumerate(files):
+        batch = spark.read.parquet(f)
+        # Stopped after the merge, then after the figures: each time the whole batch is repeated.
+        stored.merge(batch, dims, f"delivery {i}")
+        for _ in range(2):
+            stored.merge(batch, dims, f"delivery {i}")
+            figures.add(stored, f"delivery {i}")
+    want = reports.trees_per_district(odd_loaded.star())
+    assert _bag(reports.district_tree_report(figures.read(), dims)) == _bag(want)
+
+
+def _alerts_by_hand(rows):
+    """Alerts among (tree, time, risk, valid) records, by walking through each tree's valid records in order."""
+    out, last = set(), {}
+    for tree_id, time, risk, valid in sorted(set(rows), key=lambda r: r[:2]):
+        if valid:
+            if risk == "ALTO" and tree_id in last and last[tree_id] != "ALTO":
+                out.add((tree_id, time, last[tree_id]))
+            last[tree_id] = risk
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 4])
+def test_alerts_do_not_depend_on_arrival(spark, scratch, seed):
+    rng = random.Random(seed)
+    start = datetime.datetime(2025, 1, 1)
+    rows = [(t, start + datetime.timedelta(days=d), rng.choice(["ALTO", "BAJO", "MEDIO", None]), rng.random() < 0.8) for t in range(12) for d in range(8)]
+    arriving = rows + rng.sample(rows, 20)
+    rng.shuffle(arriving)
+    dims = star_of(spark, []).dimensions()
+    alerts = RiskAlerts(spark, scratch, least_rows=rng.choice([5, 1000]))
+    size = rng.choice([30, 45])
+    for at in range(0, len(arriving), size):
+        batch = facts(spark, [tree(t, cargado_en=time, riesgo_caida=risk, edad_arbol=30 if valid else 999) for t, time, risk, valid in arriving[at : at + size]])
+        alerts.add(batch, dims)
+        if at == size:
+            # A stop before the checkpoint repeats the batch.
+            given = alerts.alerts.rows().count()
+            alerts.add(batch, dims)
+            assert alerts.alerts.rows().count() == given
+    got = [(r.cod_num, r.cargado_en, r.riesgo_anterior) for r in alerts.read().collect()]
+    assert len(got) == len(set(got)) and set(got) == _alerts_by_hand(rows)
+
+
+def test_alert_stream_equals_the_alerts_over_all_records(spark, odd, odd_loaded, scratch):
+    _split(f"{odd}/arbol.parquet", f"{scratch}/feed", "arbol", "cargado_en", parts=3)
+    dims = odd_loaded.dimensions()
+    alerts = RiskAlerts(spark, f"{scratch}/alerts")
+    start_alert_stream(feed_stream(spark, f"{scratch}/feed", pattern="arbol-*.parquet"), dims, alerts, f"{scratch}/ckpt").awaitTermination()
+    records = accepted(check_records(one_per_delivery(read_inputs(spark, odd).trees), dims))
+    assert _bag(alerts.read().na.fill("-")) == _bag(raised_risks(records).na.fill("-"))
