@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from arboreal.operators.rules import VIOLATIONS
 from arboreal.schema import FACT_COLUMNS
-from arboreal.sources.inventory import Dimensions, latest_records
+from arboreal.sources.inventory import Dimensions, one_per_delivery
 from arboreal.sources.stored_inventory import check_records
 
 #: What a version holds: every column of the fact but the delivery time.
 VERSION_COLUMNS = [c for c in FACT_COLUMNS if c != "cargado_en"]
 
 
-def one_per_delivery(records: DataFrame) -> DataFrame:
-    """One record per tree and delivery time: repeats are dropped in the map tasks already."""
-    # The same order as for a tree's latest record, should records of one moment differ.
-    return latest_records(records.select(*FACT_COLUMNS), ["cod_num", "cargado_en"], "n_parque")
-
-
 def tree_history(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
     """A tree's records as versions, valid from ``valido_desde`` until before ``valido_hasta``.
 
@@ -29,7 +23,7 @@ def tree_history(raw_trees: DataFrame, dims: Dimensions) -> DataFrame:
     the tree is absent from the fact until its next valid record.
     """
     values = F.struct(*[c for c in VERSION_COLUMNS if c != "cod_num"])
-    records = check_records(one_per_delivery(raw_trees), dims).withColumn("state", F.when(F.size(VIOLATIONS) == 0, values))
+    records = check_records(one_per_delivery(raw_trees.select(*FACT_COLUMNS)), dims).withColumn("state", F.when(F.size(VIOLATIONS) == 0, values))
     in_time = Window.partitionBy("cod_num").orderBy("cargado_en")
     # Rejected records have a null state.  Only records that change the state are kept; the next one ends it.
     changes = records.withColumn("before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("before")))

@@ -33,6 +33,7 @@ from arboreal.plans.jobs import (
     quarantine_rows,
     rebuild_tree_database,
 )
+from arboreal.plans.nightly import REPORT_CHANGES, TREE_CHANGES, NightlyInventory
 from arboreal.plans.star import load_folder, star_from_folder
 from arboreal.schema import (
     CORRECTION_SCHEMA,
@@ -71,6 +72,9 @@ from arboreal.streaming.feeds import (
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 BATCH_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
+# First moment of the delivery that is taken back, and the first after it.
+FAULTY_DELIVERY = datetime(2026, 1, 1, tzinfo=timezone.utc), datetime(2026, 4, 1, tzinfo=timezone.utc)
+
 
 def run_tallest_trees(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.tallest_trees(star_from_folder(spark, source_dir))
@@ -381,6 +385,35 @@ def run_publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_reports(store, star)
 
 
+def _two_nights(spark: SparkSession, source_dir: str, published: dict) -> NightlyInventory:
+    """An inventory refreshed twice: with everything from before mid-2025, then with the rest."""
+    dims = load_folder(spark, source_dir).dimensions()
+    trees, corrections = read_raw(spark, source_dir, RAW_TREES), read_corrections(spark, source_dir)
+    inventory = NightlyInventory(spark, new_work_dir(spark, "nightly"), published)
+    cutoff = F.lit(BATCH_CUTOFF)
+    inventory.refresh("before", trees.where(F.col("cargado_en") < cutoff), corrections.where(F.col("corregido_en") < cutoff), dims)
+    inventory.refresh("since", trees.where(F.col("cargado_en") >= cutoff), corrections.where(F.col("corregido_en") >= cutoff), dims)
+    return inventory
+
+
+def run_nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each report changed by when everything delivered since mid-2025 was merged in one night."""
+    return _two_nights(spark, source_dir, reports.REPORTS).read(REPORT_CHANGES)
+
+
+def run_publish_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trees that changed when everything delivered since mid-2025 was merged in one night."""
+    return _two_nights(spark, source_dir, {}).read(TREE_CHANGES)
+
+
+def run_withdraw_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trees that change when the records delivered in the first quarter of 2026 are taken back."""
+    stored = StoredInventory(spark, new_work_dir(spark, "withdraw"), every_record=True)
+    stored.merge(read_raw(spark, source_dir, RAW_TREES), load_folder(spark, source_dir).dimensions(), "all")
+    start, end = FAULTY_DELIVERY
+    return stored.withdraw((F.col("cargado_en") >= F.lit(start)) & (F.col("cargado_en") < F.lit(end)), "first quarter of 2026")
+
+
 def run_rebuild_tree_database(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "rebuild")
     store = StarStore(spark, f"arboreal_{uuid.uuid4().hex[:12]}", root)

@@ -66,6 +66,12 @@ def latest_records(
     )
 
 
+def one_per_delivery(records: DataFrame) -> DataFrame:
+    """One record per tree and delivery time: repeats are dropped in the map tasks already."""
+    # The same order as for a tree's latest record, should records of one moment differ.
+    return latest_records(records, ["cod_num", "cargado_en"], "n_parque")
+
+
 def conform_labels(trees: DataFrame) -> DataFrame:
     """Upper-cases the species code and the two label columns (case carries no meaning)."""
     return trees.withColumns({c: F.upper(c) for c in ("cod_especie", "estado_sanitario", "riesgo_caida")})

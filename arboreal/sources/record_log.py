@@ -76,16 +76,14 @@ class RecordLog:
         """The rows that count."""
         return self.keep(self.rows())
 
-    def tidy(self) -> bool:
-        """Starts a new base if more rows were added than the present one holds; says whether it did."""
+    def tidy(self) -> None:
+        """Starts a new base of the rows that count if more rows were added than the present one holds."""
         base = self._base.get()
-        if self.rows().count() <= 2 * max(self.least_rows, base.size if base else 0):
-            return False
-        self.rebase()
-        return True
+        if self.rows().count() > 2 * max(self.least_rows, base.size if base else 0):
+            self.replace(self.read())
 
-    def rebase(self) -> None:
-        """Writes the rows that count to a new folder and moves readers there; the old folder stays."""
+    def replace(self, rows: DataFrame) -> None:
+        """Writes ``rows`` to a new folder and moves readers there once it is complete; the old folder stays."""
         folder = f"{self.path}/base-{uuid.uuid4().hex[:12]}"
-        self.read().write.parquet(folder)
+        rows.select(*self.schema.fieldNames()).write.parquet(folder)
         self._base.move(folder, size=self.spark.read.parquet(folder).count())

@@ -8,13 +8,13 @@ it, and an older record that arrives late changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from arboreal.operators.rules import VIOLATIONS, with_violations
 from arboreal.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_TREES
-from arboreal.sources.inventory import Dimensions, conform_labels, latest_records, tree_rules, with_references
+from arboreal.sources.inventory import Dimensions, conform_labels, latest_records, one_per_delivery, tree_rules, with_references
 from arboreal.sources.record_log import RecordLog
 
 #: Column that names the delivery a stored record came with.
@@ -23,6 +23,7 @@ DELIVERY = "_delivery"
 _RULES = StructField(VIOLATIONS, ArrayType(StringType()))
 TREE_LOG_SCHEMA = StructType([*FACT_SCHEMA.fields, _RULES, StructField(DELIVERY, StringType())])
 QUARANTINE_LOG_SCHEMA = StructType([FACT_SCHEMA["cod_num"], FACT_SCHEMA["cargado_en"], _RULES, StructField(DELIVERY, StringType())])
+WITHDRAWAL_SCHEMA = StructType([StructField("name", StringType()), FACT_SCHEMA["cod_num"], StructField("outcome", StringType()), FACT_SCHEMA["cargado_en"]])
 
 
 def check_records(records: DataFrame, dims: Dimensions) -> DataFrame:
@@ -36,37 +37,75 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 class StoredInventory:
-    """Tree records and the quarantine, each in an append-only table under ``path``."""
+    """Tree records and the quarantine, each in an append-only table under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, least_rows: int = 1_000_000):
-        self.trees = RecordLog(spark, f"{path}/trees", TREE_LOG_SCHEMA, latest_records, least_rows)
+    With ``every_record``, superseded records are kept as well, so that a
+    delivery can be withdrawn and the records before it take effect again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, least_rows: int = 1_000_000, every_record: bool = False):
+        self._pick = one_per_delivery if every_record else latest_records
+        self.every_record = every_record
+        self.trees = RecordLog(spark, f"{path}/trees", TREE_LOG_SCHEMA, self._pick, least_rows)
         self.quarantine = RecordLog(spark, f"{path}/quarantine", QUARANTINE_LOG_SCHEMA, DataFrame.distinct, least_rows)
+        self.withdrawn = RecordLog(spark, f"{path}/withdrawn", TREE_LOG_SCHEMA, DataFrame.distinct, least_rows)
+        self.withdrawals = RecordLog(spark, f"{path}/withdrawals", WITHDRAWAL_SCHEMA, DataFrame.distinct, least_rows)
 
     def merge(self, records: DataFrame, dims: Dimensions, delivery: str) -> None:
         """Adds the raw records of one delivery; merging it again changes nothing.
 
         ``delivery`` must name this delivery alone.
         """
-        # A delivery done again must still find the records that it replaced, see ``before``.
+        # A delivery done again must still find the records that it replaced, see ``change``.
         if self.trees.rows().where(F.col(DELIVERY) == delivery).isEmpty():
             self.trees.tidy()
-        checked = check_records(latest_records(records.select(*FACT_COLUMNS)), dims).withColumn(DELIVERY, F.lit(delivery))
+        checked = check_records(self._pick(records.select(*FACT_COLUMNS)), dims).withColumn(DELIVERY, F.lit(delivery))
         checked.persist()
         self.quarantine.append(checked.where(F.size(VIOLATIONS) > 0))
         self.trees.append(checked)
         checked.unpersist()
 
+    def latest(self) -> DataFrame:
+        """Each tree's latest record, with the rules it breaks."""
+        return latest_records(self.trees.rows())
+
     def fact(self) -> DataFrame:
         """The loaded tree fact: trees whose latest record breaks no rule."""
-        return accepted(self.trees.read())
+        return accepted(self.latest())
 
     def rejected(self) -> DataFrame:
         """(table_name, rule, row_key) for every rule that a tree's latest record breaks."""
-        return self.trees.read().select(F.lit(RAW_TREES).alias("table_name"), F.explode(VIOLATIONS).alias("rule"), F.col("cod_num").cast("string").alias("row_key"))
+        return self.latest().select(F.lit(RAW_TREES).alias("table_name"), F.explode(VIOLATIONS).alias("rule"), F.col("cod_num").cast("string").alias("row_key"))
+
+    def _around(self, gone: Column) -> tuple[DataFrame, DataFrame]:
+        """The fact rows of trees with a record for which ``gone`` holds: with all records, and without those."""
+        rows = self.trees.rows()
+        rows = rows.join(rows.where(gone).select("cod_num").distinct(), "cod_num", "left_semi").select(*TREE_LOG_SCHEMA.fieldNames())
+        return accepted(latest_records(rows)), accepted(latest_records(rows.where(~gone)))
 
     def change(self, delivery: str) -> tuple[DataFrame, DataFrame]:
         """The fact rows of the delivery's trees before it was merged, and after."""
-        rows = self.trees.rows()
-        own = F.col(DELIVERY) == delivery
-        rows = rows.join(rows.where(own).select("cod_num").distinct(), "cod_num", "left_semi").select(*TREE_LOG_SCHEMA.fieldNames())
-        return accepted(latest_records(rows.where(~own))), accepted(latest_records(rows))
+        after, before = self._around(F.col(DELIVERY) == delivery)
+        return before, after
+
+    def withdraw(self, faulty: Column, name: str) -> DataFrame:
+        """Takes out the records for which ``faulty`` holds, as if they had never arrived.
+
+        Returns the trees whose row in the fact changes: (cod_num, outcome,
+        cargado_en), the time being that of the record now in effect.  A tree
+        is ``removed``, ``reverted`` to an older record or, if the withdrawn
+        record was rejected, ``restored``.  The records stay readable in
+        ``withdrawn`` and can be merged again.  Repeating a withdrawal, also
+        one that was stopped, changes nothing more and returns the same.
+        """
+        if not self.every_record:
+            raise ValueError("older records are needed to withdraw a delivery: store every record")
+        before, after = (rows.select("cod_num", F.col("cargado_en").alias(side)) for rows, side in zip(self._around(faulty), ("old", "new"), strict=True))
+        outcome = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "restored").otherwise("reverted")
+        changed = before.join(after, "cod_num", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        self.withdrawals.append(changed.select(F.lit(name).alias("name"), "cod_num", outcome.alias("outcome"), F.col("new").alias("cargado_en")))
+        self.withdrawn.append(self.trees.rows().where(faulty))
+        self.quarantine.replace(self.quarantine.read().where(~faulty))
+        # Last, as a repetition finds the faulty records only until then.
+        self.trees.replace(self.trees.read().where(~faulty))
+        return self.withdrawals.read().where(F.col("name") == name).drop("name")

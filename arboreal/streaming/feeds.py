@@ -19,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from arboreal.operators.cleaning import clean_inventory
 from arboreal.operators.corrections import apply_field_values, latest_field_values, merge_field_values
 from arboreal.operators.quality import tree_record_violations
-from arboreal.operators.versions import one_per_delivery, raised_risks
+from arboreal.operators.versions import raised_risks
 from arboreal.plans.reports import risk_counts
-from arboreal.schema import CORRECTION_SCHEMA, FACT_SCHEMA, VIOLATION_SCHEMA
-from arboreal.sources.inventory import Dimensions, latest_records
+from arboreal.schema import CORRECTION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, VIOLATION_SCHEMA
+from arboreal.sources.inventory import Dimensions, latest_records, one_per_delivery
 from arboreal.sources.raw import RawInputs
 from arboreal.sources.record_log import RecordLog
 from arboreal.sources.storage import StarStore
@@ -121,7 +121,7 @@ class RiskAlerts:
         """Takes in raw tree records and gives, changes or withdraws the alerts of their trees."""
         self.records.tidy()
         self.alerts.tidy()
-        self.records.append(accepted(check_records(one_per_delivery(batch), dims)))
+        self.records.append(accepted(check_records(one_per_delivery(batch.select(*FACT_COLUMNS)), dims)))
         trees = batch.select("cod_num").distinct()
         key = ["cod_num", "cargado_en"]
         due = raised_risks(self.records.read().join(trees, "cod_num", "left_semi"))

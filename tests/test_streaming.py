@@ -13,7 +13,8 @@ import pytest
 
 from arboreal.operators.corrections import apply_corrections
 from arboreal.operators.quality import validate_star
-from arboreal.operators.versions import one_per_delivery, raised_risks
+from arboreal.operators.versions import raised_risks
+from arboreal.sources.inventory import one_per_delivery
 from arboreal.plans import reports
 from arboreal.plans import runs
 from arboreal.plans.star import load_folder
