@@ -34,6 +34,7 @@ from arboreal.plans.jobs import (
     rebuild_tree_database,
 )
 from arboreal.plans.nightly import REPORT_CHANGES, TREE_CHANGES, NightlyInventory
+from arboreal.plans.risk_model import estimate_fall_risk
 from arboreal.plans.star import load_folder, star_from_folder
 from arboreal.schema import (
     CORRECTION_SCHEMA,
@@ -51,9 +52,11 @@ from arboreal.schema import (
 )
 from arboreal.sources.dimensions import load_districts, load_neighbourhoods, load_parks, load_species
 from arboreal.sources.inventory import Dimensions, inventory_as_of
+from arboreal.sources.open_data import OpenData, open_inventory
 from arboreal.sources.raw import read_corrections, read_inputs, read_raw
 from arboreal.sources.storage import StarStore, backup_fact, new_work_dir, write_clustered_fact
 from arboreal.sources.stored_inventory import StoredInventory
+from arboreal.sources.text_delivery import load_text_delivery, read_text_delivery
 from arboreal.streaming.feeds import (
     DistrictFigures,
     RiskAlerts,
@@ -195,6 +198,20 @@ def run_load_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_load(_fresh_store(spark, "load"), FACT, load_folder(spark, source_dir).trees)
 
 
+def load_text_folder(spark: SparkSession, delivery_dir: str, source_dir: str) -> DataFrame:
+    """Loads a tree delivery of text files, with the reference tables of ``source_dir``, and returns the fact.
+
+    The tables ``quarantine`` and ``unreadable`` get the rejected trees and
+    the texts that could not be read.  The text is parsed once, into the table
+    ``delivered``.
+    """
+    store = _fresh_store(spark, "text_load")
+    delivered = store.publish("delivered", read_text_delivery(spark, delivery_dir))
+    result, unreadable = load_text_delivery(delivered, load_folder(spark, source_dir).dimensions())
+    store.publish("unreadable", unreadable)
+    return publish_load(store, FACT, result)
+
+
 def run_inventory_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tree fact as it stood at the start of 2025 (UTC)."""
     loaded = load_folder(spark, source_dir)
@@ -420,6 +437,16 @@ def run_rebuild_tree_database(spark: SparkSession, source_dir: str) -> DataFrame
     return rebuild_tree_database(store, read_inputs(spark, source_dir), f"{root}/backup")
 
 
+def run_export_open_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the cleaned inventory with all names as text files and returns them read back."""
+    return OpenData(spark, new_work_dir(spark, "open-data")).publish(open_inventory(star_from_folder(spark, source_dir)))
+
+
+def run_estimate_fall_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every tree's estimated probability of high fall risk, learned from the assessed trees."""
+    return estimate_fall_risk(star_from_folder(spark, source_dir).fact)
+
+
 # --- Streams -----------------------------------------------------------------------------------
 
 
