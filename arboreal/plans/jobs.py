@@ -10,6 +10,7 @@ that were already complete and produces the same tables.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from arboreal.operators.cleaning import clean_inventory
 from arboreal.operators.corrections import CorrectionResult
 from arboreal.plans.reports import REPORTS
 from arboreal.plans.star import Star, load_dimensions
+from arboreal.plans.summary import summarise
 from arboreal.schema import DIM_DISTRICT, DIM_NEIGHBOURHOOD, DIM_PARK, DIM_SPECIES, FACT, QUARANTINE
 from arboreal.sources.dimensions import LoadResult
 from arboreal.sources.inventory import Dimensions, load_inventory
@@ -25,6 +27,7 @@ from arboreal.sources.raw import RawInputs
 from arboreal.sources.storage import StarStore, back_up_once
 
 ORPHANS, VIOLATION_TABLE, VALIDATION_STATUS = "correction_orphans", "violations", "validation_status"
+SUMMARY = "fact_summary"
 
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:
@@ -84,9 +87,12 @@ def publish_reports(store: StarStore, star: Star, version: str | None = None) ->
     """Writes each of the twenty-four reports to its own table, in its stated order.
 
     ``star`` should be a published snapshot (see ``publish_star``) so that
-    all reports read the same data; the reports only read it.  Returns
-    (report_name, row_count) read from the published tables.
+    all reports read the same data; the reports only read it.  The fact is
+    read three times: for its summary, which most reports are made from, and
+    for the two lists of single trees.  Returns (report_name, row_count) read
+    from the published tables.
     """
+    star = replace(star, summary=store.publish(SUMMARY, summarise(star.fact), version))
     counts = []
     for name, report in REPORTS.items():
         table = f"report_{name}"

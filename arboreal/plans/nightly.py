@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from arboreal.operators.cleaning import clean_inventory
 from arboreal.operators.corrections import apply_field_values, latest_field_values
+from arboreal.plans.jobs import ORPHANS, SUMMARY
 from arboreal.plans.reports import REPORTS
 from arboreal.plans.star import Star
+from arboreal.plans.summary import summarise
 from arboreal.schema import DIM_DISTRICT, DIM_NEIGHBOURHOOD, DIM_PARK, DIM_SPECIES, FACT, QUARANTINE
 from arboreal.sources.inventory import Dimensions
 from arboreal.sources.record_log import CurrentFolder
@@ -29,7 +31,7 @@ from arboreal.streaming.feeds import correction_log
 #: Tables written at the same time; most are small and would leave the cluster idle one by one.
 _AT_ONCE = 6
 
-ORPHANS, REPORT_CHANGES, TREE_CHANGES = "correction_orphans", "report_changes", "tree_changes"
+REPORT_CHANGES, TREE_CHANGES = "report_changes", "tree_changes"
 
 Report = Callable[[Star], DataFrame]
 
@@ -112,13 +114,14 @@ class NightlyInventory:
         tables = star.tables()
         self._write(folder, tables | {QUARANTINE: self.stored.rejected()})
         written = {name: self.spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
-        fact = written[FACT].persist()
-        star = Star(fact, written[DIM_SPECIES], written[DIM_DISTRICT], written[DIM_NEIGHBOURHOOD], written[DIM_PARK])
+        fact = written[FACT]
+        self._write(folder, {SUMMARY: summarise(fact)})
+        summary = self.spark.read.parquet(f"{folder}/{SUMMARY}")
+        star = Star(fact, written[DIM_SPECIES], written[DIM_DISTRICT], written[DIM_NEIGHBOURHOOD], written[DIM_PARK], summary)
         reports = {name: report(star).coalesce(1) for name, report in self.reports.items()}
         before = self.spark.read.schema(tables[FACT].schema).parquet(f"{old}/{FACT}") if old else fact.limit(0)
         orphans = corrections.distinct().join(fact, "cod_num", "left_anti")
         self._write(folder, reports | {ORPHANS: orphans, TREE_CHANGES: tree_changes(fact, before)})
-        fact.unpersist()
         changes = self.spark.createDataFrame([], "report_name string, row_count long, rows_added long, rows_removed long")
         for name, report in reports.items():
             new = self.spark.read.schema(report.schema).parquet(f"{folder}/{name}")

@@ -19,23 +19,20 @@ from pyspark.sql import functions as F
 
 from arboreal.functions import measures as m
 from arboreal.plans.star import Star
+from arboreal.plans.summary import count_known, count_trees, total, with_band
 from arboreal.schema import HEIGHT_BANDS, MEAN, RATE, TOTAL_MONEY
 
 HIGH_RISK = "ALTO"
 TOXIC = "TOXICO"
 
 
-def _count_if(pred: Column) -> Column:
-    return F.count(F.when(pred, 1))
-
-
 def _asc(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def _per(fact: DataFrame, *keys: str, **aggs: Column) -> DataFrame:
-    """Partial-then-final aggregate of the fact by its own keys: n = trees, plus ``aggs``."""
-    return fact.groupBy(*keys).agg(F.count("*").alias("n"), *[a.alias(k) for k, a in aggs.items()])
+def _per(trees: DataFrame, *keys: str, **aggs: Column) -> DataFrame:
+    """Partial-then-final aggregate of the fact or its summary by its own keys: n = trees, plus ``aggs``."""
+    return trees.groupBy(*keys).agg(count_trees(trees).alias("n"), *[a.alias(k) for k, a in aggs.items()])
 
 
 def _names(star: Star, dim: str) -> DataFrame:
@@ -67,7 +64,7 @@ def _attach(df: DataFrame, star: Star, dim: str, *columns: str) -> DataFrame:
 
 def trees_per_district(star: Star) -> DataFrame:
     """Report 2: trees in each district id, most first."""
-    return district_tree_report(_per(star.fact, "n_distrito"), star)
+    return district_tree_report(_per(star.counted(), "n_distrito"), star)
 
 
 def district_tree_report(counts: DataFrame, star: Star) -> DataFrame:
@@ -85,7 +82,7 @@ def district_tree_report(counts: DataFrame, star: Star) -> DataFrame:
 
 def top_neighbourhoods(star: Star, k: int = 10) -> DataFrame:
     """Report 4: the ``k`` neighbourhood names with most trees."""
-    counts = _attach(_per(star.fact.filter(F.col("n_barrio").isNotNull()), "n_barrio"), star, "neighbourhood", "nombre_barrio")
+    counts = _attach(_per(star.counted().filter(F.col("n_barrio").isNotNull()), "n_barrio"), star, "neighbourhood", "nombre_barrio")
     return (
         counts.groupBy("nombre_barrio")
         .agg(F.sum("n").alias("num_arboles"))
@@ -96,7 +93,7 @@ def top_neighbourhoods(star: Star, k: int = 10) -> DataFrame:
 
 def top_parks(star: Star, k: int = 10) -> DataFrame:
     """Report 5: the ``k`` park names with most trees; unnamed parks form one group."""
-    counts = _attach(_per(star.fact.filter(F.col("n_parque").isNotNull()), "n_parque"), star, "park", "nombre_parque")
+    counts = _attach(_per(star.counted().filter(F.col("n_parque").isNotNull()), "n_parque"), star, "park", "nombre_parque")
     return (
         counts.groupBy("nombre_parque")
         .agg(F.sum("n").alias("num_arboles"))
@@ -108,7 +105,7 @@ def top_parks(star: Star, k: int = 10) -> DataFrame:
 def park_density(star: Star, min_trees: int = 50, k: int = 15) -> DataFrame:
     """Report 22: trees per hectare of parks with a known positive area and at least ``min_trees``."""
     parks = star.parks.filter(F.col("dimension_ha") > 0)
-    counts = _per(star.fact.filter(F.col("n_parque").isNotNull()), "n_parque")
+    counts = _per(star.counted().filter(F.col("n_parque").isNotNull()), "n_parque")
     joined = counts.join(parks.select(F.col("num_parque").alias("n_parque"), "nombre_parque", "dimension_ha"), "n_parque")
     return (
         joined.groupBy("nombre_parque", "dimension_ha")
@@ -125,7 +122,7 @@ def park_density(star: Star, min_trees: int = 50, k: int = 15) -> DataFrame:
 
 def trees_per_1000_residents(star: Star) -> DataFrame:
     """Report 23: 1000 x trees / population, for districts with a positive population."""
-    counts = _per(star.fact, "n_distrito")
+    counts = _per(star.counted(), "n_distrito")
     districts = star.districts.filter(F.col("poblacion") > 0)
     joined = counts.join(
         districts.select(F.col("num_distrito").alias("n_distrito"), "nombre_distrito", "poblacion"), "n_distrito"
@@ -143,7 +140,7 @@ def trees_per_1000_residents(star: Star) -> DataFrame:
 
 def trees_per_km2(star: Star) -> DataFrame:
     """Report 24: trees / area in km2, for districts with a positive area (as loaded, two places)."""
-    counts = _per(star.fact, "n_distrito")
+    counts = _per(star.counted(), "n_distrito")
     districts = star.districts.filter(F.col("superficie_km2") > 0)
     joined = counts.join(
         districts.select(F.col("num_distrito").alias("n_distrito"), "nombre_distrito", "superficie_km2"), "n_distrito"
@@ -187,13 +184,14 @@ def tallest_trees(star: Star, k: int = 10) -> DataFrame:
 
 def district_mean_size(star: Star) -> DataFrame:
     """Report 3: per district id, all trees and the mean height and girth of the measured ones."""
+    trees = star.counted()
     sums = _per(
-        star.fact,
+        trees,
         "n_distrito",
-        h_sum=F.sum("altura"),
-        h_n=F.count("altura"),
-        g_sum=F.sum("perimetro"),
-        g_n=F.count("perimetro"),
+        h_sum=total(trees, "altura"),
+        h_n=count_known(trees, "altura"),
+        g_sum=total(trees, "perimetro"),
+        g_n=count_known(trees, "perimetro"),
     )
     return (
         _attach(sums, star, "district", "nombre_distrito")
@@ -210,7 +208,7 @@ def district_mean_size(star: Star) -> DataFrame:
 
 def height_bands_by_district(star: Star) -> DataFrame:
     """Report 8: trees per district name and height band; unmeasured trees are ``SIN_DATO``."""
-    banded = _per(star.fact.withColumn("categoria_altura", m.height_band("altura")), "n_distrito", "categoria_altura")
+    banded = _per(with_band(star.counted()), "n_distrito", "categoria_altura")
     return (
         _attach(banded, star, "district", "nombre_distrito")
         .groupBy("nombre_distrito", "categoria_altura")
@@ -227,9 +225,7 @@ def band_leaders(star: Star) -> DataFrame:
     """
     tallest = HEIGHT_BANDS[-1]
     banded = _per(
-        star.fact.filter(F.col("n_barrio").isNotNull()).withColumn(
-            "categoria_altura", m.height_band("altura", null_label=tallest)
-        ),
+        with_band(star.counted().filter(F.col("n_barrio").isNotNull()), null_label=tallest),
         "n_barrio",
         "categoria_altura",
     )
@@ -258,11 +254,12 @@ def band_leaders(star: Star) -> DataFrame:
 
 
 def _species_mean(star: Star, measure: str, count_name: str, mean_name: str, min_trees: int, k: int) -> DataFrame:
-    sums = _per(star.fact.filter(F.col(measure).isNotNull()), "cod_especie", s=F.sum(measure))
+    trees = star.counted()
+    sums = _per(trees, "cod_especie", s=total(trees, measure), c=count_known(trees, measure)).filter("c > 0")
     return (
         _attach(sums, star, "species", "nombre_comun", "nombre_cientifico")
         .groupBy("nombre_comun", "nombre_cientifico")
-        .agg(F.sum("n").alias(count_name), F.sum("s").alias("s"))
+        .agg(F.sum("c").alias(count_name), F.sum("s").alias("s"))
         .filter(F.col(count_name) >= min_trees)
         .select(
             "nombre_comun",
@@ -294,7 +291,7 @@ def dominant_species(star: Star) -> DataFrame:
     Counts by (district id, species code), ranks within the district (ties
     to the lower code) and only then attaches the names.
     """
-    counts = _per(star.fact, "n_distrito", "cod_especie")
+    counts = _per(star.counted(), "n_distrito", "cod_especie")
     by_district = Window.partitionBy("n_distrito")
     leaders = (
         counts.withColumn("total", F.sum("n").over(by_district))
@@ -314,7 +311,7 @@ def dominant_species(star: Star) -> DataFrame:
 
 def species_richness(star: Star) -> DataFrame:
     """Report 17: per district name, trees and the exact number of distinct species codes."""
-    pairs = _attach(_per(star.fact, "n_distrito", "cod_especie"), star, "district", "nombre_distrito")
+    pairs = _attach(_per(star.counted(), "n_distrito", "cod_especie"), star, "district", "nombre_distrito")
     return (
         pairs.groupBy("nombre_distrito")
         .agg(F.sum("n").alias("total_arboles"), F.countDistinct("cod_especie").alias("especies_distintas"))
@@ -324,7 +321,7 @@ def species_richness(star: Star) -> DataFrame:
 
 def leaf_type_mix(star: Star) -> DataFrame:
     """Report 20: each leaf type's share of a district name's trees; a null leaf type is its own group."""
-    pairs = _per(star.fact, "n_distrito", "cod_especie")
+    pairs = _per(star.counted(), "n_distrito", "cod_especie")
     named = _attach(_attach(pairs, star, "district", "nombre_distrito"), star, "species", "tipo_hoja")
     grouped = named.groupBy("nombre_distrito", "tipo_hoja").agg(F.sum("n").alias("num_arboles"))
     return grouped.withColumn(
@@ -336,9 +333,9 @@ def leaf_type_mix(star: Star) -> DataFrame:
 # --- Safety and maintenance ----------------------------------------------------------
 
 
-def risk_counts(fact: DataFrame) -> DataFrame:
+def risk_counts(trees: DataFrame) -> DataFrame:
     """Per ``n_distrito``, the trees ``n`` and those at high fall risk ``h``."""
-    return _per(fact, "n_distrito", h=_count_if(F.col("riesgo_caida") == HIGH_RISK))
+    return _per(trees, "n_distrito", h=count_trees(trees, F.col("riesgo_caida") == HIGH_RISK))
 
 
 def _risk_by_district_name(counts: DataFrame, star: Star) -> DataFrame:
@@ -354,7 +351,7 @@ def high_risk_by_district(star: Star) -> DataFrame:
 
     The share is over all trees, including those with no risk recorded.
     """
-    return district_risk_report(risk_counts(star.fact), star)
+    return district_risk_report(risk_counts(star.counted()), star)
 
 
 def district_risk_report(counts: DataFrame, star: Star) -> DataFrame:
@@ -374,7 +371,7 @@ def districts_above_city_risk(star: Star) -> DataFrame:
     totals are summed from the per-name counts, one row per district name,
     so the fact is scanned once.
     """
-    per_name = _risk_by_district_name(risk_counts(star.fact), star)
+    per_name = _risk_by_district_name(risk_counts(star.counted()), star)
     city = per_name.agg(F.sum("total_arboles").alias("city_n"), F.sum("num_riesgo_alto").alias("city_h"))
     wide = "decimal(20,0)"
     return (
@@ -431,19 +428,14 @@ def park_maintenance_cost(star: Star, k: int = 10) -> DataFrame:
     Total upkeep counts a missing cost as 0; the mean skips missing costs
     and is null when a group has none.  No minimum size.
     """
-    sums = _per(
-        star.fact.filter(F.col("n_parque").isNotNull()),
-        "n_parque",
-        total=F.sum(F.coalesce(F.col("coste_mantenimiento"), F.lit(0))),
-        s=F.sum("coste_mantenimiento"),
-        c=F.count("coste_mantenimiento"),
-    )
+    trees = star.counted().filter(F.col("n_parque").isNotNull())
+    sums = _per(trees, "n_parque", s=total(trees, "coste"), c=count_known(trees, "coste"))
     return (
         _attach(sums, star, "park", "nombre_parque")
         .groupBy("nombre_parque")
         .agg(
             F.sum("n").alias("total_arboles"),
-            F.sum("total").cast(TOTAL_MONEY).alias("coste_total"),
+            F.coalesce(F.sum("s"), F.lit(0)).cast(TOTAL_MONEY).alias("coste_total"),
             F.sum("s").alias("s"),
             F.sum("c").alias("c"),
         )
@@ -460,7 +452,8 @@ def park_maintenance_cost(star: Star, k: int = 10) -> DataFrame:
 
 def riskiest_species(star: Star, min_trees: int = 80, k: int = 15) -> DataFrame:
     """Report 21: species names with the highest high-risk share, among those with ``min_trees`` trees."""
-    counts = _per(star.fact, "cod_especie", h=_count_if(F.col("riesgo_caida") == HIGH_RISK))
+    trees = star.counted()
+    counts = _per(trees, "cod_especie", h=count_trees(trees, F.col("riesgo_caida") == HIGH_RISK))
     named = _attach(counts, star, "species", "nombre_comun", "nombre_cientifico")
     return (
         named.groupBy("nombre_comun", "nombre_cientifico")
@@ -478,7 +471,7 @@ def riskiest_species(star: Star, min_trees: int = 80, k: int = 15) -> DataFrame:
 def top_allergenic_species(star: Star, level: int = 3, k: int = 10) -> DataFrame:
     """Report 13: the ``k`` most numerous species names at allergen level ``level`` exactly."""
     species = star.species.filter(F.col("nivel_alergenico") == level)
-    counts = _per(star.fact, "cod_especie")
+    counts = _per(star.counted(), "cod_especie")
     named = counts.join(
         species.select(
             F.col("codigo_especie").alias("cod_especie"), "nombre_comun", "nombre_cientifico", "nivel_alergenico"
@@ -496,7 +489,7 @@ def top_allergenic_species(star: Star, level: int = 3, k: int = 10) -> DataFrame
 def top_toxic_species(star: Star, k: int = 10) -> DataFrame:
     """Report 16: the ``k`` most numerous species names toxic to pets."""
     species = star.species.filter(F.col("toxicidad_mascotas") == TOXIC)
-    counts = _per(star.fact, "cod_especie")
+    counts = _per(star.counted(), "cod_especie")
     named = counts.join(
         species.select(F.col("codigo_especie").alias("cod_especie"), "nombre_comun", "nombre_cientifico"),
         "cod_especie",
@@ -510,7 +503,7 @@ def top_toxic_species(star: Star, k: int = 10) -> DataFrame:
 
 
 def _park_share(star: Star, species_pred: Column, hits: str, pct: str, min_trees: int, k: int) -> DataFrame:
-    pairs = _per(star.fact.filter(F.col("n_parque").isNotNull()), "n_parque", "cod_especie")
+    pairs = _per(star.counted().filter(F.col("n_parque").isNotNull()), "n_parque", "cod_especie")
     species = star.species.select(F.col("codigo_especie").alias("cod_especie"), species_pred.alias("_hit"))
     named = _attach(pairs.join(species, "cod_especie"), star, "park", "nombre_parque")
     return (

@@ -36,6 +36,7 @@ from arboreal.plans.jobs import (
 from arboreal.plans.nightly import REPORT_CHANGES, TREE_CHANGES, NightlyInventory
 from arboreal.plans.risk_model import estimate_fall_risk
 from arboreal.plans.star import load_folder, star_from_folder
+from arboreal.plans.summary import inventory_cube, summarise
 from arboreal.schema import (
     CORRECTION_SCHEMA,
     DIM_DISTRICT,
@@ -365,6 +366,11 @@ def run_preview_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.preview_tables(star_from_folder(spark, source_dir))
 
 
+def run_inventory_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numbers and sums of the trees for every combination of district, species, height band and fall risk."""
+    return inventory_cube(summarise(star_from_folder(spark, source_dir).fact))
+
+
 # --- Jobs that write -----------------------------------------------------------------------
 
 

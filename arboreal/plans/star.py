@@ -26,13 +26,18 @@ from arboreal.sources.raw import RawInputs, read_inputs
 
 @dataclass(frozen=True)
 class Star:
-    """The tree fact and its four dimensions."""
+    """The tree fact and its four dimensions, and the fact's summary once it was made."""
 
     fact: DataFrame
     species: DataFrame
     districts: DataFrame
     neighbourhoods: DataFrame
     parks: DataFrame
+    summary: DataFrame | None = None
+
+    def counted(self) -> DataFrame:
+        """What reports without single trees read: the summary if there is one, else the fact."""
+        return self.fact if self.summary is None else self.summary
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -47,7 +52,7 @@ class Star:
         return Dimensions(self.species, self.districts, self.neighbourhoods, self.parks)
 
     def with_fact(self, fact: DataFrame) -> Star:
-        return replace(self, fact=fact)
+        return replace(self, fact=fact, summary=None)
 
 
 @dataclass(frozen=True)
