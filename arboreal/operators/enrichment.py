@@ -13,6 +13,7 @@ is a column expression, so enrichment is one narrow pass over each table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from arboreal.functions.measures import utc_day
 from arboreal.operators.sampling import unit_hash
 from arboreal.plans.star import Star
 from arboreal.schema import FACT_COLUMNS, FACT_SCHEMA, MONEY, PARK_AREA, SMALL_AREA
+from arboreal.sources.inventory import Dimensions
 
 # Trunk girth grows by about 2.5 cm a year; height by about a third of a metre.
 GIRTH_CM_PER_YEAR = 2.5
@@ -163,3 +165,73 @@ def enrich_star(star: Star) -> Star:
         neighbourhoods=enrich_neighbourhoods(star.neighbourhoods, star.districts),
         parks=enrich_parks(star.parks, star.fact),
     )
+
+
+# --- Completed reference tables ---------------------------------------------------------
+
+# Members that stand for "unassigned": they have no area or residents to complete.
+UNASSIGNED_DISTRICT, UNASSIGNED_NEIGHBOURHOOD = 99, 992
+
+
+@dataclass(frozen=True)
+class Completed:
+    """A dimension before and after its missing attributes were generated."""
+
+    table_name: str
+    key: str
+    attributes: tuple[str, ...]
+    loaded: DataFrame
+    completed: DataFrame
+
+    def values(self) -> DataFrame:
+        """(table_name, row_key, attribute, valor, generado), one row per member and attribute."""
+        before = self.loaded.select(self.key, *[F.col(a).isNull().alias(f"_{a}") for a in self.attributes])
+        each = [
+            F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("valor"), (F.col(f"_{a}") & F.col(a).isNotNull()).alias("generado"))
+            for a in self.attributes
+        ]
+        rows = self.completed.join(before, self.key).select(F.col(self.key).cast("string").alias("row_key"), F.explode(F.array(*each)).alias("v"))
+        return rows.select(F.lit(self.table_name).alias("table_name"), "row_key", "v.*")
+
+
+def _filled(table: DataFrame, key: str, estimates: dict[str, tuple[Column, int]], unassigned: int | None = None) -> DataFrame:
+    """Fills null numbers by their estimate, else by the table's median, else by a given number; all above zero."""
+    names = list(estimates)
+    medians = table.agg(*[F.median(F.when(F.col(c) > 0, F.col(c))).alias(f"_{c}") for c in names])
+    columns = {}
+    for c, (estimate, otherwise) in estimates.items():
+        kind = table.schema[c].dataType
+        guesses = [F.when(g.cast(kind) > 0, g.cast(kind)) for g in (estimate, F.col(f"_{c}"), F.lit(otherwise))]
+        guess = F.coalesce(*guesses)
+        if unassigned is not None:
+            guess = F.when(F.col(key) != unassigned, guess)
+        columns[c] = F.coalesce(F.col(c), guess).cast(kind)
+    # One row of medians.
+    return table.crossJoin(F.broadcast(medians)).withColumns(columns).drop(*[f"_{c}" for c in names])
+
+
+def complete_dimensions(dims: Dimensions) -> list[Completed]:
+    """The four reference tables with every attribute filled that the sources lack.
+
+    A neighbourhood gets an equal share of its district's area and residents,
+    a district the sum of its neighbourhoods, a park the median area.  Where
+    that gives nothing above zero, the median of the table is taken.  Loaded
+    values stay, also zeros, and so do the nulls of the unassigned district
+    and neighbourhood.
+    """
+    size = ("superficie_km2", "poblacion")
+
+    def estimated(table: DataFrame, enriched: DataFrame, key: str, unassigned: int) -> DataFrame:
+        guesses = enriched.select(key, *[F.col(c).alias(f"_guess_{c}") for c in size])
+        known = table.join(guesses, key)
+        return _filled(known, key, {"superficie_km2": (F.col("_guess_superficie_km2"), 1), "poblacion": (F.col("_guess_poblacion"), 1000)}, unassigned).select(*table.columns)
+
+    districts = estimated(dims.districts, enrich_districts(dims.districts, dims.neighbourhoods), "num_distrito", UNASSIGNED_DISTRICT)
+    neighbourhoods = estimated(dims.neighbourhoods, enrich_neighbourhoods(dims.neighbourhoods, dims.districts), "num_barrio", UNASSIGNED_NEIGHBOURHOOD)
+    parks = _filled(dims.parks, "num_parque", {"dimension_ha": (F.lit(None), 1)})
+    return [
+        Completed("especie", "codigo_especie", ("polinizacion", "nivel_alergenico", "toxicidad_mascotas", "tipo_hoja"), dims.species, enrich_species(dims.species)),
+        Completed("distrito", "num_distrito", size, dims.districts, districts),
+        Completed("barrio", "num_barrio", size, dims.neighbourhoods, neighbourhoods),
+        Completed("parque", "num_parque", ("dimension_ha",), dims.parks, parks),
+    ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from arboreal.functions import measures as m
 from arboreal.plans.star import Star
+from arboreal.plans.summary import count_trees
 from arboreal.schema import MEAN, RATE, TOTAL_MONEY
 
 HIGH_RISK = "ALTO"
@@ -203,3 +204,39 @@ def preview_tables(star: Star, n: int = 20) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def pest_exposure(star: Star) -> DataFrame:
+    """What a pest of each tree genus would hit: its share of the city, and of the district that depends on it most.
+
+    The genus is the first word of the scientific name.  Trees without one
+    give no row but count in all totals.  Shares are compared exactly before
+    rounding; ties go to the lower district id.
+    """
+    trees = star.counted()
+    counts = trees.groupBy("n_distrito", "cod_especie").agg(count_trees(trees).alias("n"))
+    genus = F.upper(F.regexp_extract("nombre_cientifico", r"^\s*(\S+)", 1))
+    species = star.species.select(F.col("codigo_especie").alias("cod_especie"), F.when(genus != "", genus).alias("genero"))
+    named = counts.join(species, "cod_especie", "left")
+    totals = named.groupBy("n_distrito").agg(F.sum("n").alias("total"))
+    city = totals.agg(F.sum("total").alias("city"))
+    per_genus = named.where("genero is not null").groupBy("genero").agg(F.countDistinct("cod_especie").alias("num_especies"), F.sum("n").alias("num_arboles"))
+    shares = named.where("genero is not null").groupBy("genero", "n_distrito").agg(F.sum("n").alias("n")).join(totals, "n_distrito")
+    # Twenty decimal places tell any two different shares of up to ten billion trees apart.
+    share = (F.col("n").cast("decimal(18,0)") / F.col("total").cast("decimal(19,0)")).alias("share")
+    most = F.max_by(F.struct("n_distrito", "n", "total"), F.struct(share, -F.col("n_distrito"))).alias("most")
+    districts = star.districts.select(F.col("num_distrito"), "nombre_distrito")
+    return (
+        per_genus.join(shares.groupBy("genero").agg(most), "genero")
+        .crossJoin(F.broadcast(city))
+        .select(
+            "genero",
+            "num_especies",
+            "num_arboles",
+            m.percent_of("num_arboles", "city").alias("pct_ciudad"),
+            F.col("most.n_distrito").alias("num_distrito"),
+            m.percent_of("most.n", "most.total").alias("pct_distrito"),
+        )
+        .join(districts, "num_distrito")
+        .select("genero", "num_especies", "num_arboles", "pct_ciudad", "num_distrito", "nombre_distrito", "pct_distrito")
+    )

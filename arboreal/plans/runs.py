@@ -9,7 +9,9 @@ session's shared work folder (see ``arboreal.storage``).
 
 from __future__ import annotations
 
+import functools
 import uuid
+from dataclasses import replace
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from arboreal.operators import cleaning, quality
 from arboreal.operators.corrections import apply_corrections
-from arboreal.operators.enrichment import enrich_star
+from arboreal.operators.enrichment import complete_dimensions, enrich_star
 from arboreal.operators.sampling import sample_inventory
 from arboreal.operators.versions import tree_history
 from arboreal.functions.sql_functions import repaired_through_sql
@@ -529,6 +531,15 @@ def run_enrich_artificial_attributes(spark: SparkSession, source_dir: str) -> Da
     return enrich_star(star_from_folder(spark, source_dir)).fact
 
 
+def run_enrich_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the four completed reference tables and returns every attribute, with whether it was generated."""
+    store = _fresh_store(spark, "enriched")
+    completed = complete_dimensions(load_folder(spark, source_dir).dimensions())
+    for table in completed:
+        store.publish(table.table_name, table.completed)
+    return functools.reduce(DataFrame.unionByName, [replace(t, completed=store.read(t.table_name)).values() for t in completed])
+
+
 def run_correction_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corrections set aside because their tree is not in the cleaned fact."""
     fact = star_from_folder(spark, source_dir).fact
@@ -558,6 +569,11 @@ def run_measure_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.measure_outliers(star_from_folder(spark, source_dir).fact)
 
 
+def run_pest_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tree genus's share of the city and of the district that depends on it most."""
+    return profiles.pest_exposure(star_from_folder(spark, source_dir))
+
+
 def run_species_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per species, the high fall-risk share of the cleaned fact at every quarter end of the feed."""
     dims = load_folder(spark, source_dir).dimensions()

@@ -13,14 +13,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from arboreal.schema import FACT_COLUMNS, FACT_SCHEMA, STAR_SCHEMAS
 
 CLUSTER_KEYS = ("n_distrito", "n_barrio", "n_parque", "cod_especie")
+_PLACE = "_place"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -89,22 +92,46 @@ def back_up_once(fact: DataFrame, path: str) -> str:
         attempt += 1
 
 
+def _interleaved_place(fact: DataFrame, keys: Sequence[str], bits: int = 4) -> Column:
+    """A number that lies close for rows that are close in every one of ``keys``.
+
+    Each key is cut into 2^bits ranges with about as many trees each; the
+    bits of the ranges' numbers are interleaved, the highest first.
+    """
+    # Seven characters keep the order of texts and fit a whole number.
+    number = {
+        k: F.conv(F.rpad(F.hex(F.substring(k, 1, 7)), 14, "0"), 16, 10).cast("bigint") if isinstance(fact.schema[k].dataType, StringType) else F.col(k)
+        for k in keys
+    }
+    shares = [i / 2**bits for i in range(1, 2**bits)]
+    limits = fact.agg(*[F.percentile_approx(n, shares, 1000).alias(k) for k, n in number.items()]).first()
+    place = F.lit(0)
+    for i, k in enumerate(keys):
+        within = sum((F.coalesce((number[k] > limit).cast("int"), F.lit(0)) for limit in limits[k] or []), F.lit(0))
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(within, bit).bitwiseAND(F.lit(1)), bit * len(keys) + i)
+    return place
+
+
 def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Writes the fact laid out for access by district, neighbourhood, park and species.
 
     Files are split into one folder per district, so a district filter reads
-    only its folder; within files rows are ordered by the four dimension
-    keys, so Parquet row-group statistics let a filter on any of them skip
-    unrelated row groups.  Rows are range-partitioned on all four keys, so a
-    district holding a third of the trees is still written by many tasks.
+    only its folder.  Within it, trees that are close in neighbourhood, park
+    and species at once lie together, so each file and row group spans few
+    values of every key and a filter on any of them skips the others.  Rows
+    are range-partitioned on this order, so a district holding a third of the
+    trees is still written by many tasks.
     Returns the written fact read back, columns in their usual order.
     """
     spark = fact.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(k).asc_nulls_last() for k in CLUSTER_KEYS]
+    order = [F.col("n_distrito").asc_nulls_last(), F.col(_PLACE), *[F.col(k).asc_nulls_last() for k in (*CLUSTER_KEYS[1:], "cod_num")]]
     (
-        fact.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        fact.withColumn(_PLACE, _interleaved_place(fact, CLUSTER_KEYS[1:]))
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .drop(_PLACE)
         .write.mode("errorifexists")
         .partitionBy("n_distrito")
         .parquet(path)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import random
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +67,17 @@ def test_clustered_layout_splits_by_district_and_orders_rows(spark, scratch):
     assert "PartitionFilters: [isnotnull(n_distrito" in plan and "= 2)]" in plan
 
 
+def test_a_filter_on_any_key_skips_half_the_files(spark, scratch):
+    rng = random.Random(1)
+    rows = [tree(i, n_distrito=rng.choice([1, 1, 2]), n_barrio=rng.randrange(40), n_parque=rng.choice([None, *range(60)]), cod_especie=f"ESP{rng.randrange(80):04d}") for i in range(6000)]
+    write_clustered_fact(facts(spark, rows), f"{scratch}/clustered", partitions=128)
+    files = [pq.read_metadata(f).row_group(0) for f in glob.glob(f"{scratch}/clustered/*/*.parquet")]
+    for key, value in (("n_barrio", 17), ("n_parque", 31), ("cod_especie", "ESP0042")):
+        spans = [c.statistics for f in files for c in (f.column(i) for i in range(f.num_columns)) if c.path_in_schema == key]
+        opened = sum(s.has_min_max and s.min <= value <= s.max for s in spans)
+        assert opened <= len(files) / 2, (key, opened, len(files))
+
+
 def test_rebuild_publishes_every_table_and_reruns_the_same(spark, scratch, odd):
     store = _store(spark, scratch)
     raw = read_inputs(spark, odd)
