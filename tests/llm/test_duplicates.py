@@ -12,7 +12,7 @@ import xxhash
 from arboreal.llm import simhash
 from arboreal.llm.components import connected_components
 from arboreal.llm.line_dedup import drop_repeated_lines
-from arboreal.llm.vector_duplicates import link_vectors
+from arboreal.llm.vector_duplicates import cell_count, link_vectors, probe_count
 
 
 def groups(nodes, links):
@@ -84,6 +84,25 @@ def test_vector_links(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_links_near_the_threshold_are_found_and_counted_at_both_ends(spark):
+    rng = np.random.default_rng(4)
+    a, across = rng.standard_normal((2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    across -= (across * a).sum(axis=1, keepdims=True) * a
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    vectors = np.concatenate([a, 0.905 * a + np.sqrt(1 - 0.905**2) * across])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(table).collect()}
+    linked = [i for i in range(3000) if found[i] == (1, i)]
+    assert len(linked) >= 0.99 * 3000
+    assert all(found[i + 3000] == ((1, i) if found[i][0] else (0, i + 3000)) for i in range(3000))
+
+
+def test_the_share_of_compared_pairs_falls_with_size():
+    shares = [probe_count(64, cell_count(n), 0.9) / cell_count(n) for n in (10**3, 10**4, 10**5, 10**6)]
+    assert shares == sorted(shares, reverse=True) and shares[-1] < shares[0] / 5
+
+
 def slow_line_dedup(rows):
     seen, out = [], {}
     for doc, text in sorted((r for r in rows if r[0] is not None and r[1] is not None), key=lambda r: r[0]):
