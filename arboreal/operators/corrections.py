@@ -28,7 +28,7 @@ class CorrectionResult:
     orphans: DataFrame
 
 
-def _usable_value(column: str) -> tuple[Column, Column]:
+def usable_value(column: str) -> tuple[Column, Column]:
     """(usable, conformed value) of a correction field."""
     c = F.col(column)
     if column == "riesgo_caida":
@@ -51,7 +51,7 @@ def latest_field_values(corrections: DataFrame) -> DataFrame:
     """
     aggs = []
     for column in CORRECTABLE_COLUMNS:
-        usable, value = _usable_value(column)
+        usable, value = usable_value(column)
         aggs.append(
             F.max(F.when(F.coalesce(usable, F.lit(False)), F.struct(F.col("corregido_en").alias("t"), value.alias("v")))).alias(
                 f"_new_{column}"

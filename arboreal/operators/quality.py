@@ -189,23 +189,13 @@ def tree_record_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
     return row_level.unionByName(foreign_key_violations(records, raw))
 
 
-CHECKS = {
-    "check_not_null": check_not_null,
-    "check_primary_keys": check_primary_keys,
-    "check_foreign_keys": check_foreign_keys,
-    "check_ranges": check_ranges,
-    "check_enums": check_enums,
-    "check_types": check_types,
-}
-
-
 def validate_star(raw: RawInputs) -> DataFrame:
-    """Every violation of every check over all raw inputs, each row once."""
-    checks = [fn(raw) for fn in CHECKS.values()]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.distinct()
+    """Every violation of every check over all raw inputs, each row once.
+
+    The rules on single rows are checked together, in one pass over each table.
+    """
+    row_rules = _rows(raw, lambda t: not_null_rules(t) + range_rules(t) + enum_rules(t) + type_rules(t))
+    return row_rules.unionByName(foreign_key_violations(raw.trees, raw)).unionByName(check_primary_keys(raw)).distinct()
 
 
 def quarantine_summary(violations: DataFrame) -> DataFrame:

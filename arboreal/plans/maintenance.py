@@ -1,4 +1,4 @@
-"""Pruning backlog: trees that need pruning and have waited too long for it.
+"""Work for the field teams: overdue pruning, doubtful measures, and what to plant for dead trees.
 
 A tree is in the backlog when its record says it needs pruning and its last
 pruning happened more than ``years`` years before the day of that record's
@@ -9,7 +9,7 @@ same backlog.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arboreal.functions.measures import utc_day
@@ -128,3 +128,36 @@ def measure_outliers(fact: DataFrame, min_values: int = 50) -> DataFrame:
     outside = (F.col("valor") < F.col("limite_inferior")) | (F.col("valor") > F.col("limite_superior"))
     found = values.join(limits, ["cod_especie", "measure"]).where(outside)
     return found.select("cod_num", "cod_especie", "measure", "valor", "limite_inferior", "limite_superior")
+
+
+def plan_replanting(star: Star) -> DataFrame:
+    """Which species replace each district's dead trees, so that the mix of species evens out.
+
+    Each new tree goes to the suitable species with the fewest trees in the
+    district, new ones included, ties to the lower code.  Suitable are species
+    that are hardly allergenic and not known to be toxic to pets, also those
+    that the district lacks.  The result of this filling up is computed at
+    once: the scarcest species all reach the same number, and what is left
+    over goes to the lowest codes among them.
+    """
+    dead = F.col("estado_sanitario") == "SECO"
+    counts = star.fact.groupBy("n_distrito", "cod_especie").agg(F.count_if(dead).alias("dead"), F.count_if(~F.coalesce(dead, F.lit(False))).alias("num_vivos"))
+    districts = counts.groupBy("n_distrito").agg(F.sum("dead").alias("dead")).where("dead > 0")
+    suitable = star.species.where("nivel_alergenico in (0, 1) and toxicidad_mascotas = 'NO_REPORTADO'").select(F.col("codigo_especie").alias("cod_especie"), "nombre_comun")
+    # One row per district and suitable species: both tables are short and don't grow with the trees.
+    pairs = districts.crossJoin(suitable).join(counts.select("n_distrito", "cod_especie", "num_vivos"), ["n_distrito", "cod_especie"], "left").na.fill(0, ["num_vivos"])
+    scarcest = Window.partitionBy("n_distrito").orderBy("num_vivos", "cod_especie")
+    filled = pairs.withColumns({"place": F.row_number().over(scarcest), "living": F.sum("num_vivos").over(scarcest.rowsBetween(Window.unboundedPreceding, 0))})
+    # As long as raising all scarcer species to this one's number takes no more trees than there are.
+    filled = filled.where(F.col("place") * F.col("num_vivos") - F.col("living") <= F.col("dead"))
+    together = Window.partitionBy("n_distrito")
+    filled = filled.withColumns({"species": F.count("*").over(together), "trees": F.col("dead") + F.sum("num_vivos").over(together)})
+    left_over = F.row_number().over(together.orderBy("cod_especie")) <= F.col("trees") % F.col("species")
+    planted = F.floor(F.col("trees") / F.col("species")) - F.col("num_vivos") + left_over.cast("int")
+    names = star.districts.select(F.col("num_distrito").alias("n_distrito"), "nombre_distrito")
+    return (
+        filled.withColumn("num_plantar", planted.cast("bigint"))
+        .where("num_plantar > 0")
+        .join(names, "n_distrito")
+        .select(F.col("n_distrito").alias("num_distrito"), "nombre_distrito", F.col("cod_especie").alias("codigo_especie"), "nombre_comun", "num_vivos", "num_plantar")
+    )

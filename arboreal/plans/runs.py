@@ -24,7 +24,7 @@ from arboreal.operators.enrichment import complete_dimensions, enrich_star
 from arboreal.operators.sampling import sample_inventory
 from arboreal.operators.versions import tree_history
 from arboreal.functions.sql_functions import repaired_through_sql
-from arboreal.plans import history, maintenance, profiles, reports
+from arboreal.plans import accounting, history, maintenance, profiles, reports
 from arboreal.plans.jobs import (
     clean_and_publish,
     publish_corrections,
@@ -569,6 +569,24 @@ def run_measure_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.measure_outliers(star_from_folder(spark, source_dir).fact)
 
 
+def run_plan_replanting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The species to plant in each district for its dead trees."""
+    return maintenance.plan_replanting(star_from_folder(spark, source_dir))
+
+
+def run_delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every delivered tree record, by month; fails if any is unaccounted for."""
+    trees, loaded = read_raw(spark, source_dir, RAW_TREES), load_folder(spark, source_dir)
+    result = _fresh_store(spark, "reconciliation").publish("delivery_reconciliation", accounting.delivery_reconciliation(trees, loaded.dimensions()))
+    accounting.require_balance(result, trees.count(), loaded.star().fact.count())
+    return result
+
+
+def run_correction_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every value that the field teams corrected."""
+    return accounting.correction_outcomes(star_from_folder(spark, source_dir).fact, read_corrections(spark, source_dir))
+
+
 def run_pest_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each tree genus's share of the city and of the district that depends on it most."""
     return profiles.pest_exposure(star_from_folder(spark, source_dir))

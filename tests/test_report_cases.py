@@ -123,3 +123,38 @@ def test_species_namesakes_merge_in_toxic_report(spark):
     trees = [tree(1, cod_especie="A1"), tree(2, cod_especie="C3"), tree(3, cod_especie="B2")]
     rows = reports.top_toxic_species(star_of(spark, trees, species=SPECIES)).collect()
     assert [(r.nombre_comun, r.num_arboles) for r in rows] == [("Acacia", 2)]
+
+
+PARKS = [(1, "NORTE", dec(2)), (2, "NORTE", dec(2)), (3, None, dec(0)), (4, None, dec(3)), (5, "SUR", None)]
+
+
+def test_groups_by_name_merge_namesakes_and_missing_names(spark):
+    neighbourhoods = [(11, "SOL", None, None), (12, "SOL", None, None), (13, "ARCO", None, None)]
+    trees = [tree(i, n_parque=p, n_barrio=b) for i, (p, b) in enumerate([(1, 11), (2, 12), (3, 13), (4, 13), (5, None), (None, 11)])]
+    star = star_of(spark, trees, neighbourhoods=neighbourhoods, parks=PARKS)
+    assert [tuple(r) for r in reports.top_neighbourhoods(star).collect()] == [("SOL", 3), ("ARCO", 2)]
+    assert [tuple(r) for r in reports.top_parks(star).collect()] == [("NORTE", 2), (None, 2), ("SUR", 1)]
+    density = [(r.nombre_parque, r.total_arboles, str(r.arboles_por_ha)) for r in reports.park_density(star, min_trees=1).collect()]
+    assert density == [("NORTE", 2, "1.00"), (None, 1, "0.33")]
+
+
+def test_means_skip_missing_measures(spark):
+    trees = [tree(1, altura=1, perimetro=None), tree(2, altura=1.01, perimetro=None), tree(3, altura=None, perimetro=None), tree(4, n_distrito=2, altura=None, perimetro=7)]
+    star = star_of(spark, trees, districts=[(1, "A", None, None), (2, "B", None, None)])
+    got = [(r.num_distrito, r.num_arboles, r.altura_media and str(r.altura_media), r.perimetro_medio and str(r.perimetro_medio)) for r in reports.district_mean_size(star).collect()]
+    assert got == [(1, 3, "1.01", None), (2, 1, None, "7.00")]
+
+
+def test_species_lists_merge_namesakes(spark):
+    trees = [tree(i, cod_especie=s, perimetro=g) for i, (s, g) in enumerate([("A1", 10), ("C3", 21), ("B2", 30), ("B2", None)])]
+    star = star_of(spark, trees, species=SPECIES)
+    assert [tuple(r) for r in reports.top_allergenic_species(star).collect()] == [("Acacia", "Acacia dealbata", 3, 2)]
+    thick = [(r.nombre_comun, r.n, str(r.perimetro_medio)) for r in reports.thickest_species(star, min_trees=1).collect()]
+    assert thick == [("Bonetero", 1, "30.00"), ("Acacia", 2, "15.50")]
+
+
+def test_share_of_toxic_trees_per_park(spark):
+    trees = [tree(i, n_parque=p, cod_especie=s) for i, (p, s) in enumerate([(1, "A1"), (2, "B2"), (2, "B2"), (4, "A1"), (5, "B2"), (None, "A1")])]
+    star = star_of(spark, trees, species=SPECIES, parks=PARKS)
+    got = [(r.nombre_parque, r.total_arboles, r.num_toxicos, str(r.pct_toxicos)) for r in reports.pet_toxic_parks(star, min_trees=1).collect()]
+    assert got == [(None, 1, 1, "100.00"), ("NORTE", 3, 1, "33.33"), ("SUR", 1, 0, "0.00")]
