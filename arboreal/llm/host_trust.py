@@ -65,6 +65,16 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), _CAPITALS, _CAPITALS.lower()), F.lit(""))
 
 
+def linked_host(link: Column) -> Column:
+    """The host that a link on a page leads to; empty if it stays on the page's own host.
+
+    Only a scheme with :// or a bare // at the start names a host: an address
+    may hold others further on, as redirects do.
+    """
+    host = F.regexp_extract(link, r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
+    return F.translate(host, _CAPITALS, _CAPITALS.lower())
+
+
 def path_of(url: Column) -> Column:
     """What follows the host up to ? or #; empty if there is no host part."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
@@ -85,7 +95,7 @@ def apply_rules(rules: Sequence[UrlRule]) -> tuple[Column, Column]:
 def host_edges(pages: DataFrame) -> DataFrame:
     """Edges between different hosts with the number of links: (src, dst, n), from columns host and html."""
     linked = pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("url"))
-    linked = linked.where(F.col("url").contains("://")).select("src", host_of(F.col("url")).alias("dst")).groupBy("src", "dst").count()
+    linked = linked.select("src", linked_host(F.col("url")).alias("dst")).where("dst <> ''").groupBy("src", "dst").count()
     names = pages.select("host").distinct()
     parent = names.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("dst"))
     both = parent.union(parent.select("dst", "src")).withColumn("count", F.lit(1).cast("long"))
