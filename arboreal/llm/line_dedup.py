@@ -148,6 +148,17 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     return marked.where(F.col("near") | (F.col("first") != at)).select("doc", "line_no")
 
 
+def _line_bits(lines: DataFrame) -> DataFrame:
+    """Each document's lines (doc, line_no) as bits, 64 to a number: (doc, bits).
+
+    Whether a line is among them is then looked up at once, however many there are.
+    """
+    word = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_no") % 64))
+    words = lines.groupBy("doc", F.shiftright("line_no", 6).alias("at")).agg(word.alias("word"))
+    found = words.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("at", "word"))).alias("found"), F.max("at").alias("last"))
+    return found.select("doc", F.transform(F.sequence(F.lit(0), F.col("last")), lambda k: F.try_element_at("found", k)).alias("bits"))
+
+
 def drop_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that match an earlier line of any document.
 
@@ -159,12 +170,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, id_
     an empty table gives none.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null and text is not null")
-    gone = repeated_lines(texts, similarity).groupBy("doc").agg(F.collect_set("line_no").alias("_gone"))
-    gone = cut(gone.withColumnRenamed("doc", "_doc"))
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(sized_broadcast(gone, BROADCAST_ROWS), F.col(id_col) == F.col("_doc"), "left")
-    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    gone = cut(_line_bits(repeated_lines(texts, similarity)))
+    # Packed into one column, the columns of ``docs`` can have any names.
+    rows = docs.select(F.col(id_col).alias("doc"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    kept = F.filter(F.split(F.col("row")[text_col], "\n"), lambda line, i: F.call_function("shiftright", F.coalesce(F.get("bits", F.floor(i / 64).cast("int")), F.lit(0).cast("long")), i % 64).bitwiseAND(1) == 0)
+    text = F.when(F.col("bits").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+    joined = rows.join(sized_broadcast(gone, BROADCAST_ROWS), "doc", "left")
+    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
