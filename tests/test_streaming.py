@@ -164,10 +164,10 @@ def test_alerts_do_not_depend_on_arrival(spark, scratch, seed):
         batch = facts(spark, [tree(t, cargado_en=time, riesgo_caida=risk, edad_arbol=30 if valid else 999) for t, time, risk, valid in arriving[at : at + size]])
         alerts.add(batch, dims)
         if at == size:
-            # A stop before the checkpoint repeats the batch.
-            given = alerts.alerts.rows().count()
+            # A stop before the checkpoint repeats the batch: no alert gets a further revision.
+            given = set(alerts.alerts.read().collect())
             alerts.add(batch, dims)
-            assert alerts.alerts.rows().count() == given
+            assert set(alerts.alerts.read().collect()) == given
     got = [(r.cod_num, r.cargado_en, r.riesgo_anterior) for r in alerts.read().collect()]
     assert len(got) == len(set(got)) and set(got) == _alerts_by_hand(rows)
 
