@@ -1,10 +1,17 @@
 """Byte-level BPE encoding and decoding as a tree reduction over each text.
 
-A long text is halved until its parts are short.  The parts are encoded on
-their own, and two neighbours are joined by encoding again only a window
-around their border.  The window grows until each end stands between a word
-character and a following blank: the split pattern always starts a new piece
-there, whatever surrounds it, so no token outside the window can change.
+A text is halved until its parts are short.  The parts are encoded on their
+own, and two neighbours are joined by encoding again only a window around
+their border.  The window grows until no token outside it can change:
+
+* Between pieces of the split pattern it ends where a new piece always
+  starts, whatever surrounds it: at a blank after a visible character, or at
+  a punctuation mark after a letter.
+* Inside one long piece, such as a paragraph without blanks, it ends where
+  the two tokens on either side stay apart when encoded together.  Merges
+  happen by rank alone, so tokens that stay apart from both neighbours are
+  those of the whole piece.
+
 Decoding cuts the ids the same way and concatenates bytes up the tree.
 """
 
@@ -12,10 +19,10 @@ from __future__ import annotations
 
 import base64
 import functools
-import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +33,10 @@ from arboreal.llm.common import map_texts, read_table, tokenizer_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters (or ids) that one leaf of the tree holds at most.
-LEAF = 16_384
+LEAF = 1_024
 
-_BORDER = re.compile(r"(?<=[^\W_])[ \n]")
+_BORDER = regex.compile(r"(?<=\S)[ \n]|(?<=\p{L})[!-/:-@、。，．！？；：]")
+_ONE_PIECE = regex.compile(r"\p{L}+|\p{N}+|\s+|[!-/:-@]+")
 
 
 @functools.cache
@@ -60,8 +68,27 @@ def _next_border(text: str, cut: int, high: int) -> int:
     return found.start() if found else high
 
 
+def _join_inside(encoder: tiktoken.Encoding, left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray | None:
+    """Joins two parts of one piece that reaches ``reach`` bytes to both sides, or None if that is too short."""
+
+    def merged(*tokens: np.ndarray) -> list[int]:
+        return encoder._encode_single_piece(encoder.decode_bytes(np.concatenate(tokens).tolist()))
+
+    k = 4
+    while k < min(len(left), len(right)):
+        if max(len(encoder.decode_bytes(x.tolist())) for x in (left[-k - 1 :], right[: k + 1])) > reach:
+            return None
+        window = np.array(merged(left[-k:], right[:k]), np.int32)
+        ends = (left[-k - 1 : -k], window[:1]), (window[-1:], right[k : k + 1])
+        if all(merged(a, b) == [a[0], b[0]] for a, b in ends):
+            return np.concatenate([left[:-k], window, right[k:]])
+        k *= 2
+    return None
+
+
 def encode(encoder: tiktoken.Encoding, text: str, leaf: int = LEAF) -> np.ndarray:
     """Token ids of ``text``, equal to encoding it in one go."""
+    near = leaf // 4
 
     def part(low: int, high: int) -> np.ndarray:
         if high - low <= leaf:
@@ -70,6 +97,11 @@ def encode(encoder: tiktoken.Encoding, text: str, leaf: int = LEAF) -> np.ndarra
         return join(part(low, middle), part(middle, high), low, middle, high)
 
     def join(left: np.ndarray, right: np.ndarray, low: int, middle: int, high: int) -> np.ndarray:
+        if _ONE_PIECE.fullmatch(text, middle - near, middle + near):
+            # The three characters at the far ends may belong to a contraction or another piece.
+            inside = _join_inside(encoder, left, right, near - 3)
+            if inside is not None:
+                return inside
         start = _last_border(text, low, middle)
         if start == middle:
             return np.concatenate([left, right])
@@ -92,8 +124,9 @@ def decode(encoder: tiktoken.Encoding, ids: np.ndarray, leaf: int = LEAF) -> byt
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's token ids and the bytes they decode to: (id, ids, decoded).
 
-    A null text counts as empty and gives no ids.  Repeated rows each give a
-    row, an empty table gives none, and other columns are not read.
+    A null text counts as empty and gives no ids.  A very long text costs time
+    in proportion to its length, with or without blanks.  Repeated rows each
+    give a row, an empty table gives none, and other columns are not read.
     """
 
     def work(texts: list[str | None]) -> list:

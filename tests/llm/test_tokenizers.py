@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import Counter
 
 import pytest
 
@@ -26,6 +28,40 @@ def test_tree_gives_the_ids_of_the_whole_text(leaf):
         assert bpe_codec.decode(encoder, ids, leaf) == text.encode()
 
 
+@pytest.mark.parametrize("leaf", [32, 64, 1_024])
+def test_parts_of_one_long_piece_are_joined(leaf):
+    encoder = bpe_codec.load_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    rng = random.Random(3)
+    for letters in ["abcdeinrst", "的一是不了人我在有他", "กขคงจฉชซฌญาิี", "0123456789", " \n\t", "-=", "'!", "the'restllv"]:
+        for _ in range(12):
+            text = "x's " + "".join(rng.choices(letters, k=rng.randint(leaf, 6 * leaf))) + rng.choice(["", "'re", " end", "。x"])
+            assert bpe_codec.encode(encoder, text, leaf).tolist() == encoder.encode_ordinary(text)
+
+
+def test_only_windows_are_encoded_again(monkeypatch):
+    encoder = bpe_codec.load_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    seen, plain = [], bpe_codec._encode
+    monkeypatch.setattr(bpe_codec, "_encode", lambda e, text: seen.append(len(text)) or plain(e, text))
+    for text in ["漢字かな交じり文" * 20_000, "word, " * 30_000, "一二三四五。" * 30_000]:
+        seen.clear()
+        bpe_codec.encode(encoder, text)
+        assert max(seen) <= bpe_codec.LEAF and sum(seen) < 1.3 * len(text)
+
+
+def test_digests_of_whole_documents(spark, tmp_path, odd_docs):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    encoder = bpe_codec.load_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    model = token_counts.load_processor(tokenizer_file("piece_bpe_32k.model"))
+    ids, lengths = [], []
+    for r in odd_docs.collect():
+        text = r.text or ""
+        tokens = encoder.encode_ordinary(text)
+        ids.append((r.doc_id, len(tokens), *(hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, tokens)), text))))
+        lengths.append((r.doc_id, len(text.encode()), n := len(model.encode(text)), n > 4096))
+    assert Counter(map(tuple, bpe_codec.run_bpe_digests(spark, str(tmp_path)).collect())) == Counter(ids)
+    assert Counter(map(tuple, token_counts.run_token_lengths(spark, str(tmp_path)).collect())) == Counter(lengths)
+
+
 def test_word_lengths_add_up_to_the_text():
     path = tokenizer_file("piece_bpe_32k.model")
     lengths = token_counts.WordLengths(path, {})
