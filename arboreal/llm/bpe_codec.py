@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters (or ids) that one leaf of the tree holds at most.
 LEAF = 1_024
 
-_BORDER = regex.compile(r"(?<=\S)[ \n]|(?<=\p{L})[!-/:-@、。，．！？；：]")
-_ONE_PIECE = regex.compile(r"\p{L}+|\p{N}+|\s+|[!-/:-@]+")
+_BORDER = re.compile(r"(?<=\S)[ \n]|(?<=[^\W_])[!-/:-@、。，．！？；：]")
+_BLANKS_OR_MARKS = re.compile(r"[ \t\n]+|[!-/:-@]+")
 
 
 @functools.cache
@@ -68,6 +68,10 @@ def _next_border(text: str, cut: int, high: int) -> int:
     return found.start() if found else high
 
 
+def _in_one_piece(text: str) -> bool:
+    return text.isalpha() or text.isdecimal() or _BLANKS_OR_MARKS.fullmatch(text) is not None
+
+
 def _join_inside(encoder: tiktoken.Encoding, left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray | None:
     """Joins two parts of one piece that reaches ``reach`` bytes to both sides, or None if that is too short."""
 
@@ -97,7 +101,7 @@ def encode(encoder: tiktoken.Encoding, text: str, leaf: int = LEAF) -> np.ndarra
         return join(part(low, middle), part(middle, high), low, middle, high)
 
     def join(left: np.ndarray, right: np.ndarray, low: int, middle: int, high: int) -> np.ndarray:
-        if _ONE_PIECE.fullmatch(text, middle - near, middle + near):
+        if _in_one_piece(text[middle - near : middle + near]):
             # The three characters at the far ends may belong to a contraction or another piece.
             inside = _join_inside(encoder, left, right, near - 3)
             if inside is not None:
