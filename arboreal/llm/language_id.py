@@ -25,10 +25,12 @@ from arboreal.llm.token_counts import load_processor
 
 UNKNOWN = "und"
 
-#: Letters in a word at most: a longer run of letters counts as several words.
+#: Letters up to which a word is scored together with others and remembered.  Longer runs
+#: of letters, as in texts without blanks, are read in blocks, with the same result.
 WORD_LETTERS = 32
 
-_WORD = re.compile(r"[^\W\d_]{1,%d}" % WORD_LETTERS)
+_WORD = re.compile(r"[^\W\d_]+")
+_BLOCK = 1_024
 _BLANK = "▁"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _KNOWN_WORDS = 400_000
@@ -60,11 +62,32 @@ def _hash_of(piece: str) -> int:
     return h
 
 
+def _pieces_at(letters: np.ndarray, model_file: str) -> np.ndarray:
+    """``[w, i, k]``: the number of the piece of k + 1 letters that starts at letter i of row w, or -1."""
+    rows, n = letters.shape
+    hashes = np.zeros((rows, n, min(longest_piece(model_file), n)), np.uint64)
+    for k in range(hashes.shape[2]):
+        before = hashes[:, : n - k, k - 1] if k else np.uint64(0)
+        hashes[:, : n - k, k] = before * _PRIME + letters[:, k:]
+    found = pc.fill_null(pc.index_in(pa.array(hashes.ravel()), value_set=piece_hashes(model_file)), -1)
+    return found.to_numpy(zero_copy_only=False).reshape(hashes.shape)
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+def run_pieces(run: str, model_file: str) -> Iterator[np.ndarray]:
+    """The pieces at each place of a long run of letters, block by block: (letter, length - 1)."""
+    letters = _letters(_BLANK + run)
+    for at in range(0, len(letters), _BLOCK):
+        yield _pieces_at(letters[None, at : at + _BLOCK + longest_piece(model_file) - 1], model_file)[0, :_BLOCK]
+
+
 def spans(words: list[str], model_file: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups of equally long words, with the piece at each place: (word numbers, pieces).
 
-    ``pieces[w, i, k]`` is the number of the piece of k + 1 letters that starts
-    at letter i of word w, or -1.  Each word is led by the mark of its start.
+    Each word is led by the mark of its start.
     """
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     order = np.argsort(lengths, kind="stable")
@@ -72,13 +95,7 @@ def spans(words: list[str], model_file: str) -> Iterator[tuple[np.ndarray, np.nd
         n = int(lengths[group[0]]) if len(group) else 0
         for at in range(0, len(group), _WORDS_AT_ONCE):
             part = group[at : at + _WORDS_AT_ONCE]
-            letters = np.frombuffer("".join(_BLANK + words[i] for i in part).encode("utf-32-le"), np.uint32).reshape(-1, n).astype(np.uint64)
-            hashes = np.zeros((len(part), n, min(longest_piece(model_file), n)), np.uint64)
-            for k in range(hashes.shape[2]):
-                before = hashes[:, : n - k, k - 1] if k else np.uint64(0)
-                hashes[:, : n - k, k] = before * _PRIME + letters[:, k:]
-            found = pc.fill_null(pc.index_in(pa.array(hashes.ravel()), value_set=piece_hashes(model_file)), -1)
-            yield part, found.to_numpy(zero_copy_only=False).reshape(hashes.shape)
+            yield part, _pieces_at(_letters("".join(_BLANK + words[i] for i in part)).reshape(-1, n), model_file)
 
 
 def learn_languages(docs: DataFrame, model_file: str, lang_col: str = "lang", text_col: str = "text") -> tuple[list[str], np.ndarray]:
@@ -108,7 +125,12 @@ def learn_languages(docs: DataFrame, model_file: str, lang_col: str = "lang", te
             for start in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(start, SLICE_ROWS)
                 for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    tallies[lang].update(_WORD.findall((text or "").lower()))
+                    words = _WORD.findall((text or "").lower())
+                    tallies[lang].update(w for w in words if len(w) <= WORD_LETTERS)
+                    for run in (w for w in words if len(w) > WORD_LETTERS):
+                        for pieces in run_pieces(run, model_file):
+                            found, n = np.unique(pieces[pieces >= 0], return_counts=True)
+                            totals[lang][found] += n
                 if sum(map(len, tallies.values())) > _KNOWN_WORDS:
                     settle()
         settle()
@@ -149,6 +171,31 @@ def word_scores(words: list[str], table: np.ndarray, model_file: str) -> np.ndar
     return out
 
 
+def run_score(run: str, table: np.ndarray, model_file: str) -> np.ndarray:
+    """Log probability of a long run of letters in each language, over all its segmentations.
+
+    ``ahead[j]`` sums what has been segmented up to j letters from here.  It
+    is carried from letter to letter and from block to block, and scaled at
+    each letter so that no run is too long for a double.
+    """
+    longest, nothing = longest_piece(model_file), len(table)
+    chances = np.vstack([np.exp(table), np.zeros(table.shape[1])])
+    ahead, total = np.zeros((longest, table.shape[1])), np.zeros(table.shape[1])
+    ahead[0] = 1
+    for pieces in run_pieces(run, model_file):
+        places = np.full((len(pieces), longest), nothing)
+        places[:, : pieces.shape[1]] = np.where(pieces >= 0, pieces, nothing)
+        places[pieces[:, 0] < 0, 0] = nothing - 1  # a letter without a piece has the table's last row
+        for steps in chances[places]:
+            here = ahead[0] * steps
+            ahead[:-1], ahead[-1] = ahead[1:], 0
+            ahead += here
+            size = ahead.max(axis=0)
+            ahead /= size
+            total += np.log(size)
+    return np.log(ahead[0]) + total
+
+
 class WordScores(dict):
     """Row numbers of the words that a worker has scored, with the scores."""
 
@@ -170,7 +217,8 @@ def identify(docs: DataFrame, langs: list[str], table: np.ndarray, model_file: s
     """Each text's most likely language and its probability among all: (id, lang_pred, score).
 
     A null text or one without letters is ``und`` with score 0, and so is
-    every text if no language was learned.  Equal chances go to the first
+    every text if no language was learned.  Very long texts and runs of
+    letters are scored whole, in proportion to their length.  Equal chances go to the first
     language by name.  Repeated rows each give a row; an empty table none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -179,16 +227,19 @@ def identify(docs: DataFrame, langs: list[str], table: np.ndarray, model_file: s
         known = worker_scores(shared.value, model_file)
         lists = [_WORD.findall((t or "").lower()) for t in texts]
         lists = [x if langs and any(c.isalpha() for w in x for c in w) else [] for x in lists]
+        runs = [[w for w in x if len(w) > WORD_LETTERS] for x in lists]
+        lists = [[w for w in x if len(w) <= WORD_LETTERS] if long else x for x, long in zip(lists, runs, strict=True)]
         flat = list(chain.from_iterable(lists))
         known.add(set(flat))
         rows = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
         names, chances, at = [], [], 0
-        for words in lists:
-            if not words:
+        for words, long in zip(lists, runs, strict=True):
+            if not words and not long:
                 names.append(UNKNOWN)
                 chances.append(0.0)
                 continue
             total = known.scores[rows[at : at + len(words)]].sum(axis=0)
+            total += sum(run_score(run, shared.value, model_file) for run in long)
             at += len(words)
             best = int(total.argmax())
             names.append(langs[best])
