@@ -6,9 +6,9 @@ keyed by n-gram, spread over the cluster and joined on their keys.  A text's
 perplexity is put together from the probabilities of its distinct n-grams.  No
 text is scored by a model that has seen it: texts are dealt into folds, and
 each fold has a model of the trusted texts in the others.  A text is rejected
-if its perplexity is above nearly all trusted texts of its language.  Where
-these are few, the distance from their median that nearly all trusted texts of
-any language keep sets the limit.
+if its perplexity is above nearly all trusted texts of its language.  The
+fewer these are, the more the limit follows the distance from their median
+that nearly all trusted texts of any language keep.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ ORDER = 4
 #: Share of unseen trusted texts that the threshold of a language keeps.
 KEPT_SHARE = 0.995
 
-#: A language has a quantile of its own if so many of its trusted texts lie above it; else all languages share a margin.
+#: A language's own quantile weighs as much as the margin shared by all when so many of its trusted texts lie above it.
 TEXTS_ABOVE = 5
 
 #: Texts are dealt into so many folds; each is scored by a model of the trusted texts in the other folds.
@@ -189,7 +189,9 @@ def _with_thresholds(rows: DataFrame, kept_share: float) -> DataFrame:
     apart = known.join(own, F.col("lang") == F.col("_lang")).where(n > 1).select(((log - F.col("middle")) * F.sqrt(n / (n - 1))).alias("apart"))
     overall, margin = known.agg(level(log)).first()[0], apart.agg(level(F.col("apart"))).first()[0]
     shared = F.col("middle") + F.lit(margin).cast("double") * F.sqrt(1 + math.pi / 2 / n)
-    limit = F.exp(F.coalesce(F.when(n * (1 - kept_share) >= TEXTS_ABOVE, F.col("own")), shared, F.lit(overall).cast("double")))
+    above = n * (1 - kept_share)
+    blended = (F.col("own") * above + shared * TEXTS_ABOVE) / (above + TEXTS_ABOVE)
+    limit = F.exp(F.coalesce(blended, F.col("own"), F.lit(overall).cast("double")))
     joined = rows.join(own, F.col("lang") == F.col("_lang"), "left").withColumn("threshold", limit)
     return joined.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold") * (1 + 1e-9), F.lit(True)))
 
