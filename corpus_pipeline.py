@@ -29,27 +29,41 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that read unlike the trusted ones of their language."""
+    """Drops documents that read unlike the trusted ones of their language.
+
+    Null and empty texts stay, as does everything if nothing is trusted.
+    Repeated rows share one verdict.  Very long texts are read whole.
+    """
     return _without(docs, judge_quality(docs, trusted_documents(read_table(spark, folder, "labels"))).where("not kept"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts lines that repeat an earlier line of any document, and counts the characters again."""
+    """Cuts lines that repeat an earlier line of any document, and counts the characters again.
+
+    Every document stays, even if no line of it is left.  A null text stays null.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    Null, empty and blank texts are duplicates of each other.  Rows that repeat
+    an id stay or go together.
+    """
     return _without(docs, simhash_groups(docs).where("doc_id <> component_id"))
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
+    """Drops documents that hold a passage of a benchmark item, wherever it stands in the text.
+
+    Null and empty texts hold none and stay, as does everything if the benchmark is empty.
+    """
     return _without(docs, find_passages(docs, read_table(spark, folder, "benchmark")))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, with the text they decode to."""
+    """Each document's token ids, with the text they decode to; a null text counts as empty."""
     coded = encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
