@@ -41,6 +41,14 @@ def publish_load(store: StarStore, table: str, result: LoadResult) -> DataFrame:
     return store.publish(table, result.accepted)
 
 
+def publish_by_id(store: StarStore, fact: DataFrame) -> DataFrame:
+    """Publishes the fact with each file holding one range of tree ids, in order, and returns it read back.
+
+    A filter on a tree's id then reads one part of one file and skips the others.
+    """
+    return store.publish(FACT, fact.repartitionByRange("cod_num").sortWithinPartitions("cod_num"))
+
+
 def publish_corrections(store: StarStore, result: CorrectionResult) -> DataFrame:
     """Publishes the corrections set aside, then the corrected fact, and returns the fact read back."""
     store.publish(ORPHANS, result.orphans)

@@ -159,27 +159,36 @@ def trees_per_km2(star: Star) -> DataFrame:
 # --- Size ------------------------------------------------------------------------
 
 
+def _attach_to_first(trees: DataFrame, star: Star, k: int, order: list[Column], **names: str) -> DataFrame:
+    """The first ``k`` trees that have a key for each dimension in ``names``, with that dimension's column.
+
+    Every key in the fact exists in its dimension, as the load rejects
+    others.  So the trees can be picked first, and only ``k`` are joined.
+    """
+    for dim in names:
+        trees = trees.filter(F.col(_JOIN_KEYS[dim][0]).isNotNull())
+    first = trees.orderBy(*order).limit(k)
+    for dim, column in names.items():
+        first = _attach(first, star, dim, column)
+    return first.orderBy(*order)
+
+
 def tallest_trees(star: Star, k: int = 10) -> DataFrame:
     """Report 1: the ``k`` tallest measured trees with all four dimension names.
 
-    A tree without a park or a neighbourhood drops out, as the report joins
-    all four dimensions.  Planned as a top-k (no full sort).
+    A tree without a park or a neighbourhood is not listed.
     """
-    trees = star.fact.filter(F.col("altura").isNotNull()).select(
-        "cod_num", "altura", "n_parque", "n_barrio", "n_distrito", "cod_especie"
-    )
-    for dim, col in (
-        ("species", "nombre_comun"),
-        ("park", "nombre_parque"),
-        ("neighbourhood", "nombre_barrio"),
-        ("district", "nombre_distrito"),
-    ):
-        trees = _attach(trees, star, dim, col)
-    return (
-        trees.orderBy(F.desc("altura"), F.asc("cod_num"))
-        .limit(k)
-        .select("nombre_comun", "altura", "nombre_parque", "nombre_barrio", "nombre_distrito")
+    first = _attach_to_first(
+        star.fact.filter(F.col("altura").isNotNull()).select("cod_num", "altura", "n_parque", "n_barrio", "n_distrito", "cod_especie"),
+        star,
+        k,
+        [F.desc("altura"), F.asc("cod_num")],
+        species="nombre_comun",
+        park="nombre_parque",
+        neighbourhood="nombre_barrio",
+        district="nombre_distrito",
     )
+    return first.select("nombre_comun", "altura", "nombre_parque", "nombre_barrio", "nombre_distrito")
 
 
 def district_mean_size(star: Star) -> DataFrame:
@@ -400,25 +409,27 @@ def intervention_priority(star: Star, k: int = 50) -> DataFrame:
     pruning date, undated last, then the tree id.
     """
     trees = star.fact.filter(F.col("riesgo_caida").isin(HIGH_RISK, "MEDIO"))
-    for dim, col in (("neighbourhood", "nombre_barrio"), ("park", "nombre_parque"), ("species", "nombre_comun")):
-        trees = _attach(trees, star, dim, col)
-    return (
-        trees.withColumn("score_prioridad", m.priority_score())
-        .orderBy(F.desc("score_prioridad"), F.col("fecha_ultima_poda").asc_nulls_last(), F.asc("cod_num"))
-        .limit(k)
-        .select(
-            "cod_num",
-            "nombre_barrio",
-            "nombre_parque",
-            "nombre_comun",
-            "altura",
-            "perimetro",
-            "estado_sanitario",
-            "riesgo_caida",
-            "necesidad_poda",
-            "fecha_ultima_poda",
-            "score_prioridad",
-        )
+    first = _attach_to_first(
+        trees.withColumn("score_prioridad", m.priority_score()),
+        star,
+        k,
+        [F.desc("score_prioridad"), F.col("fecha_ultima_poda").asc_nulls_last(), F.asc("cod_num")],
+        neighbourhood="nombre_barrio",
+        park="nombre_parque",
+        species="nombre_comun",
+    )
+    return first.select(
+        "cod_num",
+        "nombre_barrio",
+        "nombre_parque",
+        "nombre_comun",
+        "altura",
+        "perimetro",
+        "estado_sanitario",
+        "riesgo_caida",
+        "necesidad_poda",
+        "fecha_ultima_poda",
+        "score_prioridad",
     )
 
 

@@ -27,6 +27,7 @@ from arboreal.functions.sql_functions import repaired_through_sql
 from arboreal.plans import accounting, history, maintenance, profiles, reports
 from arboreal.plans.jobs import (
     clean_and_publish,
+    publish_by_id,
     publish_corrections,
     publish_load,
     publish_reports,
@@ -269,13 +270,14 @@ def _first_tree(fact: DataFrame):
 
 def run_update_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets the girth of the tree with the smallest id to 5400.00 and publishes the fact as a new snapshot."""
-    fact = star_from_folder(spark, source_dir).fact
     store = _fresh_store(spark, "update")
+    fact = publish_by_id(store, star_from_folder(spark, source_dir).fact)
     return store.publish(FACT, cleaning.update_by_id(fact, _first_tree(fact), "perimetro", Decimal("5400.00")))
 
 
 def run_lookup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = star_from_folder(spark, source_dir).fact
+    """The stored record of the tree with the smallest id."""
+    fact = publish_by_id(_fresh_store(spark, "lookup"), star_from_folder(spark, source_dir).fact)
     return cleaning.lookup_by_id(fact, _first_tree(fact))
 
 

@@ -7,6 +7,7 @@ import pytest
 from arboreal.operators.cleaning import clean_inventory
 from arboreal.plans import profiles, reports
 from arboreal.plans.star import load_folder
+from tests.builders import star_of, tree
 
 
 def _plan(df) -> str:
@@ -27,6 +28,16 @@ def test_reports_stay_in_the_jvm_and_broadcast_dimensions(loaded, name):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("report", [reports.tallest_trees, reports.intervention_priority])
+def test_lists_of_trees_join_names_only_to_the_listed_trees(spark, report):
+    trees = [tree(i, altura=i, n_parque=100, n_barrio=11, riesgo_caida="ALTO") for i in range(1, 9)]
+    trees += [tree(20, altura=30, n_barrio=11, riesgo_caida="ALTO"), tree(21, altura=30, n_parque=100, riesgo_caida="ALTO")]
+    df = report(star_of(spark, trees), k=3)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Join Inner") < plan.index("GlobalLimit 3")
+    assert [int(r.altura) for r in df.collect()] == ([8, 7, 6] if report is reports.tallest_trees else [1, 2, 3])
+
+
 def test_cleaning_adds_no_shuffle_to_the_load(loaded):
     load_plan = _plan(loaded.trees.accepted)
     clean_plan = _plan(clean_inventory(loaded.trees.accepted))

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from arboreal.plans.jobs import publish_reports, publish_star, rebuild_tree_database
+from arboreal.operators.cleaning import lookup_by_id
+from arboreal.plans.jobs import publish_by_id, publish_reports, publish_star, rebuild_tree_database
 from arboreal.plans.star import load_folder
 from arboreal.schema import FACT
 from arboreal.sources.raw import read_inputs
@@ -45,6 +46,23 @@ def test_publish_switches_readers_and_a_failed_write_keeps_the_old_snapshot(spar
     assert sorted(r.cod_num for r in store.read(FACT).collect()) == [2, 3]
 
 
+def test_lookup_reads_one_range_of_ids_of_the_stored_fact(spark, scratch):
+    store = _store(spark, scratch)
+    ids = random.Random(5).sample(range(10_000), 400)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows make one file
+    try:
+        fact = publish_by_id(store, facts(spark, [tree(i) for i in ids]))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = fact.groupBy(F.input_file_name()).agg(F.min("cod_num").alias("low"), F.max("cod_num").alias("high")).orderBy("low").collect()
+    assert len(files) > 1
+    assert all(a.high < b.low for a, b in zip(files, files[1:]))
+    found = lookup_by_id(fact, ids[7])
+    assert [r.cod_num for r in found.collect()] == [ids[7]]
+    assert f"EqualTo(cod_num,{ids[7]})" in found._jdf.queryExecution().executedPlan().toString()
+    assert lookup_by_id(fact, 10_001).isEmpty()
+
+
 def test_versioned_publish_resumes_instead_of_rewriting(spark, scratch):
     store = _store(spark, scratch)
     store.publish(FACT, facts(spark, [tree(1)]), "run1")
