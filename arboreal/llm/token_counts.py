@@ -24,6 +24,10 @@ from arboreal.llm.common import SLICE_ROWS, map_texts, read_table, tokenizer_fil
 #: Words in the shared table, words that a task proposes for it, and words a worker remembers.
 TABLE_WORDS, TASK_WORDS, WORKER_WORDS = 32_768, 4_096, 400_000
 
+#: Characters up to which a word is remembered or proposed for the table.  In scripts
+#: without blanks a whole paragraph is one word, hardly ever seen again.
+KNOWN_LETTERS = 64
+
 _BLANK = "▁"  # stands for a blank inside the vocabulary
 _WORD = re.compile(" +[^ ]*")
 
@@ -54,7 +58,7 @@ def words_of(text: str) -> list[str]:
 
 
 class WordLengths(dict):
-    """Tokens per word; a word not known yet is encoded and remembered, up to a bound."""
+    """Tokens per word; a word not known yet is encoded and, unless very long, remembered, up to a bound."""
 
     def __init__(self, path: str, frequent: dict[str, int]):
         super().__init__(frequent)
@@ -62,6 +66,8 @@ class WordLengths(dict):
 
     def __missing__(self, word: str) -> int:
         n = len(load_processor(self.path).encode(word)) if word else self._blank()
+        if len(word) > KNOWN_LETTERS:
+            return n
         if len(self) >= WORKER_WORDS + len(self.frequent):
             self.clear()
             self.update(self.frequent)
@@ -93,7 +99,10 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = TABLE_WO
         for whole in batches:
             for start in range(0, whole.num_rows, SLICE_ROWS):
                 for text in whole.column(0).slice(start, SLICE_ROWS).to_pylist():
-                    tally.update(words_of(text or ""))
+                    words = words_of(text or "")
+                    if max(map(len, words), default=0) > KNOWN_LETTERS:
+                        words = [w for w in words if len(w) <= KNOWN_LETTERS]
+                    tally.update(words)
                 if len(tally) > WORKER_WORDS:
                     tally = Counter(dict(tally.most_common(WORKER_WORDS // 2)))
         best = tally.most_common(TASK_WORDS)

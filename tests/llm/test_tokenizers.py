@@ -85,3 +85,13 @@ def test_documents_with_odd_texts(odd_docs):
 def test_empty_table(docs_of):
     assert token_counts.count_tokens(docs_of([]), tokenizer_file("piece_bpe_32k.model")).count() == 0
     assert bpe_codec.encode_documents(docs_of([]), tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_very_long_words_are_counted_but_not_remembered(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    lengths = token_counts.WordLengths(path, {})
+    long = "的一是不了人我在有他" * 50
+    assert lengths[long] == lengths[long] == len(token_counts.load_processor(path).encode(long))
+    assert lengths["tree"] and set(lengths) == {"tree"}
+    docs = spark.createDataFrame([(i, f"{long} tree") for i in range(3)], "doc_id long, text string")
+    assert token_counts.frequent_words(docs) == ["tree"]
