@@ -30,21 +30,29 @@ from arboreal.sources.stored_inventory import StoredInventory, accepted, check_r
 
 BatchHook = Callable[[StoredInventory, str], None]
 
+#: How many bytes of a table one micro-batch takes.  Each batch looks its trees up among all stored
+#: records, so a table of many files is read in few large batches.
+TABLE_BATCH = 16 * 2**30
+
 
 def feed_stream(
-    spark: SparkSession, folder: str, schema=FACT_SCHEMA, pattern: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema=FACT_SCHEMA, pattern: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files of ``folder`` (those matching ``pattern``), oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the Parquet files of ``folder`` (those matching ``pattern``), oldest first.
+
+    A micro-batch takes one file or, with ``batch_bytes``, as many as fit in these.
+    """
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader.option("maxFilesPerTrigger", 1)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, schema=FACT_SCHEMA) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, table: str, schema=FACT_SCHEMA, batch_bytes: int = TABLE_BATCH) -> DataFrame:
     """A stream of one raw table, which may be a single Parquet file or a folder of part files."""
     # As a pattern the path finds a file as well as a folder; a plain path finds only a folder.
-    return feed_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", schema)
+    return feed_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", schema, batch_bytes=batch_bytes)
 
 
 def start_batches(feed: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -22,6 +22,7 @@ from arboreal.schema import CORRECTION_SCHEMA
 from arboreal.sources.raw import read_corrections, read_inputs
 from arboreal.sources.storage import StarStore
 from arboreal.sources.stored_inventory import StoredInventory, accepted, check_records
+from arboreal.streaming import feeds
 from arboreal.streaming.feeds import (
     DistrictFigures,
     RiskAlerts,
@@ -123,6 +124,26 @@ def test_stream_jobs_read_a_table_of_many_files(spark, odd, odd_loaded, scratch)
     assert _bag(runs.run_stream_corrections_upsert(spark, scratch)) == _bag(runs.run_apply_corrections(spark, odd))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        runs.run_stream_risk_alerts,
+    ],
+)
+def test_stream_jobs_take_many_small_files_in_one_batch(spark, odd, scratch, monkeypatch, job):
+    for table in ("especie", "distrito", "barrio", "parque"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    spark.read.parquet(f"{odd}/arbol.parquet").repartition(3).write.parquet(f"{scratch}/arbol.parquet")
+    batches, start = [], feeds.start_batches
+
+    def counted(feed, work, *more):
+        return start(feed, lambda batch, number: (batches.append(number), work(batch, number)), *more)
+
+    monkeypatch.setattr(feeds, "start_batches", counted)
+    job(spark, scratch)
+    assert batches == [0]
+
+
 def test_a_batch_done_again_after_a_stop_changes_no_figure(spark, odd, odd_loaded, scratch):
     files = _split(f"{odd}/arbol.parquet", f"{scratch}/feed", "arbol", "cargado_en", parts=3)
     dims = odd_loaded.dimensions()
