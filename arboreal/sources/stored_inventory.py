@@ -60,10 +60,9 @@ class StoredInventory:
         if self.trees.rows().where(F.col(DELIVERY) == delivery).isEmpty():
             self.trees.tidy()
         checked = check_records(self._pick(records.select(*FACT_COLUMNS)), dims).withColumn(DELIVERY, F.lit(delivery))
-        checked.persist()
-        self.quarantine.append(checked.where(F.size(VIOLATIONS) > 0))
         self.trees.append(checked)
-        checked.unpersist()
+        # Read back, so that the records are neither checked twice nor held in memory.
+        self.quarantine.append(self.trees.rows().where((F.col(DELIVERY) == delivery) & (F.size(VIOLATIONS) > 0)))
 
     def latest(self) -> DataFrame:
         """Each tree's latest record, with the rules it breaks."""
