@@ -131,6 +131,7 @@ def test_stream_jobs_read_a_table_of_many_files(spark, odd, odd_loaded, scratch)
         runs.run_stream_high_risk_by_district,
         runs.run_stream_inventory_load,
         runs.run_stream_trees_per_district,
+        runs.run_stream_quarantine,
     ],
 )
 def test_stream_jobs_take_many_small_files_in_one_batch(spark, odd, scratch, monkeypatch, job):
