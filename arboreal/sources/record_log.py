@@ -66,7 +66,11 @@ class RecordLog:
         return base.folder if base else f"{self.path}/first"
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(self._folder())
+        folder = self._folder()
+        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(folder)
+        if self._base.get() is None:
+            # What comes first is the base that later rows are measured against.
+            self._base.move(folder, size=self.rows().count())
 
     def rows(self) -> DataFrame:
         """All rows, also those that no longer count."""

@@ -9,6 +9,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arboreal.operators.cleaning import lookup_by_id
@@ -16,6 +17,7 @@ from arboreal.plans.jobs import publish_by_id, publish_reports, publish_star, re
 from arboreal.plans.star import load_folder
 from arboreal.schema import FACT
 from arboreal.sources.raw import read_inputs
+from arboreal.sources.record_log import RecordLog
 from arboreal.sources.storage import StarStore, back_up_once, backup_fact, read_fact, write_clustered_fact
 from tests.builders import facts, tree
 
@@ -124,3 +126,18 @@ def test_backup_goes_on_after_a_stop(spark, scratch):
     first = back_up_once(df, f"{scratch}/backup")
     assert first == back_up_once(df, f"{scratch}/backup") == f"{scratch}/backup-2"
     assert spark.read.parquet(first).count() == 5
+
+
+def test_a_large_first_delivery_is_not_written_again(spark, scratch):
+    ids = spark.range(50)
+    log = RecordLog(spark, scratch, ids.schema, DataFrame.distinct, least_rows=10)
+    log.append(ids)
+    files = set(log.rows().inputFiles())
+    log.tidy()
+    assert set(log.rows().inputFiles()) == files
+    # Once more rows were added than came first, the rows that count move to a new base.
+    log.append(ids)
+    log.append(ids)
+    log.tidy()
+    assert not files & set(log.rows().inputFiles())
+    assert log.rows().count() == 50
