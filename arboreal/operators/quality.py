@@ -13,6 +13,7 @@ the key, combined map side so a hot key is reduced before the shuffle.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -225,37 +226,19 @@ def enforce(violations: DataFrame, quarantine_path: str | None = None) -> None:
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, num_rows, num_nulls, num_distinct) for every raw column.
 
-    One aggregation per table computes all columns at once; distinct counts
-    are exact and compare values as typed (so 1.50 equals 1.5).
+    Distinct counts are exact and compare values as typed (so 1.50 equals 1.5).
+    Each column is grouped on its own, so a task holds the values of one column
+    and not those of whole rows.
     """
     parts = []
     for table, df in tables.items():
-        aggs = [F.count("*").alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs += [F.count(c).alias(f"_c{i}"), F.countDistinct(c).alias(f"_d{i}")]
-        stats = df.agg(*aggs)
-        rows = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"_c{i}").alias("_filled"),
-                        F.col(f"_d{i}").alias("num_distinct"),
-                    )
-                    for i, c in enumerate(df.columns)
-                ]
+        for c in df.columns:
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n"))
+            parts.append(
+                values.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("num_rows"),
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("num_nulls"),
+                    F.count("value").alias("num_distinct"),
+                ).select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "num_rows", "num_nulls", "num_distinct")
             )
-        )
-        parts.append(
-            stats.select(F.col("_rows").alias("num_rows"), rows.alias("p")).select(
-                F.lit(table).alias("table_name"),
-                "p.column_name",
-                "num_rows",
-                (F.col("num_rows") - F.col("p._filled")).alias("num_nulls"),
-                F.col("p.num_distinct").cast("long").alias("num_distinct"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

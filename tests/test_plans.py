@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from arboreal.operators.quality import column_profile
 from arboreal.operators.cleaning import clean_inventory
 from arboreal.plans import profiles, reports
 from arboreal.plans.star import load_folder
@@ -57,3 +58,10 @@ def test_latest_record_is_limited_per_tree_before_and_after_the_shuffle(loaded):
     assert plan.index("Exchange hashpartitioning(cod_num") < before_shuffle
     assert "row_number(), 1, Final" in plan
     assert plan.count("Exchange hashpartitioning(cod_num") == 1
+
+
+def test_column_profile_groups_each_column_alone(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (2, "b")], "n int, t string")
+    profile = column_profile({"t": rows, "empty": rows.limit(0)})
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in profile.collect()} == {("t", "n", 4, 0, 2), ("t", "t", 4, 1, 2), ("empty", "n", 0, 0, 0), ("empty", "t", 0, 0, 0)}
