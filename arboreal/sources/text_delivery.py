@@ -61,20 +61,29 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return lines.select(*[v.alias(c) for c, v in values.items()], F.array_compact(F.array(*lost)).cast(f"array<{_FIELD}>").alias(UNREADABLE_FIELDS))
 
 
-def load_text_delivery(records: DataFrame, dims: Dimensions) -> tuple[LoadResult, DataFrame]:
+def _placed() -> Column:
+    """True for a record whose tree id and time could be read."""
+    return F.col("cod_num").isNotNull() & F.col("cargado_en").isNotNull()
+
+
+def latest_delivered(records: DataFrame) -> DataFrame:
+    """Each tree's latest record among those of ``parse_records``."""
+    return latest_records(records.where(_placed()))
+
+
+def load_text_delivery(records: DataFrame, dims: Dimensions, latest: DataFrame | None = None) -> tuple[LoadResult, DataFrame]:
     """Records of ``parse_records`` → the tree fact and its rejected trees, and the unreadable texts.
 
     As in every load, a tree's latest record decides, and an unreadable field
     in it breaks the rule ``unreadable:<column>``.  The last frame lists (row_key,
     column_name, text) of the latest records.  A record whose tree id or time
     can't be read belongs to no tree: it is listed there and affects nothing
-    else.
+    else.  ``latest`` is ``latest_delivered`` of the records, if it was stored.
     """
-    placed = F.col("cod_num").isNotNull() & F.col("cargado_en").isNotNull()
-    latest = latest_records(records.where(placed))
+    latest = latest_delivered(records) if latest is None else latest
     rules = [(f"unreadable:{c}", F.array_contains(F.col(UNREADABLE_FIELDS)["column_name"], c)) for c in FACT_COLUMNS]
     checked = with_violations(with_references(conform_labels(latest), dims), tree_rules() + rules)
-    lost = latest.unionByName(records.where(~placed)).select(F.col("cod_num").cast("string").alias("row_key"), F.explode(UNREADABLE_FIELDS).alias("field"))
+    lost = latest.unionByName(records.where(~_placed())).select(F.col("cod_num").cast("string").alias("row_key"), F.explode(UNREADABLE_FIELDS).alias("field"))
     result = LoadResult(passing(checked).select(*FACT_COLUMNS), violation_rows(checked, RAW_TREES, F.col("cod_num")))
     return result, lost.select("row_key", "field.*")
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import ByteType, DateType, DecimalType, LongType, ShortTy
 
 from arboreal.schema import FACT_SCHEMA
 from arboreal.sources.open_data import OpenData, open_inventory
-from arboreal.sources.text_delivery import load_text_delivery, read_text_delivery, typed
+from arboreal.sources.text_delivery import latest_delivered, load_text_delivery, read_text_delivery, typed
 from tests.builders import star_of, tree
 
 HEADER = "ALTURA_TOTAL;ASSETNUM;NUM_PARQUE;NUM_DTO;NUM_BARRIO;CODIGO_ESPECIE;PERIMETRO;edad_arbol;estado_sanitario;riesgo_caida;necesidad_poda;fecha_ultima_poda;coste_mantenimiento;cargado_en"
@@ -69,6 +69,18 @@ def test_unreadable_values_reject_the_tree_and_keep_the_text(spark, scratch):
     assert {tuple(r) for r in unreadable.collect()} == {("2", "altura", "abc"), ("2", "perimetro", "12x"), ("4", "edad_arbol", "40000.0"), (None, "cod_num", "x5")}
 
 
+def test_stored_latest_records_are_not_looked_for_again(spark, scratch):
+    # Made-up lines: a tree delivered twice, and one with an unreadable height.
+    path = _delivery(scratch, [f"{height};{tree_id};;1.0;;E1;;;;;;;;2025-01-0{day}T00:00:00Z" for height, tree_id, day in ((8, 1, 1), (9, 1, 2), ("abc", 2, 1))])
+    records = read_text_delivery(spark, path)
+    latest_delivered(records).write.parquet(f"{scratch}/latest")
+    result, unreadable = load_text_delivery(records, star_of(spark, []).dimensions(), spark.read.parquet(f"{scratch}/latest"))
+    for rows in (result.accepted, result.rejected, unreadable):
+        assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.cod_num, r.altura) for r in result.accepted.collect()] == [(1, Decimal("9.00"))]
+    assert [tuple(r) for r in unreadable.collect()] == [("2", "altura", "abc")]
+
+
 ODD_TEXT = st.one_of(st.none(), st.text(alphabet='a;"\\\n\rNnrñ \t\'#,', max_size=8))
 
 
