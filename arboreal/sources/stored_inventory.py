@@ -74,7 +74,9 @@ class StoredInventory:
 
     def rejected(self) -> DataFrame:
         """(table_name, rule, row_key) for every rule that a tree's latest record breaks."""
-        return self.latest().select(F.lit(RAW_TREES).alias("table_name"), F.explode(VIOLATIONS).alias("rule"), F.col("cod_num").cast("string").alias("row_key"))
+        # Copies of a record break the same rules, so no other column is needed to find the latest.
+        latest = latest_records(self.trees.rows().select("cod_num", "cargado_en", VIOLATIONS))
+        return latest.select(F.lit(RAW_TREES).alias("table_name"), F.explode(VIOLATIONS).alias("rule"), F.col("cod_num").cast("string").alias("row_key"))
 
     def _around(self, gone: Column) -> tuple[DataFrame, DataFrame]:
         """The fact rows of trees with a record for which ``gone`` holds: with all records, and without those."""

@@ -84,6 +84,14 @@ def test_tree_changes(spark):
     assert got == {(2, "update", 4), (3, "delete", None), (5, "insert", 10)}
 
 
+def test_rejected_trees_are_found_without_their_measures(spark, scratch):
+    stored = StoredInventory(spark, scratch)
+    stored.merge(facts(spark, [tree(1), tree(2, edad_arbol=999)]), star_of(spark, []).dimensions(), "first")
+    rejected = stored.rejected()
+    assert "altura" not in rejected._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in rejected.collect()] == [("arbol", "ck_fact_edad_arbol", "2")]
+
+
 def _day(n):
     return datetime.datetime(2025, 1, n)
 
