@@ -54,13 +54,15 @@ def row_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def tree_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+def tree_changes(new: DataFrame, old: DataFrame | None) -> DataFrame:
     """The trees that differ between two states of the fact, with how they ``change`` and their new row.
 
     Without the listed trees, and with the rows of ``insert`` and ``update``,
-    the old state becomes the new one.
+    the old state becomes the new one.  Without an old state all trees are new.
     """
     columns = [c for c in new.columns if c != "cod_num"]
+    if old is None:
+        return new.select("cod_num", F.lit("insert").alias("change"), *columns)
     sides = [df.select("cod_num", F.struct(*columns).alias(side)) for df, side in ((new, "new"), (old, "old"))]
     both = sides[0].join(sides[1], "cod_num", "full").where(~F.col("new").eqNullSafe(F.col("old")))
     change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
@@ -119,7 +121,7 @@ class NightlyInventory:
         summary = self.spark.read.parquet(f"{folder}/{SUMMARY}")
         star = Star(fact, written[DIM_SPECIES], written[DIM_DISTRICT], written[DIM_NEIGHBOURHOOD], written[DIM_PARK], summary)
         reports = {name: report(star).coalesce(1) for name, report in self.reports.items()}
-        before = self.spark.read.schema(tables[FACT].schema).parquet(f"{old}/{FACT}") if old else fact.limit(0)
+        before = self.spark.read.schema(tables[FACT].schema).parquet(f"{old}/{FACT}") if old else None
         orphans = corrections.distinct().join(fact, "cod_num", "left_anti")
         self._write(folder, reports | {ORPHANS: orphans, TREE_CHANGES: tree_changes(fact, before)})
         changes = self.spark.createDataFrame([], "report_name string, row_count long, rows_added long, rows_removed long")

@@ -84,6 +84,13 @@ def test_tree_changes(spark):
     assert got == {(2, "update", 4), (3, "delete", None), (5, "insert", 10)}
 
 
+def test_a_first_state_is_listed_without_a_shuffle(spark):
+    new = facts(spark, [tree(1), tree(2, altura=None)])
+    got = tree_changes(new, None)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    _same(got, tree_changes(new, new.limit(0)))
+
+
 def test_rejected_trees_are_found_without_their_measures(spark, scratch):
     stored = StoredInventory(spark, scratch)
     stored.merge(facts(spark, [tree(1), tree(2, edad_arbol=999)]), star_of(spark, []).dimensions(), "first")
