@@ -78,16 +78,12 @@ class StoredInventory:
         latest = latest_records(self.trees.rows().select("cod_num", "cargado_en", VIOLATIONS))
         return latest.select(F.lit(RAW_TREES).alias("table_name"), F.explode(VIOLATIONS).alias("rule"), F.col("cod_num").cast("string").alias("row_key"))
 
-    def _around(self, gone: Column) -> tuple[DataFrame, DataFrame]:
-        """The fact rows of trees with a record for which ``gone`` holds: with all records, and without those."""
-        rows = self.trees.rows()
-        rows = rows.join(rows.where(gone).select("cod_num").distinct(), "cod_num", "left_semi").select(*TREE_LOG_SCHEMA.fieldNames())
-        return accepted(latest_records(rows)), accepted(latest_records(rows.where(~gone)))
-
     def change(self, delivery: str) -> tuple[DataFrame, DataFrame]:
         """The fact rows of the delivery's trees before it was merged, and after."""
-        after, before = self._around(F.col(DELIVERY) == delivery)
-        return before, after
+        merged = F.col(DELIVERY) == delivery
+        rows = self.trees.rows()
+        rows = rows.join(rows.where(merged).select("cod_num").distinct(), "cod_num", "left_semi").select(*TREE_LOG_SCHEMA.fieldNames())
+        return accepted(latest_records(rows.where(~merged))), accepted(latest_records(rows))
 
     def withdraw(self, faulty: Column, name: str) -> DataFrame:
         """Takes out the records for which ``faulty`` holds, as if they had never arrived.
@@ -101,12 +97,17 @@ class StoredInventory:
         """
         if not self.every_record:
             raise ValueError("older records are needed to withdraw a delivery: store every record")
-        before, after = (rows.select("cod_num", F.col("cargado_en").alias(side)) for rows, side in zip(self._around(faulty), ("old", "new"), strict=True))
+        # Only the time of a tree's latest record and whether it is valid matter here, with the faulty records and without.
+        record = F.struct("cargado_en", (F.size(VIOLATIONS) == 0).alias("valid"))
+        latest = self.trees.rows().groupBy("cod_num").agg(
+            F.bool_or(faulty).alias("affected"), F.max(record).alias("with"), F.max(F.when(~faulty, record)).alias("without")
+        )
+        in_effect = [F.when(F.col(side)["valid"], F.col(side)["cargado_en"]).alias(name) for side, name in (("with", "old"), ("without", "new"))]
         outcome = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "restored").otherwise("reverted")
-        changed = before.join(after, "cod_num", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        changed = latest.where("affected").select("cod_num", *in_effect).where(~F.col("old").eqNullSafe(F.col("new")))
         self.withdrawals.append(changed.select(F.lit(name).alias("name"), "cod_num", outcome.alias("outcome"), F.col("new").alias("cargado_en")))
         self.withdrawn.append(self.trees.rows().where(faulty))
         self.quarantine.replace(self.quarantine.read().where(~faulty))
         # Last, as a repetition finds the faulty records only until then.
-        self.trees.replace(self.trees.read().where(~faulty))
+        self.trees.replace(self.trees.rows().where(~faulty))
         return self.withdrawals.read().where(F.col("name") == name).drop("name")

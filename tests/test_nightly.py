@@ -128,6 +128,14 @@ def test_a_withdrawn_delivery_leaves_no_trace(spark, scratch):
     assert sorted(stored.fact().collect()) == sorted(before)
 
 
+def test_a_withdrawal_does_not_sort_out_all_records_again(spark, scratch):
+    stored = StoredInventory(spark, scratch, every_record=True)
+    stored.merge(facts(spark, [tree(1, cargado_en=_day(1)), tree(1, cargado_en=_day(5))]), star_of(spark, []).dimensions(), "first")
+    stored.trees.keep = None
+    assert [tuple(r) for r in stored.withdraw(F.col("cargado_en") == F.lit(_day(5)), "bad").collect()] == [(1, "reverted", _day(1))]
+    assert [r.cargado_en for r in stored.fact().collect()] == [_day(1)]
+
+
 def test_only_an_inventory_with_every_record_can_withdraw(spark, scratch):
     with pytest.raises(ValueError):
         StoredInventory(spark, scratch).withdraw(F.lit(True), "x")
