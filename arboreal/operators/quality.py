@@ -161,33 +161,37 @@ def check_foreign_keys(raw: RawInputs) -> DataFrame:
     return foreign_key_violations(raw.trees, raw).distinct()
 
 
-def foreign_key_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
-    """Foreign-key violations of tree records, which may be a stream, before de-duplication."""
-    trees = records.select("cod_num", "n_distrito", "n_barrio", "n_parque", F.upper("cod_especie").alias("_code"))
+def _reference_checks(records: DataFrame, raw: RawInputs) -> tuple[DataFrame, list[Rule]]:
+    """Tree records with their references looked up, and the rules that find the missing ones."""
+    trees = records.withColumn("_code", F.upper("cod_especie"))
     refs = [
         (raw.districts, F.col("num_dto"), "n_distrito", "_d"),
         (raw.neighbourhoods, F.col("num_barrio"), "n_barrio", "_b"),
         (raw.parks, F.col("num_parque"), "n_parque", "_p"),
         (raw.species, F.upper("codigo_especie"), "_code", "_s"),
     ]
-    trees = flag_references(trees, refs, "cod_num")
     rules = [
         (f"foreign_key:{'cod_especie' if fk == '_code' else fk}", F.col(fk).isNotNull() & F.col(found(alias)).isNull())
         for _, _, fk, alias in refs
     ]
-    checked = with_violations(trees, rules)
-    return violation_rows(checked, RAW_TREES, F.col("cod_num"))
+    return flag_references(trees, refs, "cod_num"), rules
+
+
+def foreign_key_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
+    """Foreign-key violations of tree records, which may be a stream, before de-duplication."""
+    return violation_rows(with_violations(*_reference_checks(records, raw)), RAW_TREES, F.col("cod_num"))
 
 
 def tree_record_violations(records: DataFrame, raw: RawInputs) -> DataFrame:
     """Every row-level and reference violation of tree records, which may be a stream.
 
     Key uniqueness is not checked here: records sharing a tree id and a
-    delivery time are copies of each other by the feed's own guarantee.
+    delivery time are copies of each other by the feed's own guarantee.  All
+    rules are checked together: a streamed batch is read again for each use.
     """
     rules = not_null_rules(RAW_TREES) + range_rules(RAW_TREES) + enum_rules(RAW_TREES) + type_rules(RAW_TREES)
-    row_level = violation_rows(with_violations(records, rules), RAW_TREES, F.col("cod_num"))
-    return row_level.unionByName(foreign_key_violations(records, raw))
+    trees, reference_rules = _reference_checks(records, raw)
+    return violation_rows(with_violations(trees, rules + reference_rules), RAW_TREES, F.col("cod_num"))
 
 
 def validate_star(raw: RawInputs) -> DataFrame:

@@ -159,7 +159,9 @@ def violation_log(spark: SparkSession, path: str) -> RecordLog:
 
 def start_quarantine_stream(feed: DataFrame, raw: RawInputs, quarantine: RecordLog, checkpoint: str) -> StreamingQuery:
     """Adds every rule broken by a streamed tree record to the quarantine."""
-    return start_batches(feed, lambda batch, _: quarantine.append(tree_record_violations(batch, raw).distinct()), checkpoint)
+    # A batch is read with all columns of its feed, so those that no rule needs are left out here.
+    checked = feed.drop("perimetro", "altura", "fecha_ultima_poda", "cargado_en")
+    return start_batches(checked, lambda batch, _: quarantine.append(tree_record_violations(batch, raw).distinct()), checkpoint)
 
 
 def correction_log(spark: SparkSession, path: str) -> RecordLog:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from arboreal.operators.corrections import apply_corrections
-from arboreal.operators.quality import validate_star
+from arboreal.operators.quality import tree_record_violations, validate_star
 from arboreal.operators.versions import raised_risks
 from arboreal.sources.inventory import one_per_delivery
 from arboreal.plans import reports
@@ -106,6 +106,12 @@ def test_quarantine_stream_holds_each_tree_violation_once(spark, odd, scratch):
     assert _bag(got) == _bag(want)
 
 
+def test_all_rules_of_a_streamed_record_are_checked_in_one_read(spark, odd):
+    raw = read_inputs(spark, odd)
+    plan = tree_record_violations(raw.trees, raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [cod_num") == 1
+
+
 def test_corrections_stream_equals_the_batch_merge(spark, odd, odd_loaded, scratch):
     _split(f"{odd}/arbol_correccion.parquet", f"{scratch}/feed", "corr", "corregido_en", parts=4)
     state = correction_log(spark, f"{scratch}/state")
