@@ -8,6 +8,8 @@ it, and an older record that arrives late changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -78,12 +80,19 @@ class StoredInventory:
         latest = latest_records(self.trees.rows().select("cod_num", "cargado_en", VIOLATIONS))
         return latest.select(F.lit(RAW_TREES).alias("table_name"), F.explode(VIOLATIONS).alias("rule"), F.col("cod_num").cast("string").alias("row_key"))
 
-    def change(self, delivery: str) -> tuple[DataFrame, DataFrame]:
-        """The fact rows of the delivery's trees before it was merged, and after."""
+    def change(self, delivery: str, columns: Sequence[str] = FACT_COLUMNS) -> tuple[DataFrame, DataFrame]:
+        """``columns`` of the fact rows of the delivery's trees before it was merged, and after."""
         merged = F.col(DELIVERY) == delivery
-        rows = self.trees.rows()
-        rows = rows.join(rows.where(merged).select("cod_num").distinct(), "cod_num", "left_semi").select(*TREE_LOG_SCHEMA.fieldNames())
-        return accepted(latest_records(rows.where(~merged))), accepted(latest_records(rows))
+        # Copies of a record are equal, so no other column is needed to find the latest.
+        needed = list(dict.fromkeys(["cod_num", "cargado_en", *columns, VIOLATIONS]))
+        new, old = (self.trees.rows().where(side).select(*needed) for side in (merged, ~merged))
+        # Files hold one delivery each, so a first delivery is noticed from their statistics, and no tree is looked up.
+        known = not old.isEmpty()
+        if known:
+            old = old.join(new.select("cod_num").distinct(), "cod_num", "left_semi").select(*needed)
+        sides = latest_records(old), latest_records(new.unionByName(old) if known else new)
+        before, after = (side.where(F.size(VIOLATIONS) == 0).select(*columns) for side in sides)
+        return before, after
 
     def withdraw(self, faulty: Column, name: str) -> DataFrame:
         """Takes out the records for which ``faulty`` holds, as if they had never arrived.

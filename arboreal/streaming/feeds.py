@@ -90,7 +90,8 @@ class DistrictFigures:
 
     def add(self, stored: StoredInventory, delivery: str) -> None:
         """Adds the difference that a merged delivery makes; adding it again changes nothing."""
-        before, after = (risk_counts(clean_inventory(fact)) for fact in stored.change(delivery))
+        columns = ["n_distrito", "riesgo_caida", "altura", "perimetro"]
+        before, after = (risk_counts(clean_inventory(fact)) for fact in stored.change(delivery, columns))
         change = after.unionByName(before.withColumns({"n": -F.col("n"), "h": -F.col("h")}))
         summed = change.groupBy("n_distrito").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
         self.changes.append(summed.where("n <> 0 or h <> 0").withColumn("delivery", F.lit(delivery)))

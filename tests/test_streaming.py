@@ -170,6 +170,28 @@ def test_a_batch_done_again_after_a_stop_changes_no_figure(spark, odd, odd_loade
     assert _bag(reports.district_tree_report(figures.read(), dims)) == _bag(want)
 
 
+def test_trees_of_a_first_delivery_are_not_looked_up(spark, scratch):
+    stored = StoredInventory(spark, scratch)
+    stored.merge(facts(spark, [tree(1), tree(2)]), star_of(spark, []).dimensions(), "first")
+    before, after = stored.change("first")
+    assert "Join" not in after._jdf.queryExecution().optimizedPlan().toString()
+    assert before.isEmpty() and {r.cod_num for r in after.collect()} == {1, 2}
+
+
+def test_change_of_a_delivery_takes_each_tree_as_of_its_latest_record(spark, scratch):
+    days = [datetime.datetime(2025, 1, d) for d in (1, 2, 3)]
+    stored, dims = StoredInventory(spark, scratch), star_of(spark, []).dimensions()
+    stored.merge(facts(spark, [tree(t, cargado_en=days[1], riesgo_caida="BAJO") for t in (1, 2, 3, 4)]), dims, "first")
+    # Tree 1 is updated, 2 comes late, 3 is now rejected, 4 stays away and 5 is new.
+    second = [tree(1, cargado_en=days[2], riesgo_caida="ALTO"), tree(2, cargado_en=days[0], riesgo_caida="ALTO")]
+    second += [tree(3, cargado_en=days[2], edad_arbol=999), tree(5, cargado_en=days[2], riesgo_caida="MEDIO")]
+    for _ in range(2):
+        stored.merge(facts(spark, second), dims, "second")
+        before, after = stored.change("second", ["cod_num", "riesgo_caida"])
+        assert _bag(before) == [(1, "BAJO"), (2, "BAJO"), (3, "BAJO")]
+        assert _bag(after) == [(1, "ALTO"), (2, "BAJO"), (5, "MEDIO")]
+
+
 def _alerts_by_hand(rows):
     """Alerts among (tree, time, risk, valid) records, by walking through each tree's valid records in order."""
     out, last = set(), {}
