@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from arboreal.operators import quality
+from arboreal.operators.rules import violated
 from arboreal.schema import FACT_SCHEMA, SPECIES_SCHEMA
 from arboreal.sources.raw import RAW_DISTRICT_SCHEMA, RAW_NEIGHBOURHOOD_SCHEMA, RAW_PARK_SCHEMA, RawInputs
 from tests.builders import tree
@@ -82,3 +84,12 @@ def test_all_checks_together(raw):
     rows = [tuple(r) for r in quality.validate_star(raw).collect()]
     assert len(rows) == len(set(rows))
     assert set(rows) == set().union(*EXPECTED.values())
+
+
+def test_names_are_put_together_only_for_rows_that_break_a_rule(spark):
+    rows = spark.createDataFrame([(1, 5), (2, None), (3, -5), (4, 500)], "id int, n int")
+    names = violated([("small", F.col("n") < 0), ("large", F.col("n") > 99), ("odd", F.col("n") % 5 != 0)])
+    checked = rows.select("id", names.alias("names"))
+    assert {r.id: r.names for r in checked.collect()} == {1: [], 2: [], 3: ["small"], 4: ["large"]}
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN (((n") < plan.index("filter(array(")
